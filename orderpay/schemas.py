@@ -84,3 +84,8 @@ REPORT_DDL = (
 
 # Landing tables: one row per text line of a landing file.
 LANDING_LINES_DDL = "arquivo STRING, linha BIGINT, texto STRING"
+
+
+def ddl(schema: StructType) -> str:
+    """DDL text of a flat schema, e.g. 'id_pedido string, quantidade int'."""
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
