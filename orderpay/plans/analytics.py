@@ -20,13 +20,22 @@ from orderpay.plans.steps import with_processing_time
 from orderpay.schemas import DEFAULT_TIME_ZONE, DEFAULT_YEAR
 from orderpay.sources.tables import read_orders, read_payments
 
-STATUS = F.col("status")
-VERDICT = F.col("avaliacao_fraude").getField("fraude")
-SCORE = F.col("avaliacao_fraude").getField("score")
 
+def _status() -> Column:
+    return F.col("status")
 
-def declined_legitimate(status: Column = STATUS, verdict: Column = VERDICT) -> Column:
-    return (status == F.lit(False)) & (verdict == F.lit(False))
+
+def _verdict() -> Column:
+    return F.col("avaliacao_fraude").getField("fraude")
+
+
+def _score() -> Column:
+    return F.col("avaliacao_fraude").getField("score")
+
+
+def declined_legitimate() -> Column:
+    """Declined although the fraud check judged it legitimate; null flags never match."""
+    return (_status() == F.lit(False)) & (_verdict() == F.lit(False))
 
 
 def _sum_total(col: str = "valor_total_pedido") -> Column:
@@ -82,11 +91,11 @@ FROM r GROUP BY uf, forma_pagamento
 
 def decline_rate_by_state_method(pairs: DataFrame) -> DataFrame:
     """Decline and declined-but-legitimate rates per (uf, forma_pagamento)."""
-    known = F.count(STATUS)
-    both_known = F.count_if(STATUS.isNotNull() & VERDICT.isNotNull())
+    known = F.count(_status())
+    both_known = F.count_if(_status().isNotNull() & _verdict().isNotNull())
     agg = pairs.groupBy("uf", "forma_pagamento").agg(
         F.count(F.lit(1)).alias("tentativas"),
-        F.count_if(STATUS == F.lit(False)).alias("recusadas"),
+        F.count_if(_status() == F.lit(False)).alias("recusadas"),
         F.count_if(declined_legitimate()).alias("legitimas_recusadas"),
         known.alias("_known"),
         both_known.alias("_both"),
@@ -178,7 +187,7 @@ def declined_legitimate_recovered(
         .groupBy("id_pedido")
         .agg(
             F.count_if(declined_legitimate()).alias("recusas"),
-            F.coalesce(F.bool_or(STATUS), F.lit(False)).alias("aprovado"),
+            F.coalesce(F.bool_or(_status()), F.lit(False)).alias("aprovado"),
         )
         .where(F.col("recusas") > 0)
     )
@@ -211,7 +220,7 @@ WHERE p.recusas > 0
 def report_outcome_matrix(pairs: DataFrame) -> DataFrame:
     """Pairs, distinct orders and total per (status, fraude), nulls as groups."""
     return (
-        pairs.withColumn("fraude", VERDICT)
+        pairs.withColumn("fraude", _verdict())
         .groupBy("status", "fraude")
         .agg(
             F.count(F.lit(1)).alias("pares"),
@@ -237,16 +246,16 @@ FROM j GROUP BY status, fraude
 
 def score_calibration_bins(payments: DataFrame) -> DataFrame:
     """Fraud verdict rate and approval rate per tenth of the score range."""
-    scored = payments.where(SCORE.isNotNull() & VERDICT.isNotNull())
-    band = F.least(F.greatest(F.floor(SCORE * 10), F.lit(0)), F.lit(9)).cast("int")
+    scored = payments.where(_score().isNotNull() & _verdict().isNotNull())
+    band = F.least(F.greatest(F.floor(_score() * 10), F.lit(0)), F.lit(9)).cast("int")
     return (
         scored.withColumn("faixa", band)
         .groupBy("faixa")
         .agg(
             F.count(F.lit(1)).alias("tentativas"),
-            F.count_if(VERDICT).alias("fraudes"),
-            F.count_if(STATUS).alias("aprovadas"),
-            F.avg(SCORE).alias("score_medio"),
+            F.count_if(_verdict()).alias("fraudes"),
+            F.count_if(_status()).alias("aprovadas"),
+            F.avg(_score()).alias("score_medio"),
         )
         .select(
             "faixa",
@@ -380,7 +389,7 @@ def approx_order_total_quantiles_query(spark: SparkSession, tables_dir: str) ->
 
 def approx_score_quantiles(payments: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Approximate 50th, 90th and 99th fraud-score percentiles per method."""
-    rows = payments.where(SCORE.isNotNull()).withColumn("_s", SCORE)
+    rows = payments.where(_score().isNotNull()).withColumn("_s", _score())
     agg = rows.groupBy("forma_pagamento").agg(
         F.count(F.lit(1)).alias("rows"),
         F.percentile_approx("_s", [0.5, 0.9, 0.99], accuracy).alias("_q"),
