@@ -1,6 +1,6 @@
 """Column expressions shared by the operators: zone-explicit time and text helpers."""
 
-from orderpay.functions.text import double_text, split_csv_fields, unquote_csv_field
+from orderpay.functions.text import count_csv_fields, double_text
 from orderpay.functions.time import (
     local_date,
     local_micros,
@@ -14,6 +14,7 @@ from orderpay.functions.time import (
 )
 
 __all__ = [
+    "count_csv_fields",
     "double_text",
     "local_date",
     "local_micros",
@@ -22,8 +23,6 @@ __all__ = [
     "local_year",
     "month_index",
     "parse_processing_time",
-    "split_csv_fields",
-    "unquote_csv_field",
     "utc_text",
     "year_range",
 ]

@@ -1,29 +1,19 @@
-"""Text helpers: splitting ';'-separated lines and printing doubles."""
+"""Text helpers: counting fields of ';'-separated lines and printing doubles."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A ';' that is followed by an even number of double quotes up to the end of the
-# line lies outside any quoted field, so it separates two fields.
-CSV_SEPARATOR_OUTSIDE_QUOTES = ';(?=(?:[^"]*"[^"]*")*[^"]*$)'
 
+def count_csv_fields(line: Column) -> Column:
+    """Number of ';'-separated fields, where double quotes protect ';'.
 
-def split_csv_fields(line: Column) -> Column:
-    """Fields of a ';'-separated line, where double quotes protect ';'.
-
-    Empty fields are kept, including trailing ones, so the array size is the
-    number of fields of the line.
+    Quoted segments are removed first, then the remaining separators counted;
+    both steps are linear in the line length.
     """
-    return F.split(line, CSV_SEPARATOR_OUTSIDE_QUOTES, -1)
-
-
-def unquote_csv_field(field: Column) -> Column:
-    """A field without its surrounding double quotes; doubled quotes become one."""
-    quoted = (F.length(field) >= 2) & field.startswith('"') & field.endswith('"')
-    inner = F.substring(field, F.lit(2), F.length(field) - 2)
-    return F.when(quoted, F.regexp_replace(inner, '""', '"')).otherwise(field)
+    bare = F.regexp_replace(line, '"[^"]*"', "")
+    return F.length(bare) - F.length(F.regexp_replace(bare, ";", "")) + 1
 
 
 def double_text(value: Column) -> Column:

@@ -92,27 +92,28 @@ def parse_processing_time(text: Column, zone: str = DEFAULT_TIME_ZONE) -> Column
     """Instant of an ISO processing-time text; null when it is not accepted.
 
     Text without an offset is wall-clock time in `zone`; a bare date is local
-    midnight. Nothing is trimmed. Impossible dates or times give null.
+    midnight. Nothing is trimmed. Impossible dates or times give null. Once the
+    text is validated, the fields sit at fixed positions, so only the fraction
+    and the offset need a pattern.
     """
-    pat = PROCESSING_TIME_PATTERN
-    ok = text.rlike(pat)
+    ok = text.rlike(PROCESSING_TIME_PATTERN)
 
-    def part(i):
-        return F.regexp_extract(text, pat, i)
+    def num(pos, length):
+        return F.substring(text, pos, length).cast("int")
 
-    has_time = part(4) != ""
-    frac = F.rpad(part(7), 6, "0")
+    has_time = F.length(text) >= 19
+    frac = F.rpad(F.regexp_extract(text, r"^.{19}\.(\d{1,6})", 1), 6, "0")
     seconds = F.when(
-        has_time, F.concat(part(6), F.lit("."), frac).try_cast("decimal(8,6)")
+        has_time, F.concat(F.substring(text, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
     ).otherwise(F.lit(0).cast("decimal(8,6)"))
-    offset = part(8)
+    offset = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})$", 1)
     tz = F.when(offset == "Z", F.lit("UTC")).when(offset != "", offset).otherwise(F.lit(zone))
     ts = F.try_make_timestamp(
-        part(1).cast("int"),
-        part(2).cast("int"),
-        part(3).cast("int"),
-        F.when(has_time, part(4).cast("int")).otherwise(F.lit(0)),
-        F.when(has_time, part(5).cast("int")).otherwise(F.lit(0)),
+        num(1, 4),
+        num(6, 2),
+        num(9, 2),
+        F.when(has_time, num(12, 2)).otherwise(F.lit(0)),
+        F.when(has_time, num(15, 2)).otherwise(F.lit(0)),
         seconds,
         tz,
     )

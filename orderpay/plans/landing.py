@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.functions.text import split_csv_fields, unquote_csv_field
+from orderpay.functions.text import count_csv_fields
 from orderpay.functions.time import local_date, month_index
 from orderpay.schemas import (
     DEFAULT_TIME_ZONE,
@@ -147,22 +147,25 @@ def classify_order_lines(order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE)
     int), 'data' (not a date or date-time the order reader accepts),
     'cliente' (not an int). Empty fields other than the id are allowed.
     """
-    fields = split_csv_fields(F.col("texto"))
+    texto = F.col("texto")
+    # Field texts as the order reader splits them (quotes removed, empty
+    # fields null), and the typed parse the clean output keeps.
+    raw = F.from_csv(texto, ", ".join(f"`_f{i}` string" for i in range(7)), {"sep": ";"})
+    parsed = F.from_csv(texto, ddl(ORDERS_SCHEMA), csv_options(zone))
 
     def field(i):
-        return unquote_csv_field(F.element_at(fields, i + 1))
+        return F.coalesce(F.col(f"_r._f{i}"), F.lit(""))
 
-    parsed = F.from_csv(F.col("texto"), ddl(ORDERS_SCHEMA), csv_options(zone))
     motivo = (
-        F.when(F.size(fields) != 7, "campos")
+        F.when(count_csv_fields(texto) != 7, "campos")
         .when(field(0) == "", "id")
         .when((field(2) != "") & ~field(2).rlike(PRICE_TEXT), "valor")
         .when(_int_text_bad(field(3)), "quantidade")
         .when((field(4) != "") & F.col("_o.data_criacao").isNull(), "data")
         .when(_int_text_bad(field(6)), "cliente")
     )
-    data = order_lines.where((F.col("linha") != 1) & (F.col("texto") != ""))
-    return data.select("arquivo", "linha", "texto", parsed.alias("_o")).select(
+    data = order_lines.where((F.col("linha") != 1) & (texto != ""))
+    return data.select("arquivo", "linha", "texto", raw.alias("_r"), parsed.alias("_o")).select(
         "arquivo", "linha", "texto", "_o.*", motivo.alias("motivo")
     )
 
