@@ -107,14 +107,22 @@ def parse_processing_time(text: Column, zone: str = DEFAULT_TIME_ZONE) -> Column
         has_time, F.concat(F.substring(text, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
     ).otherwise(F.lit(0).cast("decimal(8,6)"))
     offset = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})$", 1)
-    tz = F.when(offset == "Z", F.lit("UTC")).when(offset != "", offset).otherwise(F.lit(zone))
-    ts = F.try_make_timestamp(
+    fields = (
         num(1, 4),
         num(6, 2),
         num(9, 2),
         F.when(has_time, num(12, 2)).otherwise(F.lit(0)),
         F.when(has_time, num(15, 2)).otherwise(F.lit(0)),
         seconds,
-        tz,
+    )
+    # Literal zones only, so no zone is looked up per row: wall-clock in
+    # `zone`, or wall-clock in UTC shifted by the written offset.
+    as_utc = F.try_make_timestamp(*fields, F.lit("UTC"))
+    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    offset_seconds = sign * (F.substring(offset, 2, 2).cast("int") * 3600 + F.substring(offset, 5, 2).cast("int") * 60)
+    ts = (
+        F.when(offset == "", F.try_make_timestamp(*fields, F.lit(zone)))
+        .when(offset == "Z", as_utc)
+        .otherwise(F.timestamp_micros(F.unix_micros(as_utc) - offset_seconds.cast("bigint") * 1_000_000))
     )
     return F.when(ok, ts)

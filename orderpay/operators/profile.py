@@ -1,9 +1,12 @@
 """Column profiles: rows, nulls, exact distinct count and extremes as text.
 
-All columns are profiled in one aggregation over one scan. Exact distinct
-counts use Spark's distinct-aggregate rewrite (a partial aggregation per
-column value inside each task, then a shuffle of the distinct values), so
-memory per task stays bounded whatever the value skew.
+Rows, nulls and extremes come from one single-row aggregation. Exact distinct
+counts come from one unpivot of every row into (column, value key) pairs,
+deduplicated inside each task before the shuffle and counted per column after
+it; a hot value (one large customer, one large state) collapses map-side, so
+memory per task stays bounded whatever the skew. This is several times cheaper
+than one distinct aggregate per column, which Spark plans as a row expansion
+per column.
 """
 
 from __future__ import annotations
@@ -49,29 +52,63 @@ def _extreme(value: Column, dtype: DataType, fn) -> Column:
     return fn(value)
 
 
+def distinct_key(value: Column, dtype: DataType) -> Column:
+    """Text that is equal for two values exactly when Spark groups them
+    together: instants by microsecond, doubles with -0.0 as 0.0."""
+    if isinstance(dtype, TimestampType):
+        return F.unix_micros(value).cast("string")
+    if isinstance(dtype, (DoubleType, FloatType)):
+        return F.when(value == 0, F.lit(0.0)).otherwise(value).cast("string")
+    return value.cast("string")
+
+
 def column_profile(df: DataFrame, leaves: Sequence[tuple[str, Column, DataType]]) -> DataFrame:
     """One row per (name, column expression, type) in `leaves`."""
+    spark = df.sparkSession
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for i, (_, value, dtype) in enumerate(leaves):
         aggs += [
             F.count(value).alias(f"_nn{i}"),
-            F.count_distinct(value).alias(f"_d{i}"),
             _extreme(value, dtype, F.min).alias(f"_min{i}"),
             _extreme(value, dtype, F.max).alias(f"_max{i}"),
         ]
     one = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(name).alias("coluna"),
-            F.col("_rows").alias("linhas"),
-            (F.col("_rows") - F.col(f"_nn{i}")).alias("nulos"),
-            F.col(f"_d{i}").alias("distintos"),
-            value_text(F.col(f"_min{i}"), dtype).alias("minimo"),
-            value_text(F.col(f"_max{i}"), dtype).alias("maximo"),
+    summary = one.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("_k"),
+                        F.lit(name).alias("coluna"),
+                        F.col("_rows").alias("linhas"),
+                        (F.col("_rows") - F.col(f"_nn{i}")).alias("nulos"),
+                        value_text(F.col(f"_min{i}"), dtype).alias("minimo"),
+                        value_text(F.col(f"_max{i}"), dtype).alias("maximo"),
+                    )
+                    for i, (name, _, dtype) in enumerate(leaves)
+                ]
+            )
+        )
+    )
+    pairs = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(F.lit(i).alias("_k"), distinct_key(value, dtype).alias("_v"))
+                    for i, (_, value, dtype) in enumerate(leaves)
+                ]
+            )
         )
-        for i, (name, _, dtype) in enumerate(leaves)
-    ]
-    return one.select(F.inline(F.array(*rows)))
+    ).where(F.col("_v").isNotNull())
+    distinct = pairs.distinct().groupBy("_k").agg(F.count(F.lit(1)).alias("distintos"))
+    # Columns without any value have no pairs; they count zero distinct values.
+    keys = spark.range(len(leaves)).select(F.col("id").cast("int").alias("_k"))
+    distinct = keys.join(distinct, "_k", "left").select("_k", F.coalesce("distintos", F.lit(0)).alias("distintos"))
+    return (
+        summary.join(distinct, "_k")
+        .orderBy("_k")
+        .select("coluna", "linhas", "nulos", "distintos", "minimo", "maximo")
+    )
 
 
 def leaf_columns(df: DataFrame) -> list[tuple[str, Column, DataType]]:
