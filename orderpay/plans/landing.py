@@ -196,30 +196,21 @@ PAYMENT_KEY_TYPES = {
     "status": "boolean",
     "data_processamento": "string",
     "avaliacao_fraude": "object",
+    "avaliacao_fraude.fraude": "boolean",
+    "avaliacao_fraude.score": "number",
 }
-FRAUD_KEY_TYPES = {"fraude": "boolean", "score": "number"}
 # Variant type names (as schema_of_variant prints them) of each JSON type.
-_TYPE_NAMES = {
+_TYPE_PATTERNS = {
     "string": r"^STRING$",
-    "number": r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)$",
+    "number": r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$",
     "boolean": r"^BOOLEAN$",
-    "object": r"^OBJECT$",
+    "object": r"^OBJECT.*$",
 }
 
 
-def _key_type(schema_text: Column, key: str) -> Column:
-    """Type name of `key` in a variant schema text such as
-    'OBJECT<id_pedido: STRING, status: BOOLEAN>'; '' when the key is absent
-    and 'VOID' for JSON null."""
-    return F.regexp_extract(schema_text, rf"(?:<|, ){key}: ([A-Z]+)", 1)
-
-
-def _wrong_types(schema_text: Column, types: dict) -> Column:
-    bad = F.lit(False)
-    for key, kind in types.items():
-        t = _key_type(schema_text, key)
-        bad = bad | ((t != "") & (t != "VOID") & ~t.rlike(_TYPE_NAMES[kind]))
-    return bad
+def _json_type(value: Column, path: str) -> Column:
+    """Variant type name of the value at `path`, 'VOID' for JSON null, null when absent."""
+    return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
 
 
 def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
@@ -230,32 +221,38 @@ def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZO
     type than its own or null), 'chave' (a key equal to a known key except for
     letter case). Unknown keys, missing keys and nulls are allowed.
 
-    The line is parsed once into a variant; its printed schema lists every key
-    with its JSON type, so all checks are small patterns over that one text.
+    Each line is parsed once into a variant, in its own projection; the rules
+    then read the type of each known key from it.
     """
     texto = F.col("texto")
-    v = F.try_parse_json(texto)
-    schema_text = F.schema_of_variant(v)
-    is_object = v.isNotNull() & schema_text.startswith("OBJECT<") & texto.rlike(r"^\s*\{.*\}\s*$")
-    fraud_text = F.regexp_extract(schema_text, r"(?:<|, )avaliacao_fraude: (OBJECT<[^<>]*>)", 1)
-    wrong_type = _wrong_types(schema_text, {k: t for k, t in PAYMENT_KEY_TYPES.items() if k != "id_pedido"}) | (
-        _wrong_types(fraud_text, FRAUD_KEY_TYPES)
+    staged = payment_lines.where(texto != "").select(
+        "arquivo",
+        "linha",
+        "texto",
+        F.from_json(texto, PAYMENTS_SCHEMA, {"timeZone": zone}).alias("_p"),
+        F.try_parse_json(texto).alias("_v"),
+        F.json_object_keys(texto).alias("_keys"),
     )
-    known = [*PAYMENT_KEY_TYPES, *FRAUD_KEY_TYPES]
-    keys = F.regexp_extract_all(schema_text, F.lit(r"(?:<|, )`?([^:<>,`]+)`?: "), 1)
-    case_variant = F.exists(keys, lambda k: F.lower(k).isin([x.lower() for x in known]) & ~k.isin(known))
+    v = F.col("_v")
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & texto.rlike(r"^\s*\{.*\}\s*$")
+    wrong_type = F.lit(False)
+    for path, kind in PAYMENT_KEY_TYPES.items():
+        if path == "id_pedido":
+            continue
+        t = _json_type(v, path)
+        wrong_type = wrong_type | (t.isNotNull() & (t != "VOID") & ~t.rlike(_TYPE_PATTERNS[kind]))
+    top_keys = [k for k in PAYMENT_KEY_TYPES if "." not in k]
+    case_variant = F.exists(
+        "_keys", lambda k: F.lower(k).isin([x.lower() for x in top_keys]) & ~k.isin(top_keys)
+    )
+    id_type = _json_type(v, "id_pedido")
     motivo = (
         F.when(~is_object, "json")
-        .when(_key_type(schema_text, "id_pedido") != "STRING", "id")
+        .when(id_type.isNull() | (id_type != "STRING"), "id")
         .when(wrong_type, "tipo")
-        .when(case_variant, "chave")
-    )
-    parsed = F.from_json(texto, PAYMENTS_SCHEMA, {"timeZone": zone})
-    return (
-        payment_lines.where(texto != "")
-        .select("arquivo", "linha", "texto", parsed.alias("_p"), motivo.alias("motivo"))
-        .select("arquivo", "linha", "texto", "_p.*", "motivo")
+        .when(F.coalesce(case_variant, F.lit(False)), "chave")
     )
+    return staged.select("arquivo", "linha", "texto", "_p.*", motivo.alias("motivo"))
 
 
 def quarantine_payments(
