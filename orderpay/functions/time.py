@@ -82,47 +82,19 @@ def utc_text(ts: Column) -> Column:
 # Accepted processing-time text: a date, optionally followed by 'T' or one
 # space and HH:MM:SS with up to six fraction digits, then optionally 'Z' or a
 # +HH:MM / -HH:MM offset.
-PROCESSING_TIME_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[T ](\d{2}):(\d{2}):(\d{2})(?:\.(\d{1,6}))?(Z|[+-]\d{2}:\d{2})?)?$"
-)
+PROCESSING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
 
 
 def parse_processing_time(text: Column, zone: str = DEFAULT_TIME_ZONE) -> Column:
     """Instant of an ISO processing-time text; null when it is not accepted.
 
     Text without an offset is wall-clock time in `zone`; a bare date is local
-    midnight. Nothing is trimmed. Impossible dates or times give null. Once the
-    text is validated, the fields sit at fixed positions, so only the fraction
-    and the offset need a pattern.
+    midnight. Nothing is trimmed. Impossible dates or times give null. After
+    the strict pattern check the text is cast with its offset, or with `zone`
+    written after it, so the session time zone never takes part.
     """
     ok = text.rlike(PROCESSING_TIME_PATTERN)
-
-    def num(pos, length):
-        return F.substring(text, pos, length).cast("int")
-
-    has_time = F.length(text) >= 19
-    frac = F.rpad(F.regexp_extract(text, r"^.{19}\.(\d{1,6})", 1), 6, "0")
-    seconds = F.when(
-        has_time, F.concat(F.substring(text, 18, 2), F.lit("."), frac).try_cast("decimal(8,6)")
-    ).otherwise(F.lit(0).cast("decimal(8,6)"))
-    offset = F.regexp_extract(text, r"(Z|[+-]\d{2}:\d{2})$", 1)
-    fields = (
-        num(1, 4),
-        num(6, 2),
-        num(9, 2),
-        F.when(has_time, num(12, 2)).otherwise(F.lit(0)),
-        F.when(has_time, num(15, 2)).otherwise(F.lit(0)),
-        seconds,
-    )
-    # Literal zones only, so no zone is looked up per row: wall-clock in
-    # `zone`, or wall-clock in UTC shifted by the written offset.
-    as_utc = F.try_make_timestamp(*fields, F.lit("UTC"))
-    sign = F.when(F.substring(offset, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    offset_seconds = sign * (F.substring(offset, 2, 2).cast("int") * 3600 + F.substring(offset, 5, 2).cast("int") * 60)
-    ts = (
-        F.when(offset == "", F.try_make_timestamp(*fields, F.lit(zone)))
-        .when(offset == "Z", as_utc)
-        .otherwise(F.timestamp_micros(F.unix_micros(as_utc) - offset_seconds.cast("bigint") * 1_000_000))
-    )
-    return F.when(ok, ts)
+    has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    body = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(F.translate(text, "T", " "))
+    full = F.when(has_offset, body).otherwise(F.concat(body, F.lit(f" {zone}")))
+    return F.when(ok, full.try_cast("timestamp"))

@@ -285,6 +285,14 @@ GROUP BY faixa
 
 
 def _timed_pairs(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """All order and payment pairs with `processado_em` and `_timed`, true when
+    both instants are known.
+
+    Rows are not filtered on `_timed` here: a filter on the parsed time would be
+    pushed below the join and parse every payment text a second time. The
+    reports aggregate conditionally instead and drop groups with no timed row
+    through an aggregated flag, which stays above the aggregation.
+    """
     pairs = paired_rows(
         read_orders(spark, tables_dir),
         with_processing_time(read_payments(spark, tables_dir), zone),
@@ -292,25 +300,28 @@ def _timed_pairs(spark: SparkSession, tables_dir: str, zone: str = DEFAULT_TIME_
         approved=None,
         fraud=None,
     )
-    return pairs.where(F.col("data_criacao").isNotNull() & F.col("processado_em").isNotNull())
+    return pairs.withColumn("_timed", F.col("data_criacao").isNotNull() & F.col("processado_em").isNotNull())
 
 
 def processing_delay_by_method(timed_pairs: DataFrame) -> DataFrame:
-    """Seconds from order creation to payment processing, per method.
+    """Seconds from order creation to payment processing, per method, over
+    pairs with both instants known.
 
     The delay counts whole-second boundaries between the two instants.
     """
-    delay = F.unix_seconds("processado_em") - F.unix_seconds("data_criacao")
+    timed = F.col("_timed")
+    delay = F.when(timed, F.unix_seconds("processado_em") - F.unix_seconds("data_criacao"))
     return (
         timed_pairs.withColumn("_atraso", delay)
         .groupBy("forma_pagamento")
         .agg(
-            F.count(F.lit(1)).alias("tentativas"),
+            F.count_if(timed).alias("tentativas"),
             F.avg("_atraso").alias("atraso_medio"),
             F.max("_atraso").alias("atraso_max"),
             F.count_if(F.col("_atraso") < 0).alias("negativos"),
             F.count_if(F.col("_atraso") > 2_592_000).alias("acima_30_dias"),
         )
+        .where(F.col("tentativas") > 0)
     )
 
 
@@ -327,7 +338,10 @@ def payments_processed_next_year(timed_pairs: DataFrame, zone: str = DEFAULT_TIM
         .agg(
             F.count(F.lit(1)).alias("tentativas"),
             F.count_if(declined_legitimate()).alias("recusadas_legitimas"),
+            F.bool_and("_timed").alias("_all_timed"),
         )
+        .where(F.col("_all_timed"))
+        .drop("_all_timed")
     )
 
 
