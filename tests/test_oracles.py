@@ -6,7 +6,7 @@ import collections
 
 import pytest
 
-from orderpay.plans import analytics, landing, outputs, report, steps
+from orderpay.plans import analytics, landing, outputs, reconciliation, report, steps
 from tests.conftest import byte_key, duckdb_views, norm, rows_of
 
 CASES = [
@@ -36,6 +36,8 @@ CASES = [
     ("scan_report_parquet", outputs.scan_report_parquet_query, report.DECLINED_LEGITIMATE_REPORT_SQL),
     ("report_write_configurable_format", outputs.report_write_configurable_format_query, report.DECLINED_LEGITIMATE_REPORT_SQL),
     ("sink_parquet_overwrite", outputs.sink_parquet_overwrite_query, "SELECT * FROM pagamentos"),
+    ("payment_amount_mismatch", reconciliation.payment_amount_mismatch_query, reconciliation.PAYMENT_AMOUNT_MISMATCH_SQL),
+    ("recovery_after_decline", reconciliation.recovery_after_decline_query, reconciliation.RECOVERY_AFTER_DECLINE_SQL),
 ]
 
 SORTED = {
