@@ -88,7 +88,7 @@ def approved_fraud_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
-# Reference SQL of the default report (DuckDB), over views `pedidos` and
+# Equivalent SQL of the default report (DuckDB), over views `pedidos` and
 # `pagamentos`. Ties on the three sort keys may come in any order.
 DECLINED_LEGITIMATE_REPORT_SQL = """
 SELECT o.id_pedido, o.uf, p.forma_pagamento,

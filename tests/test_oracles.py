@@ -1,4 +1,4 @@
-"""Each query with reference SQL returns the same rows as DuckDB over the same tables."""
+"""Each query with equivalent SQL returns the same rows as DuckDB over the same tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Queries without reference SQL, checked against brute force or invariants."""
+"""Queries without equivalent SQL, checked against brute force or invariants."""
 
 from __future__ import annotations
 
