@@ -3,8 +3,8 @@
 A logistic regression (Spark ML, trained with distributed aggregation) learns
 the check's verdict from what is known when an attempt is made: the payment
 method, the amount and how it compares with the order's total, how many
-attempts the order has had, the local hour and the delay since the order was
-created. The check's own score and the approval status are not used, since
+earlier attempts the order has had, the local hour and the delay since the
+order was created. The check's own score and the approval status are not used, since
 they come from or after the check.
 
 Attempts are split into training and held-out sets by a hash of the order id,

@@ -30,7 +30,7 @@ from orderpay.sources.files import (
     read_payments_json,
     read_payments_json_glob,
 )
-from orderpay.sources.sinks import read_back, write_table
+from orderpay.sources.sinks import read_back, text_format_options, write_table
 
 
 def _inside(path: str, folder: str) -> bool:
@@ -64,7 +64,7 @@ def run_report_job(
     orders = read_orders_csv(spark, orders_path, zone=zone)
     payments = read_payments_json(spark, payments_path, zone=zone)
     report = payment_report(orders, payments, year=year, approved=approved, fraud=fraud, zone=zone, sort_by=sort_by)
-    options = {"header": True} if format == "csv" else {}
+    options = text_format_options(format)
     write_table(report, output_path, format=format, **options)
     written = read_back(spark, output_path, format=format, schema=None if format == "parquet" else REPORT_DDL)
     return sort_rows(written, sort_by)

@@ -23,7 +23,7 @@ from orderpay.schemas import (
 )
 from orderpay.session import work_dir
 from orderpay.sources.files import read_report
-from orderpay.sources.sinks import REPORT_FORMATS, read_back, write_table
+from orderpay.sources.sinks import REPORT_FORMATS, read_back, text_format_options, write_table
 from orderpay.sources.tables import read_orders, read_payments
 
 
@@ -60,7 +60,7 @@ def write_report_format(report: DataFrame, spark: SparkSession, path: str, forma
     with the report's schema. JSON and CSV keep times to milliseconds only."""
     if format not in REPORT_FORMATS:
         raise ValueError(f"format must be one of {REPORT_FORMATS}, not {format!r}")
-    options = {"header": True} if format == "csv" else {}
+    options = text_format_options(format)
     write_table(report, path, format=format, **options)
     return read_back(spark, path, format=format, schema=REPORT_DDL)
 

@@ -11,6 +11,14 @@ from pyspark.sql.types import StructType
 REPORT_FORMATS = ("parquet", "orc", "json", "csv")
 
 
+def text_format_options(format: str) -> dict:
+    """Writer options that keep values exact in text formats: CSV gets a
+    header and keeps leading and trailing spaces, which Spark trims by default."""
+    if format == "csv":
+        return {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    return {}
+
+
 def write_table(
     df: DataFrame,
     path: str,
