@@ -37,21 +37,13 @@ def value_text(value: Column, dtype: DataType) -> Column:
     if isinstance(dtype, TimestampType):
         return utc_text(value)
     if isinstance(dtype, (DoubleType, FloatType)):
-        return double_text(value)
+        # -0.0 and 0.0 are one value to Spark's grouping and comparisons.
+        return F.when(value == 0, F.lit("0.0")).otherwise(double_text(value))
     if isinstance(dtype, (StringType, DecimalType, BooleanType)):
         return value.cast("string")
     return value.cast("string")
 
 
-def _extreme(value: Column, dtype: DataType, fn) -> Column:
-    if isinstance(dtype, (DoubleType, FloatType)):
-        # Spark compares -0.0 and 0.0 as equal; a second field orders the
-        # negative zero first so the extremes do not depend on row order.
-        positive = ~value.cast("string").startswith("-")
-        return fn(F.struct(value.alias("v"), positive.alias("p"))).getField("v")
-    return fn(value)
-
-
 def distinct_key(value: Column, dtype: DataType) -> Column:
     """Text that is equal for two values exactly when Spark groups them
     together: instants by microsecond, doubles with -0.0 as 0.0."""
@@ -69,8 +61,8 @@ def column_profile(df: DataFrame, leaves: Sequence[tuple[str, Column, DataType]]
     for i, (_, value, dtype) in enumerate(leaves):
         aggs += [
             F.count(value).alias(f"_nn{i}"),
-            _extreme(value, dtype, F.min).alias(f"_min{i}"),
-            _extreme(value, dtype, F.max).alias(f"_max{i}"),
+            F.min(value).alias(f"_min{i}"),
+            F.max(value).alias(f"_max{i}"),
         ]
     one = df.agg(*aggs)
     summary = one.select(

@@ -16,7 +16,7 @@ from orderpay.operators.filters import filter_order_year
 from orderpay.operators.profile import column_profile, leaf_columns
 from orderpay.operators.ranking import number_within_groups
 from orderpay.plans.report import paired_rows
-from orderpay.plans.steps import with_processing_time
+from orderpay.plans.steps import PROCESSING_TIME_DUCKDB, with_processing_time
 from orderpay.schemas import DEFAULT_TIME_ZONE, DEFAULT_YEAR
 from orderpay.sources.tables import read_orders, read_payments
 
@@ -329,6 +329,25 @@ def processing_delay_by_method_query(spark: SparkSession, tables_dir: str) -> Da
     return processing_delay_by_method(_timed_pairs(spark, tables_dir))
 
 
+TIMED_PAIRS_CTE = f"""
+WITH j AS (
+  SELECT o.data_criacao, p.forma_pagamento, p.status, p.avaliacao_fraude.fraude AS fraude,
+         {PROCESSING_TIME_DUCKDB} AS processado_em
+  FROM pedidos o JOIN pagamentos p ON o.id_pedido = p.id_pedido
+), t AS (
+  SELECT *, CAST(floor(epoch(processado_em)) - floor(epoch(data_criacao)) AS BIGINT) AS atraso
+  FROM j WHERE data_criacao IS NOT NULL AND processado_em IS NOT NULL
+)
+"""
+
+PROCESSING_DELAY_BY_METHOD_SQL = TIMED_PAIRS_CTE + """
+SELECT forma_pagamento, COUNT(*)::BIGINT AS tentativas, AVG(atraso) AS atraso_medio,
+       MAX(atraso) AS atraso_max, COUNT(*) FILTER (WHERE atraso < 0)::BIGINT AS negativos,
+       COUNT(*) FILTER (WHERE atraso > 2592000)::BIGINT AS acima_30_dias
+FROM t GROUP BY forma_pagamento
+"""
+
+
 def payments_processed_next_year(timed_pairs: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Attempts per (creation year, processing year), both local in `zone`."""
     return (
@@ -349,6 +368,15 @@ def payments_processed_next_year_query(spark: SparkSession, tables_dir: str) ->
     return payments_processed_next_year(_timed_pairs(spark, tables_dir))
 
 
+PAYMENTS_PROCESSED_NEXT_YEAR_SQL = TIMED_PAIRS_CTE + """
+SELECT CAST(year(timezone('America/Sao_Paulo', data_criacao)) AS INTEGER) AS ano_criacao,
+       CAST(year(timezone('America/Sao_Paulo', processado_em)) AS INTEGER) AS ano_processamento,
+       COUNT(*)::BIGINT AS tentativas,
+       COUNT(*) FILTER (WHERE status = false AND fraude = false)::BIGINT AS recusadas_legitimas
+FROM t GROUP BY ALL
+"""
+
+
 def approx_distinct_customers(orders: DataFrame, zone: str = DEFAULT_TIME_ZONE, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct customers per (uf, local month), with exact row counts.
 
@@ -431,6 +459,50 @@ def payments_column_profile_query(spark: SparkSession, tables_dir: str) -> DataF
     return column_profile(payments, leaf_columns(payments))
 
 
+def _profile_sql(table: str, leaves: list[tuple[str, str, str]]) -> str:
+    """DuckDB profile of (name, expression, kind) leaves; kind picks the text form."""
+    text = {
+        "time": "strftime({x} AT TIME ZONE 'UTC', '%Y-%m-%d %H:%M:%S.%f')",
+        "plain": "CAST({x} AS VARCHAR)",
+    }
+    parts = []
+    for name, expr, kind in leaves:
+        fmt = text[kind]
+        parts.append(
+            f"SELECT '{name}' AS coluna, COUNT(*)::BIGINT AS linhas, "
+            f"(COUNT(*) - COUNT({expr}))::BIGINT AS nulos, COUNT(DISTINCT {expr})::BIGINT AS distintos, "
+            f"{fmt.format(x=f'MIN({expr})')} AS minimo, {fmt.format(x=f'MAX({expr})')} AS maximo FROM {table}"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+ORDERS_COLUMN_PROFILE_SQL = _profile_sql(
+    "pedidos",
+    [
+        ("id_pedido", "id_pedido", "plain"),
+        ("produto", "produto", "plain"),
+        ("valor_unitario", "valor_unitario", "plain"),
+        ("quantidade", "quantidade", "plain"),
+        ("data_criacao", "data_criacao", "time"),
+        ("uf", "uf", "plain"),
+        ("id_cliente", "id_cliente", "plain"),
+    ],
+)
+
+PAYMENTS_COLUMN_PROFILE_SQL = _profile_sql(
+    "pagamentos",
+    [
+        ("id_pedido", "id_pedido", "plain"),
+        ("forma_pagamento", "forma_pagamento", "plain"),
+        ("valor_pagamento", "valor_pagamento", "plain"),
+        ("status", "status", "plain"),
+        ("data_processamento", "data_processamento", "plain"),
+        ("avaliacao_fraude.fraude", "avaliacao_fraude.fraude", "plain"),
+        ("avaliacao_fraude.score", "avaliacao_fraude.score", "plain"),
+    ],
+)
+
+
 def payment_attempt_sequence(payments: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Number each order's attempts by processing time (nulls last)."""
     timed = with_processing_time(payments.where(F.col("id_pedido").isNotNull()), zone)
