@@ -173,19 +173,46 @@ def classify_order_lines(order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE)
 QUARANTINE_COLUMNS = ["arquivo", "linha", "texto", "motivo"]
 
 
-def quarantine_orders(order_lines: DataFrame, clean_path: str, bad_path: str, zone: str = DEFAULT_TIME_ZONE) -> None:
-    """Write clean order lines, parsed, to `clean_path` and bad lines with their
-    reason to `bad_path`; every data line lands in exactly one of the two."""
-    classified = classify_order_lines(order_lines, zone)
-    write_table(classified.where(F.col("motivo").isNull()).select("arquivo", "linha", *ORDER_COLUMNS), clean_path)
-    write_table(classified.where(F.col("motivo").isNotNull()).select(*QUARANTINE_COLUMNS), bad_path)
+CLEAN, QUARANTINED = "limpo", "quarentena"
+
+
+def _split_write(classified: DataFrame, data_cols, path: str) -> None:
+    """Write every classified line once, into `path/destino=limpo` (parsed
+    columns, no text or reason) or `path/destino=quarentena` (line text and
+    reason). One pass over the lines produces both outputs."""
+    bad = F.col("motivo").isNotNull()
+    rows = classified.select(
+        "arquivo",
+        "linha",
+        *[F.when(~bad, F.col(c)).alias(c) for c in data_cols],
+        F.when(bad, F.col("texto")).alias("texto"),
+        "motivo",
+        F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(CLEAN)).alias("destino"),
+    )
+    write_table(rows, path, partition_by=["destino"])
+
+
+def read_clean(spark: SparkSession, path: str, data_cols) -> DataFrame:
+    """The clean, parsed lines of a quarantine folder."""
+    return read_back(spark, f"{path}/destino={CLEAN}").select("arquivo", "linha", *data_cols)
+
+
+def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
+    """The quarantined lines of a quarantine folder, with their reason."""
+    return read_back(spark, f"{path}/destino={QUARANTINED}").select(*QUARANTINE_COLUMNS)
+
+
+def quarantine_orders(order_lines: DataFrame, path: str, zone: str = DEFAULT_TIME_ZONE) -> None:
+    """Write every order data line, in one pass, either parsed as a clean
+    order or set aside with its reason; see `read_clean` and `read_quarantined`."""
+    _split_write(classify_order_lines(order_lines, zone), ORDER_COLUMNS, path)
 
 
 def orders_csv_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined order lines, read back from the written folder."""
     out = work_dir(spark, "orders-quarantine")
-    quarantine_orders(read_order_lines(spark, tables_dir), f"{out}/clean", f"{out}/bad")
-    return read_back(spark, f"{out}/bad")
+    quarantine_orders(read_order_lines(spark, tables_dir), out)
+    return read_quarantined(spark, out)
 
 
 # Known keys of a payment line and the JSON types each may hold (besides null).
@@ -255,21 +282,20 @@ def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZO
     return staged.select("arquivo", "linha", "texto", "_p.*", motivo.alias("motivo"))
 
 
-def quarantine_payments(
-    payment_lines: DataFrame, clean_path: str, bad_path: str, zone: str = DEFAULT_TIME_ZONE
-) -> None:
-    """Write clean payment lines, parsed, and bad lines with their reason."""
-    classified = classify_payment_lines(payment_lines, zone)
-    payment_cols = [f.name for f in PAYMENTS_SCHEMA.fields]
-    write_table(classified.where(F.col("motivo").isNull()).select("arquivo", "linha", *payment_cols), clean_path)
-    write_table(classified.where(F.col("motivo").isNotNull()).select(*QUARANTINE_COLUMNS), bad_path)
+PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
+
+
+def quarantine_payments(payment_lines: DataFrame, path: str, zone: str = DEFAULT_TIME_ZONE) -> None:
+    """Write every non-empty payment line, in one pass, either parsed as a
+    clean payment or set aside with its reason."""
+    _split_write(classify_payment_lines(payment_lines, zone), PAYMENT_COLUMNS, path)
 
 
 def payments_json_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined payment lines, read back from the written folder."""
     out = work_dir(spark, "payments-quarantine")
-    quarantine_payments(read_payment_lines(spark, tables_dir), f"{out}/clean", f"{out}/bad")
-    return read_back(spark, f"{out}/bad")
+    quarantine_payments(read_payment_lines(spark, tables_dir), out)
+    return read_quarantined(spark, out)
 
 
 def merge_orders(orders: DataFrame, order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:

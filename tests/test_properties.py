@@ -304,3 +304,17 @@ def test_year_bounds_reach_the_scan(spark, sf):
     plan = spark.sparkContext._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "GreaterThanOrEqual(data_criacao" in plan and "LessThan(data_criacao" in plan
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_quarantine_folders_split_every_line(spark, sf, scratch):
+    lines = read_order_lines(spark, sf)
+    out = os.path.join(scratch, "q")
+    landing.quarantine_orders(lines, out)
+    clean = landing.read_clean(spark, out, ORDER_COLUMNS)
+    bad = landing.read_quarantined(spark, out)
+    data = lines.where((F.col("linha") != 1) & (F.col("texto") != ""))
+    keys = lambda df: {(r.arquivo, r.linha) for r in df.select("arquivo", "linha").collect()}
+    assert keys(clean).isdisjoint(keys(bad)) and keys(clean) | keys(bad) == keys(data)
+    assert bad.columns == ["arquivo", "linha", "texto", "motivo"] and bad.where(F.col("texto").isNull()).count() == 0
+    parsed = {(r.arquivo, r.linha): tuple(r) for r in parse_order_lines(lines).collect()}
+    assert all(parsed[(r.arquivo, r.linha)] == tuple(r) for r in clean.collect())
