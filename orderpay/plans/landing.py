@@ -193,13 +193,17 @@ def _split_write(classified: DataFrame, data_cols, path: str) -> None:
 
 
 def read_clean(spark: SparkSession, path: str, data_cols) -> DataFrame:
-    """The clean, parsed lines of a quarantine folder."""
-    return read_back(spark, f"{path}/destino={CLEAN}").select("arquivo", "linha", *data_cols)
+    """The clean, parsed lines of a quarantine folder (partition pruning reads
+    only the clean sub-folder)."""
+    return read_back(spark, path).where(F.col("destino") == CLEAN).select("arquivo", "linha", *data_cols)
 
 
 def read_quarantined(spark: SparkSession, path: str) -> DataFrame:
-    """The quarantined lines of a quarantine folder, with their reason."""
-    return read_back(spark, f"{path}/destino={QUARANTINED}").select(*QUARANTINE_COLUMNS)
+    """The quarantined lines of a quarantine folder, with their reason; no rows
+    when every line was clean."""
+    schema = "arquivo STRING, linha BIGINT, texto STRING, motivo STRING, destino STRING"
+    lines = spark.read.schema(schema).parquet(path)
+    return lines.where(F.col("destino") == QUARANTINED).select(*QUARANTINE_COLUMNS)
 
 
 def quarantine_orders(order_lines: DataFrame, path: str, zone: str = DEFAULT_TIME_ZONE) -> None:
