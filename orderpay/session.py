@@ -27,13 +27,13 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(app_name: str = "orderpay", master: str | None = None, **conf) -> SparkSession:
+def build_session(app_name: str = "orderpay", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Start (or reuse) a session with the recommended settings plus `conf`."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**RECOMMENDED_CONF, **conf}.items():
-        builder = builder.config(key.replace("__", "."), value)
+    for key, value in {**RECOMMENDED_CONF, **(conf or {})}.items():
+        builder = builder.config(key, value)
     return builder.getOrCreate()
 
 

@@ -199,3 +199,13 @@ def test_overwrite_replaces_other_schema(spark, scratch, export_folders):
     assert back.columns == df.columns and back.count() == 18
     write_table(df.limit(0), out)
     assert read_back(spark, out).count() == 0 and read_back(spark, out).columns == df.columns
+
+
+def test_command_line_job(spark, export_folders, scratch, capsys):
+    from orderpay.__main__ import main
+
+    orders, payments = export_folders
+    out = os.path.join(scratch, "cli")
+    assert main([orders, payments, out]) == 0
+    assert "8 report rows" in capsys.readouterr().out
+    assert read_back(spark, out).count() == len(EXPECTED)
