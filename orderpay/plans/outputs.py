@@ -34,6 +34,21 @@ def sink_parquet_overwrite_query(spark: SparkSession, tables_dir: str) -> DataFr
     return read_back(spark, out)
 
 
+def write_in_format(df: DataFrame, spark: SparkSession, path: str, format: str = "parquet") -> DataFrame:
+    """Write any table in `format`, replacing the folder, and read it back with
+    the table's own schema (text formats keep times to milliseconds only)."""
+    if format not in REPORT_FORMATS:
+        raise ValueError(f"format must be one of {REPORT_FORMATS}, not {format!r}")
+    write_table(df, path, format=format, **text_format_options(format))
+    return read_back(spark, path, format=format, schema=df.schema)
+
+
+def sink_configurable_format_query(spark: SparkSession, tables_dir: str, format: str = "orc") -> DataFrame:
+    """The payments table written in the format named by the setting (ORC
+    here), read back."""
+    return write_in_format(read_payments(spark, tables_dir), spark, work_dir(spark, f"payments-{format}"), format)
+
+
 def _written_report(spark: SparkSession, tables_dir: str, label: str) -> str:
     out = work_dir(spark, label)
     write_table(payment_report(read_orders(spark, tables_dir), read_payments(spark, tables_dir)), out)

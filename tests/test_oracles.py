@@ -36,6 +36,7 @@ CASES = [
     ("scan_report_parquet", outputs.scan_report_parquet_query, report.DECLINED_LEGITIMATE_REPORT_SQL),
     ("report_write_configurable_format", outputs.report_write_configurable_format_query, report.DECLINED_LEGITIMATE_REPORT_SQL),
     ("sink_parquet_overwrite", outputs.sink_parquet_overwrite_query, "SELECT * FROM pagamentos"),
+    ("sink_configurable_format", outputs.sink_configurable_format_query, "SELECT * FROM pagamentos"),
     ("processing_delay_by_method", analytics.processing_delay_by_method_query, analytics.PROCESSING_DELAY_BY_METHOD_SQL),
     ("payments_processed_next_year", analytics.payments_processed_next_year_query, analytics.PAYMENTS_PROCESSED_NEXT_YEAR_SQL),
     ("orders_column_profile", analytics.orders_column_profile_query, analytics.ORDERS_COLUMN_PROFILE_SQL),
