@@ -43,9 +43,16 @@ NUMERIC_FEATURES = [
 HELD_OUT_BUCKETS = 5  # one order in five is held out
 
 
+# Payment methods the shop offers; any other spelling left after cleaning is
+# one 'OUTRO' category, so the indexer's label list stays this small whatever
+# the column holds.
+KNOWN_METHODS = ["PIX", "CARTAO", "BOLETO"]
+
+
 def _method(col):
     # Accents, case and spaces removed: 'CARTÃO', ' cartao' and 'CARTAO' agree.
-    return F.upper(F.trim(F.translate(col, "ÃÁÀÂÉÊÍÓÔÕÚÇãáàâéêíóôõúç", "AAAAEEIOOOUCaaaaeeiooouc")))
+    clean = F.upper(F.trim(F.translate(col, "ÃÁÀÂÉÊÍÓÔÕÚÇãáàâéêíóôõúç", "AAAAEEIOOOUCaaaaeeiooouc")))
+    return F.when(clean.isin(KNOWN_METHODS), clean).when(clean.isNotNull(), F.lit("OUTRO"))
 
 
 def attempt_features(orders: DataFrame, payments: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:

@@ -47,8 +47,11 @@ def _file_manifest(lines: DataFrame, kind: str, has_header: bool) -> DataFrame:
     is_header = (linha == 1) if has_header else F.lit(False)
     is_data = (texto != "") & ~is_header
     # Per (file, text) first: a data line repeats when the same text occurs
-    # on an earlier line of its file, which the header line always is.
-    per_text = lines.groupBy("arquivo", "texto").agg(
+    # on an earlier line of its file, which the header line always is. Texts
+    # are grouped by their SHA-256 digest (32 bytes, collisions infeasible), so
+    # the shuffle carries digests rather than whole lines.
+    digest = F.unhex(F.sha2(texto, 256))
+    per_text = lines.groupBy("arquivo", digest.alias("_digest")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.count_if(is_data).alias("_data"),
         F.count_if(is_header).alias("_head"),
