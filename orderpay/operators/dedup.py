@@ -7,7 +7,7 @@ of the table costs one row per task, not one task for the whole block.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -17,15 +17,27 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return df.distinct()
 
 
+def row_digest(df: DataFrame) -> Column:
+    """SHA-256 of a row's JSON text: equal exactly for rows equal in every
+    column (nulls included), 32 bytes whatever the row's width. Doubles compare
+    by their text, so -0.0 and 0.0 count as two values."""
+    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+
+
 def duplicate_keys(df: DataFrame, key: str = "id_pedido") -> DataFrame:
     """Keys on two or more rows: `linhas` rows, `versoes` distinct rows.
 
     `versoes = 1` means pure repeats; more means the rows disagree somewhere.
-    Null keys are ignored. Two aggregations: distinct rows per key first, then
-    per key, each with a partial step, so a hot key never lands whole in one
-    task's memory.
+    Null keys are ignored. Two aggregations: distinct (key, row digest) pairs
+    first, then per key, each with a partial step, so a hot key never lands
+    whole in one task's memory and the shuffle carries digests, not rows.
     """
-    versions = df.where(F.col(key).isNotNull()).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    versions = (
+        df.where(F.col(key).isNotNull())
+        .select(key, row_digest(df).alias("_row"))
+        .groupBy(key, "_row")
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     return (
         versions.groupBy(key)
         .agg(F.sum("_n").alias("linhas"), F.count(F.lit(1)).alias("versoes"))

@@ -45,13 +45,18 @@ def value_text(value: Column, dtype: DataType) -> Column:
 
 
 def distinct_key(value: Column, dtype: DataType) -> Column:
-    """Text that is equal for two values exactly when Spark groups them
-    together: instants by microsecond, doubles with -0.0 as 0.0."""
+    """Bytes that are equal for two values exactly when Spark groups them
+    together: instants by microsecond, doubles with -0.0 as 0.0, and text by
+    its SHA-256 digest, so long free text is not shuffled to be counted."""
+    if isinstance(dtype, StringType):
+        return F.unhex(F.sha2(value, 256))
     if isinstance(dtype, TimestampType):
-        return F.unix_micros(value).cast("string")
-    if isinstance(dtype, (DoubleType, FloatType)):
-        return F.when(value == 0, F.lit(0.0)).otherwise(value).cast("string")
-    return value.cast("string")
+        key = F.unix_micros(value).cast("string")
+    elif isinstance(dtype, (DoubleType, FloatType)):
+        key = F.when(value == 0, F.lit(0.0)).otherwise(value).cast("string")
+    else:
+        key = value.cast("string")
+    return key.cast("binary")
 
 
 def column_profile(df: DataFrame, leaves: Sequence[tuple[str, Column, DataType]]) -> DataFrame:
