@@ -90,11 +90,12 @@ def parse_processing_time(text: Column, zone: str = DEFAULT_TIME_ZONE) -> Column
 
     Text without an offset is wall-clock time in `zone`; a bare date is local
     midnight. Nothing is trimmed. Impossible dates or times give null. After
-    the strict pattern check the text is cast with its offset, or with `zone`
-    written after it, so the session time zone never takes part.
+    the strict pattern check, text with an offset is cast as it is; zone-less
+    text is cast as UTC wall-clock time and shifted from `zone` (a literal, so
+    no zone is looked up per row). The session time zone never takes part.
     """
     ok = text.rlike(PROCESSING_TIME_PATTERN)
     has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
     body = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(F.translate(text, "T", " "))
-    full = F.when(has_offset, body).otherwise(F.concat(body, F.lit(f" {zone}")))
-    return F.when(ok, full.try_cast("timestamp"))
+    local = F.to_utc_timestamp(F.concat(body, F.lit("Z")).try_cast("timestamp"), zone)
+    return F.when(ok, F.when(has_offset, body.try_cast("timestamp")).otherwise(local))
