@@ -41,7 +41,6 @@ def main(argv=None) -> int:
         approved=args.approved,
         fraud=args.fraud,
         zone=args.zone,
-        sort_by=(),
     ).count()
     print(f"{rows} report rows written to {args.output}")
     return 0
