@@ -209,3 +209,22 @@ def test_command_line_job(spark, export_folders, scratch, capsys):
     assert main([orders, payments, out]) == 0
     assert "8 report rows" in capsys.readouterr().out
     assert read_back(spark, out).count() == len(EXPECTED)
+
+
+def test_wrong_json_types_null_only_their_field(spark, scratch):
+    # Made-up payment lines with a quoted amount, a quoted boolean, a number
+    # as boolean, an extra key and a key in another case.
+    folder = os.path.join(scratch, "typed")
+    _write_gz(
+        folder,
+        "pagamentos-2025-01-lote000.json.gz",
+        '{"id_pedido":"a","forma_pagamento":"PIX","valor_pagamento":"12.345","status":"false",'
+        '"data_processamento":"x","avaliacao_fraude":{"fraude":1,"score":0.5}}\n'
+        '{"id_pedido":"b","valor_pagamento":12.345,"status":true,"canal":"app","Status":false}\n',
+    )
+    a, b = sorted(read_payments_json(spark, folder).collect(), key=lambda r: r.id_pedido)
+    assert (a.forma_pagamento, a.valor_pagamento, a.status, a.data_processamento) == ("PIX", None, None, "x")
+    assert (a.avaliacao_fraude.fraude, a.avaliacao_fraude.score) == (None, 0.5)
+    assert (b.valor_pagamento, b.status) == (12.345, True)
+    dec = sorted(read_payments_json_glob(spark, folder).collect(), key=lambda r: r.id_pedido)
+    assert [r.valor_pagamento for r in dec] == [Decimal("12.35"), Decimal("12.35")]
