@@ -32,6 +32,19 @@ RECOMMENDED_CONF = {
 }
 
 
+# Sizing for a large cluster reading tens of terabytes: many shuffle
+# partitions that adaptive execution merges down to about 256 MB each, scan
+# splits of 256 MB, and skew splitting from 512 MB partitions. Pass as
+# `build_session(conf=LARGE_CLUSTER_CONF)` or set in the cluster's defaults.
+LARGE_CLUSTER_CONF = {
+    "spark.sql.shuffle.partitions": "8000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+}
+
+
 def build_session(app_name: str = "orderpay", master: str | None = None, conf: dict | None = None) -> SparkSession:
     """Start (or reuse) a session with the recommended settings plus `conf`."""
     builder = SparkSession.builder.appName(app_name)
