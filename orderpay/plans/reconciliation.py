@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 from orderpay.operators.columns import with_order_total
 from orderpay.operators.joins import join_orders_payments
+from orderpay.functions.time import local_month_text
 from orderpay.plans.analytics import declined_legitimate
+from orderpay.plans.report import paired_rows
 from orderpay.plans.steps import PROCESSING_TIME_DUCKDB, with_processing_time
 from orderpay.schemas import DEFAULT_TIME_ZONE
 from orderpay.sources.tables import read_orders, read_payments
@@ -94,3 +96,41 @@ SELECT d.id_pedido, d.primeira_recusa, a.aprovado_em,
        CAST(floor(epoch(a.aprovado_em)) - floor(epoch(d.primeira_recusa)) AS BIGINT) AS segundos
 FROM d LEFT JOIN a ON a.id_pedido = d.id_pedido
 """
+
+
+def customer_decline_share(pairs: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """Per customer and local creation month of the order: attempts, declined
+    but legitimate attempts and their share, to find customers hit repeatedly.
+
+    Pairs with a null customer or creation time are left out. The customer
+    aggregate has a partial step, so a reseller with a large share of orders
+    collapses map-side.
+    """
+    return (
+        pairs.where(F.col("id_cliente").isNotNull() & F.col("data_criacao").isNotNull())
+        .withColumn("mes", local_month_text(F.col("data_criacao"), zone))
+        .groupBy("id_cliente", "mes")
+        .agg(
+            F.count(F.lit(1)).alias("tentativas"),
+            F.count_if(declined_legitimate()).alias("legitimas_recusadas"),
+        )
+        .withColumn("taxa", F.col("legitimas_recusadas") / F.col("tentativas"))
+    )
+
+
+def customer_decline_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    pairs = paired_rows(
+        read_orders(spark, tables_dir), read_payments(spark, tables_dir), year=None, approved=None, fraud=None
+    )
+    return customer_decline_share(pairs)
+
+
+CUSTOMER_DECLINE_SHARE_SQL = """
+SELECT o.id_cliente, strftime(timezone('America/Sao_Paulo', o.data_criacao), '%Y-%m') AS mes,
+       COUNT(*)::BIGINT AS tentativas,
+       COUNT(*) FILTER (WHERE p.status = false AND p.avaliacao_fraude.fraude = false)::BIGINT AS legitimas_recusadas,
+       (COUNT(*) FILTER (WHERE p.status = false AND p.avaliacao_fraude.fraude = false))::DOUBLE / COUNT(*) AS taxa
+FROM pedidos o JOIN pagamentos p ON o.id_pedido = p.id_pedido
+WHERE o.id_cliente IS NOT NULL AND o.data_criacao IS NOT NULL
+GROUP BY ALL
+"""

@@ -42,6 +42,7 @@ CASES = [
     ("orders_column_profile", analytics.orders_column_profile_query, analytics.ORDERS_COLUMN_PROFILE_SQL),
     ("payments_column_profile", analytics.payments_column_profile_query, analytics.PAYMENTS_COLUMN_PROFILE_SQL),
     ("payment_amount_mismatch", reconciliation.payment_amount_mismatch_query, reconciliation.PAYMENT_AMOUNT_MISMATCH_SQL),
+    ("customer_decline_share", reconciliation.customer_decline_share_query, reconciliation.CUSTOMER_DECLINE_SHARE_SQL),
     ("recovery_after_decline", reconciliation.recovery_after_decline_query, reconciliation.RECOVERY_AFTER_DECLINE_SQL),
 ]
 
