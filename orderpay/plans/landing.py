@@ -25,7 +25,6 @@ from orderpay.sources.lines import (
     csv_options,
     file_month,
     parse_order_lines,
-    parse_payment_lines,
 )
 from orderpay.sources.sinks import read_back, write_table
 from orderpay.sources.tables import read_order_lines, read_orders, read_payment_lines
