@@ -8,7 +8,7 @@ projections: no shuffle, and they scale with the line table's partitions.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,7 +28,7 @@ def json_options(zone: str = DEFAULT_TIME_ZONE) -> dict:
     return {"timeZone": zone}
 
 
-def file_month(arquivo) -> F.Column:
+def file_month(arquivo: Column) -> Column:
     """'YYYY-MM' in a landing file name such as pedidos-2024-01-lote000.csv.gz."""
     return F.regexp_extract(arquivo, r"(\d{4}-\d{2})", 1)
 
