@@ -20,7 +20,7 @@ from orderpay.schemas import (
     PAYMENTS_SCHEMA,
     ddl,
 )
-from orderpay.session import work_dir
+from orderpay.session import checkpoint_root, work_dir
 from orderpay.sources.lines import (
     csv_options,
     file_month,
@@ -304,8 +304,9 @@ def payments_json_quarantine_query(spark: SparkSession, tables_dir: str) -> Data
     return read_quarantined(spark, out)
 
 
-def merge_orders(orders: DataFrame, order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
-    """Upsert landing orders into an order table: one current row per order id.
+def merge_order_rows(orders: DataFrame, landing: DataFrame | None) -> DataFrame:
+    """Upsert parsed landing orders (with `arquivo` and `linha`) into order
+    rows: one current row per order id.
 
     A landing row beats any table row; among landing rows the latest file
     (file-name month, then file name, then line) wins. An id only in the table
@@ -315,7 +316,6 @@ def merge_orders(orders: DataFrame, order_lines: DataFrame, zone: str = DEFAULT_
     id's rows are ever gathered in one place. Null ids are dropped. Merging the
     same files again changes nothing.
     """
-    landing = parse_order_lines(order_lines, zone=zone).where(F.col("id_pedido").isNotNull())
     others = [c for c in ORDER_COLUMNS if c not in ("id_pedido", "quantidade")]
 
     def priority(is_landing, month, arquivo, linha):
@@ -329,22 +329,77 @@ def merge_orders(orders: DataFrame, order_lines: DataFrame, zone: str = DEFAULT_
             F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("row"),
         )
 
-    candidates = landing.select(
+    candidates = orders.where(F.col("id_pedido").isNotNull()).select(
         "id_pedido",
-        priority(1, file_month(F.col("arquivo")), F.col("arquivo"), F.col("linha")).alias("_p"),
-    ).unionByName(
-        orders.where(F.col("id_pedido").isNotNull()).select(
-            "id_pedido",
-            priority(0, F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("bigint")).alias("_p"),
-        )
+        priority(0, F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("bigint")).alias("_p"),
     )
+    if landing is not None:
+        candidates = candidates.unionByName(
+            landing.where(F.col("id_pedido").isNotNull()).select(
+                "id_pedido",
+                priority(1, file_month(F.col("arquivo")), F.col("arquivo"), F.col("linha")).alias("_p"),
+            )
+        )
     best = candidates.groupBy("id_pedido").agg(F.max("_p").alias("_p"))
     return best.select(*[F.col("_p.row").getField(c).alias(c) for c in ORDER_COLUMNS])
 
 
+def merge_orders(orders: DataFrame, order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """`merge_order_rows` over landing files held as text lines."""
+    return merge_order_rows(orders, parse_order_lines(order_lines, zone=zone))
+
+
+# Hash buckets of the stored order table: a merge rewrites only the buckets
+# that its landing lines touch.
+ORDER_BUCKETS = 64
+
+
+def order_bucket(order_id: Column, buckets: int = ORDER_BUCKETS) -> Column:
+    return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
+
+
+def create_order_table(orders: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:
+    """Write an order table folder: one current row per id, partitioned by
+    id-hash bucket (`bucket=N` sub-folders)."""
+    rows = merge_order_rows(orders, None).withColumn("bucket", order_bucket(F.col("id_pedido"), buckets))
+    write_table(rows, path, partition_by=["bucket"])
+
+
+def read_order_table(spark: SparkSession, path: str) -> DataFrame:
+    return read_back(spark, path).select(*ORDER_COLUMNS)
+
+
+def upsert_order_table(
+    spark: SparkSession,
+    path: str,
+    order_lines: DataFrame,
+    *,
+    buckets: int = ORDER_BUCKETS,
+    zone: str = DEFAULT_TIME_ZONE,
+) -> None:
+    """Merge landing order lines into the table folder at `path` in place.
+
+    Only buckets holding a landing id are read (the semi-join on the partition
+    column lets Spark prune the others) and only those are replaced (dynamic
+    partition overwrite); the rest of the table is untouched. The merged rows
+    are checkpointed to the shared folder first, since the write replaces the
+    folders they were read from. Re-running with the same lines changes nothing.
+    """
+    landing = parse_order_lines(order_lines, zone=zone).where(F.col("id_pedido").isNotNull())
+    landing = landing.withColumn("bucket", order_bucket(F.col("id_pedido"), buckets))
+    touched = landing.select("bucket").distinct()
+    current = read_back(spark, path).join(touched, "bucket", "left_semi").drop("bucket")
+    merged = merge_order_rows(current, landing.drop("bucket"))
+    merged = merged.withColumn("bucket", order_bucket(F.col("id_pedido"), buckets))
+    checkpoint_root(spark)
+    merged = merged.checkpoint(eager=True)
+    write_table(merged, path, partition_by=["bucket"], partitionOverwriteMode="dynamic")
+
+
 def orders_table_merge_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the landing order files into the order table and read it back."""
-    out = work_dir(spark, "orders-merged")
-    merged = merge_orders(read_orders(spark, tables_dir), read_order_lines(spark, tables_dir))
-    write_table(merged, out)
-    return read_back(spark, out)
+    """Store the order table, merge the landing order files into it in place
+    and read it back."""
+    table = work_dir(spark, "orders-table")
+    create_order_table(read_orders(spark, tables_dir), table)
+    upsert_order_table(spark, table, read_order_lines(spark, tables_dir))
+    return read_order_table(spark, table)

@@ -318,3 +318,33 @@ def test_quarantine_folders_split_every_line(spark, sf, scratch):
     assert bad.columns == ["arquivo", "linha", "texto", "motivo"] and bad.where(F.col("texto").isNull()).count() == 0
     parsed = {(r.arquivo, r.linha): tuple(r) for r in parse_order_lines(lines).collect()}
     assert all(parsed[(r.arquivo, r.linha)] == tuple(r) for r in clean.collect())
+
+
+def test_upsert_in_place_equals_full_merge(spark, sf, scratch):
+    orders, lines = read_orders(spark, sf), read_order_lines(spark, sf)
+    table = os.path.join(scratch, "orders")
+    landing.create_order_table(orders, table)
+    landing.upsert_order_table(spark, table, lines)
+    once = sorted(map(str, landing.read_order_table(spark, table).collect()))
+    assert once == sorted(map(str, landing.merge_orders(orders, lines).collect()))
+    landing.upsert_order_table(spark, table, lines)
+    assert sorted(map(str, landing.read_order_table(spark, table).collect())) == once
+
+
+def test_upsert_rewrites_only_touched_buckets(spark, scratch):
+    # Made-up orders spread over the buckets, and one landing line for one id.
+    rows = [(f"ID{i:04d}", "p", None, 1, None, "SP", i) for i in range(400)]
+    schema = ", ".join(f"{c} {t}" for c, t in zip(ORDER_COLUMNS, ["string", "string", "decimal(10,2)", "int", "timestamp", "string", "int"]))
+    table = os.path.join(scratch, "orders")
+    landing.create_order_table(spark.createDataFrame(rows, schema), table, buckets=8)
+    before = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("bucket=")}
+    lines = spark.createDataFrame(
+        [("pedidos-2025-01-lote000.csv.gz", 1, "h"), ("pedidos-2025-01-lote000.csv.gz", 2, "ID0007;novo;1.00;9;2025-01-02;RJ;7")],
+        "arquivo string, linha bigint, texto string",
+    )
+    landing.upsert_order_table(spark, table, lines, buckets=8)
+    after = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("bucket=")}
+    changed = [d for d in before if before[d] != after[d]]
+    assert len(changed) == 1 and set(after) == set(before)
+    current = {r.id_pedido: r for r in landing.read_order_table(spark, table).collect()}
+    assert len(current) == 400 and current["ID0007"].produto == "novo" and current["ID0008"].produto == "p"
