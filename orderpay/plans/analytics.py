@@ -64,6 +64,7 @@ def lost_value_by_state_method(report_rows: DataFrame) -> DataFrame:
 
 
 def lost_value_by_state_method_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2025 report summed per state and method, per pair and per distinct order."""
     pairs = paired_rows(read_orders(spark, tables_dir), read_payments(spark, tables_dir))
     return lost_value_by_state_method(pairs)
 
@@ -112,6 +113,7 @@ def decline_rate_by_state_method(pairs: DataFrame) -> DataFrame:
 
 
 def decline_rate_by_state_method_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decline and declined-but-legitimate rates of 2025 attempts per state and method."""
     pairs = paired_rows(
         read_orders(spark, tables_dir), read_payments(spark, tables_dir), approved=None, fraud=None
     )
@@ -161,6 +163,7 @@ def top_customers(report_rows: DataFrame, n: int = 10) -> DataFrame:
 
 
 def top_customers_declined_legitimate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten customers with the most declined-but-legitimate 2025 attempts."""
     return top_customers(paired_rows(read_orders(spark, tables_dir), read_payments(spark, tables_dir)))
 
 
@@ -201,6 +204,7 @@ def declined_legitimate_recovered(
 
 
 def declined_legitimate_recovered_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per 2025 order with a declined-but-legitimate attempt: how many, and whether any attempt was approved."""
     return declined_legitimate_recovered(read_orders(spark, tables_dir), read_payments(spark, tables_dir))
 
 
@@ -231,6 +235,7 @@ def report_outcome_matrix(pairs: DataFrame) -> DataFrame:
 
 
 def report_outcome_matrix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """2025 order and payment pairs counted under every approval and fraud setting."""
     pairs = paired_rows(
         read_orders(spark, tables_dir), read_payments(spark, tables_dir), approved=None, fraud=None
     )
@@ -269,6 +274,7 @@ def score_calibration_bins(payments: DataFrame) -> DataFrame:
 
 
 def score_calibration_bins_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fraud verdict rate, approval count and mean score per tenth of the score range."""
     return score_calibration_bins(read_payments(spark, tables_dir))
 
 
@@ -326,6 +332,7 @@ def processing_delay_by_method(timed_pairs: DataFrame) -> DataFrame:
 
 
 def processing_delay_by_method_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seconds from order creation to payment processing, per payment method."""
     return processing_delay_by_method(_timed_pairs(spark, tables_dir))
 
 
@@ -365,6 +372,7 @@ def payments_processed_next_year(timed_pairs: DataFrame, zone: str = DEFAULT_TIM
 
 
 def payments_processed_next_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts per local creation year and processing year of the order and payment."""
     return payments_processed_next_year(_timed_pairs(spark, tables_dir))
 
 
@@ -396,6 +404,7 @@ def approx_distinct_customers(orders: DataFrame, zone: str = DEFAULT_TIME_ZONE,
 
 
 def approx_distinct_customers_by_state_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct customers per state and local month, with exact order counts."""
     return approx_distinct_customers(read_orders(spark, tables_dir))
 
 
@@ -426,6 +435,7 @@ def approx_order_total_quantiles(
 
 
 def approx_order_total_quantiles_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 95th and 99.9th percentiles of 2025 order totals per state."""
     return approx_order_total_quantiles(read_orders(spark, tables_dir))
 
 
@@ -444,6 +454,7 @@ def approx_score_quantiles(payments: DataFrame, accuracy: int = 10_000) -> DataF
 
 
 def approx_score_quantiles_by_method_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate 50th, 90th and 99th fraud-score percentiles per payment method."""
     return approx_score_quantiles(read_payments(spark, tables_dir))
 
 
@@ -519,4 +530,5 @@ def payment_attempt_sequence(payments: DataFrame, zone: str = DEFAULT_TIME_ZONE)
 
 
 def payment_attempt_sequence_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each order's attempts numbered by processing time, with the order's attempt count."""
     return payment_attempt_sequence(read_payments(spark, tables_dir))

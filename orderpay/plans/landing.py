@@ -86,6 +86,7 @@ def landing_file_manifest(order_lines: DataFrame, payment_lines: DataFrame) -> D
 
 
 def landing_file_manifest_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: lines, empty and data lines, header check, month and repeated lines."""
     return landing_file_manifest(read_order_lines(spark, tables_dir), read_payment_lines(spark, tables_dir))
 
 
@@ -127,6 +128,7 @@ def late_order_lines(order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> D
 
 
 def late_order_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Order lines that landed in a file of a later month than the order's local creation month."""
     return late_order_lines(read_order_lines(spark, tables_dir))
 
 

@@ -67,6 +67,7 @@ def report_preview(report: DataFrame, n: int = 20) -> DataFrame:
 
 
 def report_read_back_preview_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report written as Parquet, read back and its first 20 rows in report order."""
     return report_preview(read_report(spark, _written_report(spark, tables_dir, "report-preview")))
 
 
@@ -81,6 +82,7 @@ def write_report_format(report: DataFrame, spark: SparkSession, path: str, forma
 
 
 def report_write_configurable_format_query(spark: SparkSession, tables_dir: str, format: str = "parquet") -> DataFrame:
+    """The report written in the format a setting names (Parquet by default) and read back."""
     report = payment_report(read_orders(spark, tables_dir), read_payments(spark, tables_dir))
     return write_report_format(report, spark, work_dir(spark, f"report-{format}"), format)
 
@@ -111,6 +113,7 @@ def write_report_by_year(report_rows: DataFrame, path: str) -> None:
 
 
 def declined_legitimate_report_by_year_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The report for every creation year, written partitioned by year and read back."""
     out = work_dir(spark, "report-by-year")
     write_report_by_year(report_by_year(read_orders(spark, tables_dir), read_payments(spark, tables_dir)), out)
     return read_back(spark, out).select(*REPORT_COLUMNS, F.col("ano").cast("int").alias("ano"))

@@ -38,6 +38,7 @@ def payment_amount_mismatch(orders: DataFrame, payments: DataFrame) -> DataFrame
 
 
 def payment_amount_mismatch_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts charging an amount that differs from their order's total."""
     return payment_amount_mismatch(read_orders(spark, tables_dir), read_payments(spark, tables_dir))
 
 
@@ -78,6 +79,7 @@ def recovery_after_decline(payments: DataFrame, zone: str = DEFAULT_TIME_ZONE) -
 
 
 def recovery_after_decline_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per order with a declined-but-legitimate attempt, the first later approval and the wait for it."""
     return recovery_after_decline(read_payments(spark, tables_dir))
 
 
@@ -119,6 +121,7 @@ def customer_decline_share(pairs: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> D
 
 
 def customer_decline_share_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts and declined-but-legitimate share per customer and local month."""
     pairs = paired_rows(
         read_orders(spark, tables_dir), read_payments(spark, tables_dir), year=None, approved=None, fraud=None
     )
