@@ -7,7 +7,7 @@ the rows are instead range-partitioned on (group, order keys, a unique row id)
 so every partition holds about the same number of rows and a hot group spans
 many partitions. Each row's position inside its partition is read from
 `monotonically_increasing_id()` after the partition is sorted, and the sorted
-rows are checkpointed so that every later use sees the same positions; a small
+rows are written once so that every later use sees the same positions; a small
 aggregate per (group, partition) then gives the offset of each piece and the
 group size. Its window runs over at most one row per partition touched by a
 group, which is bounded by the partition count.
@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderpay.session import checkpoint_root
+from orderpay.session import materialize
 
 _PART = "_rank_part"
 _POS = "_rank_pos"
@@ -57,10 +57,9 @@ def number_within_groups(
     )
     # Both the piece aggregate and the join below must see the same partition
     # of every row; range bounds are sampled per evaluation, so the numbered
-    # rows are written once to the shared checkpoint folder. This also cuts
-    # the lineage: a lost executor re-reads them instead of re-sorting.
-    checkpoint_root(spark)
-    ranged = ranged.checkpoint(eager=True)
+    # rows are written once to the shared work folder. This also cuts the
+    # lineage: a lost executor re-reads them instead of re-sorting.
+    ranged = materialize(ranged, "numbered")
     pieces = ranged.groupBy(*group_cols, _PART).agg(
         F.count(F.lit(1)).alias("_cnt"), F.min(_POS).alias("_first")
     )

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from orderpay.functions.time import local_micros, parse_processing_time
 from orderpay.operators.ranking import number_within_groups
 from orderpay.schemas import DEFAULT_TIME_ZONE
-from orderpay.session import checkpoint_root
+from orderpay.session import materialize
 from orderpay.sources.tables import read_orders, read_payments
 
 NUMERIC_FEATURES = [
@@ -145,10 +145,9 @@ def score_attempts(model: PipelineModel, features: DataFrame, threshold: float =
 def fraud_flag_classifier_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on the stored tables and score every payment attempt."""
     features = attempt_features(read_orders(spark, tables_dir), read_payments(spark, tables_dir))
-    # Written once to the shared checkpoint folder: training reads the
-    # features several times, and scoring must see the same rows.
-    checkpoint_root(spark)
-    features = features.checkpoint(eager=True)
+    # Written once to the shared work folder: training reads the features
+    # several times, and scoring must see the same rows.
+    features = materialize(features, "fraud-features")
     return score_attempts(train_fraud_model(features), features)
 
 

@@ -20,7 +20,7 @@ from orderpay.schemas import (
     PAYMENTS_SCHEMA,
     ddl,
 )
-from orderpay.session import checkpoint_root, work_dir
+from orderpay.session import materialize, work_dir
 from orderpay.sources.lines import (
     csv_options,
     file_month,
@@ -364,7 +364,9 @@ def create_order_table(orders: DataFrame, path: str, buckets: int = ORDER_BUCKET
     """Write an order table folder: one current row per id, partitioned by
     id-hash bucket (`bucket=N` sub-folders)."""
     rows = merge_order_rows(orders, None).withColumn("bucket", order_bucket(F.col("id_pedido"), buckets))
-    write_table(rows, path, partition_by=["bucket"])
+    # Rebalanced by bucket so each task writes few bucket folders; adaptive
+    # execution splits a large bucket over several tasks.
+    write_table(rows.hint("rebalance", "bucket"), path, partition_by=["bucket"])
 
 
 def read_order_table(spark: SparkSession, path: str) -> DataFrame:
@@ -384,7 +386,7 @@ def upsert_order_table(
     Only buckets holding a landing id are read (the semi-join on the partition
     column lets Spark prune the others) and only those are replaced (dynamic
     partition overwrite); the rest of the table is untouched. The merged rows
-    are checkpointed to the shared folder first, since the write replaces the
+    are written to the shared work folder first, since the write replaces the
     folders they were read from. Re-running with the same lines changes nothing.
     """
     landing = parse_order_lines(order_lines, zone=zone).where(F.col("id_pedido").isNotNull())
@@ -392,9 +394,8 @@ def upsert_order_table(
     touched = landing.select("bucket").distinct()
     current = read_back(spark, path).join(touched, "bucket", "left_semi").drop("bucket")
     merged = merge_order_rows(current, landing.drop("bucket"))
-    merged = merged.withColumn("bucket", order_bucket(F.col("id_pedido"), buckets))
-    checkpoint_root(spark)
-    merged = merged.checkpoint(eager=True)
+    merged = merged.withColumn("bucket", order_bucket(F.col("id_pedido"), buckets)).hint("rebalance", "bucket")
+    merged = materialize(merged, "orders-upsert")
     write_table(merged, path, partition_by=["bucket"], partitionOverwriteMode="dynamic")
 
 

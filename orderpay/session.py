@@ -12,7 +12,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings the plans rely on: adaptive execution re-plans joins from runtime
 # sizes, merges small shuffle partitions and splits skewed join partitions
@@ -82,3 +82,18 @@ def work_dir(spark: SparkSession, label: str) -> str:
 
 def session_time_zone(spark: SparkSession) -> str:
     return spark.conf.get("spark.sql.session.timeZone")
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """Write `df` once as Parquet to a new folder under the shared work folder
+    and return it read back.
+
+    This cuts the lineage like `checkpoint()`: later uses read the same rows
+    (a plan that samples or numbers rows is not evaluated twice), and a lost
+    executor re-reads files instead of recomputing. Parquet is written and read
+    columnar, which is much faster than a checkpoint's serialized rows.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
