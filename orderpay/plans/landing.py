@@ -20,7 +20,7 @@ from orderpay.schemas import (
     PAYMENTS_SCHEMA,
     ddl,
 )
-from orderpay.session import materialize, work_dir
+from orderpay.session import remove_work_dir, work_dir
 from orderpay.sources.lines import (
     csv_options,
     file_month,
@@ -395,8 +395,10 @@ def upsert_order_table(
     current = read_back(spark, path).join(touched, "bucket", "left_semi").drop("bucket")
     merged = merge_order_rows(current, landing.drop("bucket"))
     merged = merged.withColumn("bucket", order_bucket(F.col("id_pedido"), buckets)).hint("rebalance", "bucket")
-    merged = materialize(merged, "orders-upsert")
-    write_table(merged, path, partition_by=["bucket"], partitionOverwriteMode="dynamic")
+    staging = work_dir(spark, "orders-upsert")
+    merged.write.parquet(staging)
+    write_table(spark.read.parquet(staging), path, partition_by=["bucket"], partitionOverwriteMode="dynamic")
+    remove_work_dir(spark, staging)
 
 
 def orders_table_merge_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -97,3 +97,14 @@ def materialize(df: DataFrame, label: str) -> DataFrame:
     path = work_dir(spark, label)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_work_dir(spark: SparkSession, path: str) -> None:
+    """Delete a folder that `work_dir` named and this run wrote, once nothing
+    reads it any more. Refuses any path outside the library's work folder."""
+    root = checkpoint_root(spark).rstrip("/") + "/orderpay-work/"
+    if not path.startswith(root):
+        raise ValueError(f"{path!r} is not a work folder of this library")
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)

@@ -80,3 +80,15 @@ def test_work_dirs_are_new_and_shared(spark):
     root = checkpoint_root(spark)
     a, b = work_dir(spark, "x"), work_dir(spark, "x")
     assert a != b and a.startswith(root.rstrip("/"))
+
+
+def test_work_dir_removal_is_limited_to_work_folders(spark, scratch):
+    from orderpay.session import remove_work_dir
+
+    path = work_dir(spark, "tmp")
+    spark.range(3).write.parquet(path)
+    remove_work_dir(spark, path)
+    assert not os.path.exists(path.removeprefix("file:"))
+    with pytest.raises(ValueError):
+        remove_work_dir(spark, scratch)
+    assert os.path.isdir(scratch)
