@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from orderpay.functions.time import local_date, parse_processing_time
 from orderpay.schemas import DEFAULT_TIME_ZONE
 from orderpay.sources.sinks import write_table
-from orderpay.streaming.report_stream import payment_file_stream
+from orderpay.streaming.report_stream import payment_file_stream, stream_session
 
 OUTCOME_COLUMNS = ["dia", "forma_pagamento", "tentativas", "aprovadas", "recusadas", "legitimas_recusadas"]
 
@@ -49,9 +49,12 @@ def start_outcomes_stream(
     *,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     zone: str = DEFAULT_TIME_ZONE,
 ) -> StreamingQuery:
-    """Start counting; the output folder always holds the latest full counts."""
+    """Start counting; the output folder always holds the latest full counts.
+    `state_partitions` sets how many partitions hold the counts' state."""
+    spark = stream_session(spark, state_partitions)
     counts = daily_outcomes(payment_file_stream(spark, payments_folder, zone=zone, files_per_batch=files_per_batch), zone)
 
     def publish(batch: DataFrame, batch_id: int) -> None:

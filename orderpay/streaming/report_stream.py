@@ -34,6 +34,18 @@ from orderpay.schemas import (
 from orderpay.sources.lines import csv_options, json_options
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
+    """The session a stream runs in. With `state_partitions`, a new session
+    sharing this one's Spark context gets its own partition count for the
+    stream's state (fixed for the life of the checkpoint), and the caller's
+    session settings stay as they are."""
+    if state_partitions is None:
+        return spark
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    return session
+
+
 def order_file_stream(spark: SparkSession, folder: str, *, zone: str = DEFAULT_TIME_ZONE, files_per_batch: int | None = None) -> DataFrame:
     """Order CSV files of `folder` as a stream, oldest first."""
     reader = spark.readStream.schema(ORDERS_SCHEMA).options(header=True, **csv_options(zone))
@@ -73,6 +85,7 @@ def start_report_stream(
     *,
     available_now: bool = True,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
     zone: str = DEFAULT_TIME_ZONE,
     **report_options,
 ) -> StreamingQuery:
@@ -82,7 +95,10 @@ def start_report_stream(
     otherwise it keeps running. `files_per_batch` caps the files each source
     reads per micro-batch (all new files by default).
     Restarting with the same checkpoint folder resumes where it stopped.
+    `state_partitions` sets how many partitions hold the join state (the
+    session's shuffle partition count by default).
     """
+    spark = stream_session(spark, state_partitions)
     rows = report_stream(
         order_file_stream(spark, orders_folder, zone=zone, files_per_batch=files_per_batch),
         payment_file_stream(spark, payments_folder, zone=zone, files_per_batch=files_per_batch),
