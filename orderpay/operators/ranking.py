@@ -42,14 +42,17 @@ def number_within_groups(
     The input should be a deterministic plan (a file scan, or a written
     table), since the unique row id is derived from input positions.
     """
-    spark = df.sparkSession
-    n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     columns = df.columns
     keyed = df.withColumn(_ROW, F.monotonically_increasing_id())
     sort_keys = [*[F.col(g).asc_nulls_first() for g in group_cols], *order_by, F.col(_ROW).asc()]
+    # Without a fixed count, adaptive execution merges neighbouring range
+    # partitions to its advisory size; merged neighbours stay in order.
+    if num_partitions:
+        ranged = keyed.repartitionByRange(num_partitions, *sort_keys)
+    else:
+        ranged = keyed.repartitionByRange(*sort_keys)
     ranged = (
-        keyed.repartitionByRange(n, *sort_keys)
-        .sortWithinPartitions(*sort_keys)
+        ranged.sortWithinPartitions(*sort_keys)
         .withColumn(_PART, F.spark_partition_id())
         # Position in the sorted partition (the partition index sits in the
         # high bits, which cancel out below).
