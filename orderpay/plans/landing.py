@@ -132,6 +132,32 @@ def late_order_lines_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     return late_order_lines(read_order_lines(spark, tables_dir))
 
 
+# Equivalent DuckDB statement for the ISO forms the order files use: the fifth
+# field outside quoted segments, with an offset or as Sao Paulo wall-clock time.
+LATE_ORDER_LINES_SQL = r"""
+WITH f AS (
+  SELECT arquivo, linha, split_part(texto, ';', 1) AS id_raw,
+         split_part(regexp_replace(texto, '"[^"]*"', '', 'g'), ';', 5) AS t
+  FROM pedidos_csv WHERE linha <> 1 AND texto <> ''
+), p AS (
+  SELECT arquivo, linha, NULLIF(id_raw, '') AS id_pedido,
+         CASE WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?')
+              THEN timezone('America/Sao_Paulo', TRY_CAST(replace(t, 'T', ' ') AS TIMESTAMP))
+              WHEN regexp_full_match(t, '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+              THEN TRY_CAST(replace(replace(t, 'T', ' '), 'Z', '+00:00') AS TIMESTAMPTZ)
+         END AS data_criacao
+  FROM f
+)
+SELECT arquivo, linha, id_pedido, data_criacao,
+       CAST((CAST(substr(regexp_extract(arquivo, '(\d{4}-\d{2})', 1), 1, 4) AS INTEGER) * 12
+             + CAST(substr(regexp_extract(arquivo, '(\d{4}-\d{2})', 1), 6, 2) AS INTEGER))
+            - (year(timezone('America/Sao_Paulo', data_criacao)) * 12
+               + month(timezone('America/Sao_Paulo', data_criacao))) AS INTEGER) AS atraso_meses
+FROM p
+WHERE data_criacao IS NOT NULL AND atraso_meses >= 1
+"""
+
+
 # Strict field rules of the order files.
 PRICE_TEXT = r"^-?\d{1,8}(\.\d{0,2})?$"
 INTEGER_TEXT = r"^-?\d+$"
