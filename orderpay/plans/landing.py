@@ -200,6 +200,37 @@ def classify_order_lines(order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE)
     )
 
 
+# Equivalent DuckDB statement of the quarantined order lines, for the ISO time
+# forms the order files use.
+ORDERS_CSV_QUARANTINE_SQL = r"""
+WITH l AS (
+  SELECT arquivo, linha, texto,
+         length(regexp_replace(texto, '"[^"]*"', '', 'g'))
+           - length(replace(regexp_replace(texto, '"[^"]*"', '', 'g'), ';', '')) + 1 AS campos,
+         array_to_string(list_transform(string_split(texto, '"'),
+           lambda x, i: CASE WHEN i % 2 = 0 THEN replace(x, ';', chr(1)) ELSE x END), '') AS body
+  FROM pedidos_csv WHERE linha <> 1 AND texto <> ''
+), f AS (
+  SELECT arquivo, linha, texto, campos,
+         list_transform(string_split(body, ';'), lambda x: coalesce(replace(x, chr(1), ';'), '')) AS v
+  FROM l
+), c AS (
+  SELECT *, CASE
+    WHEN campos <> 7 THEN 'campos'
+    WHEN v[1] = '' THEN 'id'
+    WHEN v[3] <> '' AND NOT regexp_full_match(v[3], '-?\d{1,8}(\.\d{0,2})?') THEN 'valor'
+    WHEN v[4] <> '' AND NOT (regexp_full_match(v[4], '-?\d+') AND TRY_CAST(v[4] AS INTEGER) IS NOT NULL)
+      THEN 'quantidade'
+    WHEN v[5] <> '' AND NOT regexp_full_match(v[5],
+      '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?)?') THEN 'data'
+    WHEN v[7] <> '' AND NOT (regexp_full_match(v[7], '-?\d+') AND TRY_CAST(v[7] AS INTEGER) IS NOT NULL)
+      THEN 'cliente'
+  END AS motivo FROM f
+)
+SELECT arquivo, linha, texto, motivo FROM c WHERE motivo IS NOT NULL
+"""
+
+
 QUARANTINE_COLUMNS = ["arquivo", "linha", "texto", "motivo"]
 
 
@@ -316,6 +347,33 @@ def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZO
     return staged.select("arquivo", "linha", "texto", "_p.*", motivo.alias("motivo"))
 
 
+# Equivalent DuckDB statement of the quarantined payment lines.
+PAYMENTS_JSON_QUARANTINE_SQL = r"""
+WITH l AS (
+  SELECT arquivo, linha, texto,
+         CASE WHEN json_valid(texto) AND regexp_full_match(texto, '\s*\{.*\}\s*') THEN texto::JSON END AS j
+  FROM pagamentos_json WHERE texto <> ''
+), c AS (
+  SELECT arquivo, linha, texto, CASE
+    WHEN j IS NULL OR json_type(j) <> 'OBJECT' THEN 'json'
+    WHEN json_type(j, '$.id_pedido') IS DISTINCT FROM 'VARCHAR' THEN 'id'
+    WHEN json_type(j, '$.forma_pagamento') NOT IN ('VARCHAR', 'NULL')
+      OR json_type(j, '$.valor_pagamento') NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL')
+      OR json_type(j, '$.status') NOT IN ('BOOLEAN', 'NULL')
+      OR json_type(j, '$.data_processamento') NOT IN ('VARCHAR', 'NULL')
+      OR json_type(j, '$.avaliacao_fraude') NOT IN ('OBJECT', 'NULL')
+      OR json_type(j, '$.avaliacao_fraude.fraude') NOT IN ('BOOLEAN', 'NULL')
+      OR json_type(j, '$.avaliacao_fraude.score') NOT IN ('DOUBLE', 'UBIGINT', 'BIGINT', 'NULL') THEN 'tipo'
+    WHEN len(list_filter(json_keys(j), lambda k: lower(k) IN ('id_pedido', 'forma_pagamento', 'valor_pagamento',
+           'status', 'data_processamento', 'avaliacao_fraude')
+           AND k NOT IN ('id_pedido', 'forma_pagamento', 'valor_pagamento', 'status', 'data_processamento',
+           'avaliacao_fraude'))) > 0 THEN 'chave'
+  END AS motivo FROM l
+)
+SELECT arquivo, linha, texto, motivo FROM c WHERE motivo IS NOT NULL
+"""
+
+
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 
 
