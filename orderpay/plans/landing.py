@@ -22,6 +22,7 @@ from orderpay.schemas import (
 )
 from orderpay.session import remove_work_dir, work_dir
 from orderpay.sources.lines import (
+    ORDER_LINES_DUCKDB,
     csv_options,
     file_month,
     parse_order_lines,
@@ -485,6 +486,27 @@ def upsert_order_table(
     remove_work_dir(spark, staging)
 
 
+# Equivalent DuckDB statement of the merged order table.
+ORDERS_TABLE_MERGE_SQL = f"""
+WITH land AS ({ORDER_LINES_DUCKDB}),
+latest AS (
+  SELECT * FROM land WHERE id_pedido IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id_pedido
+    ORDER BY regexp_extract(arquivo, '(\\d{{4}}-\\d{{2}})', 1) DESC, arquivo DESC, linha DESC) = 1
+),
+kept AS (
+  SELECT * FROM pedidos
+  WHERE id_pedido IS NOT NULL AND id_pedido NOT IN (SELECT id_pedido FROM latest)
+  QUALIFY row_number() OVER (PARTITION BY id_pedido
+    ORDER BY quantidade DESC NULLS LAST, produto DESC NULLS LAST, valor_unitario DESC NULLS LAST,
+             data_criacao DESC NULLS LAST, uf DESC NULLS LAST, id_cliente DESC NULLS LAST) = 1
+)
+SELECT id_pedido, produto, valor_unitario, quantidade, data_criacao, uf, id_cliente FROM latest
+UNION ALL
+SELECT id_pedido, produto, valor_unitario, quantidade, data_criacao, uf, id_cliente FROM kept
+"""
+
+
 def orders_table_merge_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Store the order table, merge the landing order files into it in place
     and read it back."""

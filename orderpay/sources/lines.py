@@ -69,3 +69,31 @@ def parse_payment_lines(
     return payment_data_lines(lines).select("arquivo", "linha", parsed.alias("_p")).select(
         "arquivo", "linha", *[F.col(f"_p.{f.name}").alias(f.name) for f in schema.fields]
     )
+
+
+# DuckDB form of `parse_order_lines` over a view `pedidos_csv`, for the ISO time
+# forms the order files use: fields split outside double quotes, empty fields
+# null, decimal commas ignored, strict integers, times with an offset or as
+# Sao Paulo wall-clock time. Columns: arquivo, linha and the seven order fields.
+ORDER_LINES_DUCKDB = r"""
+WITH l AS (
+  SELECT arquivo, linha,
+         array_to_string(list_transform(string_split(texto, '"'),
+           lambda x, i: CASE WHEN i % 2 = 0 THEN replace(x, ';', chr(1)) ELSE x END), '') AS body
+  FROM pedidos_csv WHERE linha <> 1 AND texto <> ''
+), f AS (
+  SELECT arquivo, linha,
+         list_transform(string_split(body, ';'), lambda x: NULLIF(replace(x, chr(1), ';'), '')) AS v
+  FROM l
+)
+SELECT arquivo, linha, v[1] AS id_pedido, v[2] AS produto,
+       TRY_CAST(replace(v[3], ',', '') AS DECIMAL(10,2)) AS valor_unitario,
+       CASE WHEN regexp_full_match(v[4], '-?\d+') THEN TRY_CAST(v[4] AS INTEGER) END AS quantidade,
+       CASE WHEN regexp_full_match(v[5], '\d{4}-\d{2}-\d{2}([T ]\d{2}:\d{2}:\d{2}(\.\d+)?)?')
+            THEN timezone('America/Sao_Paulo', TRY_CAST(replace(v[5], 'T', ' ') AS TIMESTAMP))
+            WHEN regexp_full_match(v[5], '\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})')
+            THEN TRY_CAST(replace(replace(v[5], 'T', ' '), 'Z', '+00:00') AS TIMESTAMPTZ) END AS data_criacao,
+       v[6] AS uf,
+       CASE WHEN regexp_full_match(v[7], '-?\d+') THEN TRY_CAST(v[7] AS INTEGER) END AS id_cliente
+FROM f
+"""

@@ -33,6 +33,7 @@ CASES = [
     ("score_calibration_bins", analytics.score_calibration_bins_query, analytics.SCORE_CALIBRATION_BINS_SQL),
     ("landing_file_manifest", landing.landing_file_manifest_query, landing.LANDING_FILE_MANIFEST_SQL),
     ("late_order_lines", landing.late_order_lines_query, landing.LATE_ORDER_LINES_SQL),
+    ("orders_table_merge", landing.orders_table_merge_query, landing.ORDERS_TABLE_MERGE_SQL),
     ("orders_csv_quarantine", landing.orders_csv_quarantine_query, landing.ORDERS_CSV_QUARANTINE_SQL),
     ("payments_json_quarantine", landing.payments_json_quarantine_query, landing.PAYMENTS_JSON_QUARANTINE_SQL),
     ("declined_legitimate_report_by_year", outputs.declined_legitimate_report_by_year_query, outputs.DECLINED_LEGITIMATE_REPORT_BY_YEAR_SQL),
