@@ -107,12 +107,20 @@ FROM pagamentos
 
 
 def preview_rows_query(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
-    """The first orders by creation time, then id, both nulls first (a top-k)."""
-    return preview(read_orders(spark, tables_dir), n, order_by=("data_criacao", "id_pedido"))
+    """The first orders by creation time, then id, both nulls first (a top-k).
+
+    Rows tied on both are ordered by the remaining columns, so the preview is
+    the same on every run.
+    """
+    keys = ("data_criacao", "id_pedido", "produto", "valor_unitario", "quantidade", "uf", "id_cliente")
+    return preview(read_orders(spark, tables_dir), n, order_by=keys)
 
 
 PREVIEW_ROWS_SQL = """
-SELECT * FROM pedidos ORDER BY data_criacao NULLS FIRST, id_pedido NULLS FIRST LIMIT 20
+SELECT * FROM pedidos
+ORDER BY data_criacao NULLS FIRST, id_pedido NULLS FIRST, produto NULLS FIRST, valor_unitario NULLS FIRST,
+         quantidade NULLS FIRST, uf NULLS FIRST, id_cliente NULLS FIRST
+LIMIT 20
 """
 
 

@@ -18,6 +18,7 @@ CASES = [
     ("join_orders_payments", steps.join_orders_payments_query, steps.JOIN_ORDERS_PAYMENTS_SQL),
     ("project_report_columns", steps.project_report_columns_query, steps.PROJECT_REPORT_COLUMNS_SQL),
     ("sort_report", steps.sort_report_query, steps.SORT_REPORT_SQL),
+    ("preview_rows", steps.preview_rows_query, steps.PREVIEW_ROWS_SQL),
     ("flatten_fraud_assessment", steps.flatten_fraud_assessment_query, steps.FLATTEN_FRAUD_ASSESSMENT_SQL),
     ("orders_without_payment", steps.orders_without_payment_query, steps.ORDERS_WITHOUT_PAYMENT_SQL),
     ("orphan_payments", steps.orphan_payments_query, steps.ORPHAN_PAYMENTS_SQL),
