@@ -15,7 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import table
+from orderpay.llm.frames import cut_lineage, table
 
 MOST_BAD = 0.5
 DEVIATIONS = 1.64
@@ -71,33 +71,31 @@ def rule_of(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     return found
 
 
-def _shrunk(children: DataFrame, parent: DataFrame, on: list[str]) -> DataFrame:
-    """Add to each child the share expected under its parent's prior.
+def _priors(children: DataFrame, *on: str) -> DataFrame:
+    """The mean bad share below each parent and the weight of the prior it makes.
 
-    `children` and `parent` carry n and bad; the parents' own expected share is
-    `share`. The weight of the prior is estimated from all children of a parent.
+    `children` carry n and bad. The more their shares differ beyond chance, the
+    less weight the prior gets, as in an analysis of variance.
     """
-    rate = F.col("bad") / F.col("n")
-    spread = children.where("n > 0").groupBy(*on).agg(
-        F.count("*").alias("m"),
-        F.sum("n").alias("total"),
-        F.sum(F.col("n") * F.col("n")).alias("squares"),
-        F.sum(F.col("n") * rate * rate).alias("second"),
-        F.sum("bad").alias("all_bad"),
+    rate, n = F.col("bad") / F.col("n"), F.col("n")
+    sums = children.where("n > 0").groupBy(*on).agg(
+        F.count("*").alias("m"), F.sum("n").alias("total"), F.sum(n * n).alias("squares"),
+        F.sum(n * rate * rate).alias("second"), F.sum("bad").alias("all_bad"),
     )
     mean = F.col("all_bad") / F.col("total")
     within = F.greatest(mean * (1 - mean), F.lit(1e-9))
-    # The share's correlation among the pages of one child, as in an analysis of variance.
     scatter = F.col("second") - F.col("total") * mean * mean
     size = F.greatest(F.col("total") - F.col("squares") / F.col("total"), F.lit(1e-9))
-    between = F.greatest((scatter - (F.col("m") - 1) * within) / size / within, F.lit(0.0))
-    weight = F.least(F.greatest(1 / F.greatest(between, F.lit(1e-9)) - 1, F.lit(WEIGHTS[0])), F.lit(WEIGHTS[1]))
-    prior = parent.select(*on, F.col("share").alias("prior")).join(
-        spread.select(*on, F.when(F.col("m") > 1, weight).alias("weight")), on, "left"
-    )
-    joined = children.join(prior, on).withColumn("weight", F.coalesce("weight", F.lit(WEIGHTS[0])))
-    share = (F.col("bad") + F.col("prior") * F.col("weight")) / (F.col("n") + F.col("weight"))
-    return joined.withColumn("share", share)
+    between = F.greatest((scatter - (F.col("m") - 1) * within) / size / within, F.lit(1e-9))
+    weight = F.least(F.greatest(1 / between - 1, F.lit(WEIGHTS[0])), F.lit(WEIGHTS[1]))
+    return sums.select(*on, mean.alias("mean"), F.when(F.col("m") > 1, weight).otherwise(WEIGHTS[0]).alias("weight"))
+
+
+def _shrunk(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
+    """Give each child the share expected under the prior that its parent makes."""
+    priors = parents.select(on, F.col("share").alias("prior")).join(_priors(children, on), on, "left")
+    joined = children.join(priors.drop("mean"), on).withColumn("weight", F.coalesce("weight", F.lit(WEIGHTS[0])))
+    return joined.withColumn("share", (F.col("bad") + F.col("prior") * F.col("weight")) / (F.col("n") + F.col("weight")))
 
 
 def host_reputation(outcomes: DataFrame) -> DataFrame:
@@ -110,14 +108,15 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     hosts = outcomes.groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")
     )
-    hosts = hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host")), "all": F.lit(1)})
+    hosts = cut_lineage(hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
-    domains = hosts.groupBy("all", "suffix", "domain").agg(*sums)
-    suffixes = domains.groupBy("all", "suffix").agg(*sums)
-    top = suffixes.groupBy("all").agg(*sums).withColumn("share", (F.col("bad") + 1) / (F.col("n") + 2))
-    suffixes = _shrunk(suffixes, top, ["all"]).drop("prior", "weight")
-    domains = _shrunk(domains, suffixes, ["suffix"]).drop("prior", "weight")
-    hosts = _shrunk(hosts, domains, ["domain"])
+    domains = hosts.groupBy("suffix", "domain").agg(*sums)
+    suffixes = domains.groupBy("suffix").agg(*sums)
+    top = _priors(suffixes).first()
+    mean, weight = (top["mean"], top["weight"]) if top and top["mean"] is not None else (0.5, WEIGHTS[0])
+    suffixes = suffixes.withColumn("share", (F.col("bad") + mean * weight) / (F.col("n") + weight))
+    domains = _shrunk(domains, suffixes, "suffix").drop("prior", "weight")
+    hosts = _shrunk(hosts, domains, "domain")
     deviation = F.sqrt(F.col("share") * (1 - F.col("share")) / (F.col("n") + F.col("weight") + 1))
     return hosts.select("host", "n", "bad", "share", F.greatest(F.col("share") - DEVIATIONS * deviation, F.lit(0.0)).alias("bound"))
 
