@@ -8,9 +8,9 @@ similarity of 0.75 or more; the result names each document's component.
    are shifted by k (Li and Li, "C-MinHash", 2022). Signatures are cut into bands.
 2. Texts with equal sets are one node, so copies never meet as pairs.
 3. In each bucket of equal bands, every node is checked against one pivot.
-4. Buckets that still hold several components compare the signatures of nodes
-   from different components block by block; only promising pairs leave a task.
-5. Every link is confirmed on the two full sets.
+4. Buckets that still hold several components compare nodes from different
+   components block by block, first by signature, and only links leave a task.
+Every link is confirmed on the two full sets.
 """
 
 from __future__ import annotations
@@ -101,17 +101,27 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of nodes from one cell of a bucket whose signatures agree enough.
+def _similar(x: np.ndarray, y: np.ndarray) -> bool:
+    both = np.concatenate([x, y])
+    both.sort()
+    common = int((both[1:] == both[:-1]).sum())
+    return 100 * common >= PERCENT * (len(both) - common)
+
+
+def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links between nodes of different components in one cell of a bucket.
 
     A cell holds the nodes of one block (side 0) or of two (sides 0 and 1). A
-    pair that shares several bands is told only in the first of them.
+    pair that shares several bands is looked at only in the first of them.
     """
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
-    for whole in runs(batches, "cell", 20_000):
+    for whole in runs(batches, "cell", 2000):
         cell, node, component = (whole[c].to_numpy() for c in ("cell", "node", "component"))
         band, side, size = (whole[c].to_numpy() for c in ("band", "side", "n_shingles"))
         signs = np.frombuffer(b"".join(whole["signature"].to_pylist()), np.uint8).reshape(len(cell), -1)
+        values = whole["shingles"].combine_chunks()
+        edges = values.offsets.to_numpy()
+        values = values.values.to_numpy()
         found = []
         cuts = np.flatnonzero(np.diff(cell)) + 1
         for begin, end in zip(np.concatenate([[0], cuts]), np.concatenate([cuts, [len(cell)]])):
@@ -125,26 +135,18 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     keep &= side[others] == 1
                 keep &= 100 * np.minimum(size[others], size[i]) >= PERCENT * np.maximum(size[others], size[i])
                 others = others[keep]
-                if not len(others):
-                    continue
                 same = signs[others] == signs[i]
                 near = same.mean(axis=1) >= PROMISING
                 others, same = others[near], same[near]
                 first = same.reshape(len(others), BANDS, ROWS).all(axis=2).argmax(axis=1)
-                others = others[first == band[i]]
-                found.append(np.stack([np.full(len(others), node[i]), node[others]]))
+                own = values[edges[i] : edges[i + 1]]
+                found += [(node[i], node[j]) for j in others[first == band[i]] if _similar(own, values[edges[j] : edges[j + 1]])]
         if found:
-            pairs = np.concatenate(found, axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[0]), pa.array(pairs[1])], schema=schema)
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*found)], schema=schema)
 
 
-def _confirmed(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
+def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets are similar enough."""
-    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = nodes.join(asked, "node").select("node", F.col("text_key").alias("key"), F.col("doc_id").alias("id"))
-    texts = documents.join(wanted, F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
-    sets = texts.select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
-    sets = cut_lineage(sets.dropDuplicates(["node"]))
     one = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
     two = one.join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b")
     common = F.size(F.array_intersect("x", "y"))
@@ -179,10 +181,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     rows = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
     buckets = rows.groupBy("band", "bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).where("members > 1")
     members = cut_lineage(rows.join(buckets, ["band", "bucket"]))
+    # Full sets of the nodes that share a bucket with another one.
+    wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
+    wanted = wanted.select("node", F.col("text_key").alias("key"), F.col("doc_id").alias("id"))
+    texts = documents.join(wanted, F.col("text_key").eqNullSafe(F.col("key")) & F.col("doc_id").eqNullSafe(F.col("id")))
+    sets = cut_lineage(
+        texts.dropDuplicates(["node"]).select("node", "text").mapInArrow(_sets, "node long, shingles array<long>")
+    )
+
     close = members.join(nodes.select(F.col("node").alias("pivot"), F.col("n_shingles").alias("m")), "pivot").where(
         f"node > pivot and 100 * least(n_shingles, m) >= {PERCENT} * greatest(n_shingles, m)"
     )
-    links = cut_lineage(_confirmed(close.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), nodes, documents))
+    links = cut_lineage(_confirmed(close.select(F.col("pivot").alias("a"), F.col("node").alias("b")).distinct(), sets))
 
     found = components(links)
     placed = members.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
@@ -202,13 +212,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         .withColumn("cell", F.xxhash64("band", "bucket", F.least("block", "other"), F.greatest("block", "other")))
         .join(nodes.select("node", "signature"), "node")
     )
-    pairs = (
+    more = (
         cells.select("cell", "band", "node", "component", "n_shingles", "side", "signature")
+        .join(sets, "node")
         .repartition("cell")
         .sortWithinPartitions("cell")
-        .mapInArrow(_promising, "a long, b long")
+        .mapInArrow(_links, "a long, b long")
     )
-    more = _confirmed(cut_lineage(pairs.distinct()), nodes, documents)
     found = components(links.union(more))
 
     ids = least.select("node", F.col("least.doc_id").alias("doc")).join(found, "node", "left")

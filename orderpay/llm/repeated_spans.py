@@ -1,11 +1,12 @@
 """Byte passages that occur more than once in a corpus, found on suffix arrays.
 
 A suffix array of the whole corpus would be one structure for all tasks. Instead
-each window of 400 bytes names an anchor, the 64 bytes in it with the least
+each window of 400 bytes names an anchor, the 128 bytes in it with the least
 hash; equal windows name equal anchors. Windows next to each other that share an
 anchor form a unit. Units are then compared only with units of the same anchor:
 a task lines them up in one text, and the intervals of its Burrows-Wheeler
-transform tell which windows repeat. Equal units travel as one with a count.
+transform tell which windows repeat. Equal units travel as one with a count,
+which alone tells that all their windows repeat.
 """
 
 from __future__ import annotations
@@ -14,19 +15,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import cut_lineage, pieces, runs, table
+from orderpay.llm.frames import cut_lineage, pieces, ranges, runs, table
 from orderpay.llm.shingles import mix
 from orderpay.llm.suffixes import repeated_starts
 
 LENGTH = 400
-ANCHOR = 64
+ANCHOR = 128
 # Windows of one slice of a long text, so that memory stays bounded.
-SLICE = 2_000_000
+SLICE = 500_000
 # Units lined up in one text, and the most of one anchor that a task compares so.
-UNITS = 3000
+UNITS = 1000
+MOST_UNITS = 3000
 _ODD = 0x9E3779B97F4A7C15
 _INVERSE = pow(_ODD, -1, 1 << 64)
 _SEPARATOR = np.full(1, 254, np.uint8)
@@ -89,7 +92,7 @@ def units(text: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int, anc
 
 
 def _units_task(length: int, anchor: int) -> "callable":
-    names = ["doc_id", "key", "check", "first", "count", "anchor", "unit"]
+    names = ["doc_id", "key", "first", "count", "anchor", "unit"]
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
@@ -108,7 +111,7 @@ def _units_task(length: int, anchor: int) -> "callable":
                     first, count, anchors, hashes = units(part, inside, hasher, length, anchor)
                     row = owner[first]
                     yield pa.RecordBatch.from_arrays(
-                        [batch[c].take(pa.array(begin + row)) for c in names[:3]]
+                        [batch[c].take(pa.array(begin + row)) for c in names[:2]]
                         + [
                             pa.array(at + first - (ends - sizes)[row]),
                             pa.array(count.astype(np.int32)),
@@ -142,7 +145,7 @@ def _cut_units(length: int) -> "callable":
 
 
 _UNIT_BYTES = pa.schema(
-    [("anchor", pa.int64()), ("unit", pa.int64()), ("count", pa.int32()), ("copies", pa.int32()), ("bytes", pa.binary())]
+    [("anchor", pa.int64()), ("unit", pa.int64()), ("count", pa.int32()), ("copies", pa.int32()), ("units", pa.int64()), ("bytes", pa.binary())]
 )
 _REPEATS = "anchor long, unit long, count int, repeats array<struct<from:long,to:long>>"
 
@@ -153,11 +156,10 @@ def _compare(length: int) -> "callable":
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in runs(batches, "anchor", UNITS):
             parts, first, at = [], [], 0
-            for raw, copies in zip(whole["bytes"].to_pylist(), whole["copies"].to_pylist()):
+            for raw in whole["bytes"].to_pylist():
                 first.append(at)
-                for _ in range(copies):
-                    parts += [np.frombuffer(raw, np.uint8), _SEPARATOR]
-                    at += len(raw) + 1
+                parts += [np.frombuffer(raw, np.uint8), _SEPARATOR]
+                at += len(raw) + 1
             flags = repeated_starts(np.concatenate(parts), length)
             found = [_stretches(flags[a : a + n]) for a, n in zip(first, whole["count"].to_pylist())]
             result = whole.select(["anchor", "unit", "count"]).append_column(
@@ -206,8 +208,8 @@ def _keep_rest(length: int) -> "callable":
     """Cut the repeated windows out of each text."""
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            out = []
+        for part, (begin, stop) in ((b, r) for b in batches for r in ranges(pc.binary_length(b["text"]).fill_null(0).to_pylist(), 8 * SLICE)):
+            batch, out = part.slice(begin, stop - begin), []
             for text, spans in zip(batch["text"], batch["spans"]):
                 raw = (text.as_py() or "").encode("utf-8", "replace")
                 kept, at, removed, count = [], 0, 0, 0
@@ -239,40 +241,46 @@ def remove_repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFra
     empty one; rows that repeat are copies of each other like any equal texts.
     """
     anchor = min(ANCHOR, length // 2 + 1)
-    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("key"), F.crc32("text").alias("check"))
+    documents = documents.select("doc_id", "text", F.xxhash64("text").alias("key"))
     long_enough = documents.where(F.octet_length("text") >= length)
     found = cut_lineage(
         long_enough.mapInArrow(
-            _units_task(length, anchor),
-            "doc_id long, key long, check long, first long, count int, anchor long, unit long",
+            _units_task(length, anchor), "doc_id long, key long, first long, count int, anchor long, unit long"
         )
     )
     twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
     shared = cut_lineage(found.join(twice, "anchor"))
-    distinct = shared.groupBy("anchor", "unit", "count").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "key", "check", "first")).alias("source")
+    distinct = cut_lineage(
+        shared.groupBy("anchor", "unit", "count").agg(
+            F.least(F.count("*"), F.lit(2)).cast("int").alias("copies"), F.min(F.struct("doc_id", "key", "first")).alias("source")
+        )
     )
-    asked = distinct.groupBy("source.doc_id", "source.key", "source.check").agg(
-        F.array_agg(
-            F.struct("anchor", "unit", "count", F.least("n", F.lit(2)).cast("int").alias("copies"), F.col("source.first").alias("first"))
-        ).alias("asked")
+    span = lambda begin, end: F.struct(begin.cast("long").alias("from"), end.cast("long").alias("to"))
+    copied = distinct.where("copies > 1").select("anchor", "unit", "count", F.array(span(F.lit(0), F.col("count"))).alias("repeats"))
+
+    groups = distinct.groupBy("anchor").agg(F.count("*").alias("units")).where("units > 1")
+    asked = (
+        distinct.join(groups, "anchor")
+        .groupBy(F.col("source.doc_id").alias("id"), F.col("source.key").alias("text_key"))
+        .agg(F.array_agg(F.struct("anchor", "unit", "count", "copies", "units", F.col("source.first").alias("first"))).alias("asked"))
     )
-    asked = asked.select(F.col("doc_id").alias("id"), "key", "check", "asked")
-    texts = long_enough.join(asked, ["key", "check"]).where(F.col("doc_id").eqNullSafe(F.col("id")))
+    texts = long_enough.join(asked, (F.col("key") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("id")))
     parts = cut_lineage(
-        texts.select("text", "asked").mapInArrow(_cut_units(length), "anchor long, unit long, count int, copies int, bytes binary")
+        texts.select("text", "asked").mapInArrow(
+            _cut_units(length), "anchor long, unit long, count int, copies int, units long, bytes binary"
+        )
     )
-    large = parts.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > UNITS).select("anchor")
-    lined_up = parts.join(large, "anchor", "left_anti").repartition("anchor").sortWithinPartitions("anchor")
-    repeats = lined_up.mapInArrow(_compare(length), _REPEATS).union(
-        _repeats_of_large_groups(parts.join(large, "anchor", "left_semi"), length).select("anchor", "unit", "count", "repeats")
+    lined_up = parts.where(F.col("units") <= MOST_UNITS).repartition("anchor").sortWithinPartitions("anchor")
+    partly = lined_up.mapInArrow(_compare(length), _REPEATS).union(
+        _repeats_of_large_groups(parts.where(F.col("units") > MOST_UNITS), length).select("anchor", "unit", "count", "repeats")
     )
-    places = shared.select("key", "check", "first", "anchor", "unit", "count").distinct()
-    spans = places.join(repeats, ["anchor", "unit", "count"]).select(
-        "key", "check", F.explode(F.transform("repeats", lambda r: F.struct((r["from"] + F.col("first")).alias("from"), (r["to"] + F.col("first")).alias("to")))).alias("span")
+    repeats = copied.union(partly.join(copied, ["anchor", "unit", "count"], "left_anti"))
+    spans = shared.join(repeats, ["anchor", "unit", "count"]).select(
+        "key", "doc_id", F.transform("repeats", lambda r: span(r["from"] + F.col("first"), r["to"] + F.col("first"))).alias("spans")
     )
-    by_text = spans.groupBy("key", "check").agg(F.array_agg("span").alias("spans"))
-    return documents.join(by_text, ["key", "check"], "left").select("doc_id", "text", "spans").mapInArrow(
+    by_text = spans.groupBy(F.col("key").alias("text_key"), F.col("doc_id").alias("id")).agg(F.flatten(F.array_agg("spans")).alias("spans"))
+    same_row = (F.col("key") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("id"))
+    return documents.join(by_text, same_row, "left").select("doc_id", "text", "spans").mapInArrow(
         _keep_rest(length), "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"
     )
 

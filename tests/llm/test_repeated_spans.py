@@ -38,7 +38,7 @@ def rows():
 
 @pytest.mark.parametrize("most_units", [3000, 3])
 def test_every_repeated_window_goes(spark, rows, monkeypatch, most_units):
-    monkeypatch.setattr(repeated_spans, "UNITS", most_units)
+    monkeypatch.setattr(repeated_spans, "MOST_UNITS", most_units)
     got = remove_repeated_spans(clashing(spark, rows).repartition(3), 100).collect()
     want = [(r[0], *e) for r, e in zip(rows, expected([r[1] for r in rows], 100))]
     assert collections.Counter((*r[:4], bytes(r[4])) for r in got) == collections.Counter(want)
