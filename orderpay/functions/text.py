@@ -20,14 +20,15 @@ def double_text(value: Column) -> Column:
     """Shortest round-trip decimal text of a double, without exponent.
 
     Spark prints doubles in shortest form but switches to an exponent for large
-    and small magnitudes ('1.9999999998E8'); those are rewritten positionally
-    ('199999999.98') through an exact decimal.
+    and small magnitudes ('1.9999999998E8'); there the point is moved within the
+    digits instead ('199999999.98'), so none is lost.
     """
     text = value.cast("string")
-    plain = F.regexp_replace(
-        F.regexp_replace(text.try_cast("decimal(38,18)").cast("string"), r"(\.\d*?)0+$", "$1"),
-        r"\.$",
-        ".0",
-    )
-    needs_rewrite = text.contains("E") & plain.isNotNull()
-    return F.when(needs_rewrite, plain).otherwise(text)
+    sign = F.when(text.startswith("-"), F.lit("-")).otherwise(F.lit(""))
+    digits = F.regexp_replace(F.regexp_extract(text, r"([\d.]+)E", 1), r"\.0$|\.", "")
+    power = F.regexp_extract(text, r"E(-?\d+)$", 1).try_cast("int")
+    whole = F.concat(F.substring(F.rpad(digits, 400, "0"), F.lit(1), power + 1), F.lit("."))
+    rest = F.substring(digits, power + 2, F.length(digits))
+    large = F.concat(sign, whole, F.when(rest == "", F.lit("0")).otherwise(rest))
+    small = F.concat(sign, F.lit("0."), F.repeat(F.lit("0"), -power - 1), digits)
+    return F.when(power.isNull(), text).when(power < 0, small).otherwise(large)

@@ -82,7 +82,7 @@ def utc_text(ts: Column) -> Column:
 # Accepted processing-time text: a date, optionally followed by 'T' or one
 # space and HH:MM:SS with up to six fraction digits, then optionally 'Z' or a
 # +HH:MM / -HH:MM offset.
-PROCESSING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?$"
+PROCESSING_TIME_PATTERN = r"^\d{4}-\d{2}-\d{2}(?:[T ]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?(?:Z|[+-]\d{2}:\d{2})?)?\z"
 
 
 def parse_processing_time(text: Column, zone: str = DEFAULT_TIME_ZONE) -> Column:
@@ -95,7 +95,7 @@ def parse_processing_time(text: Column, zone: str = DEFAULT_TIME_ZONE) -> Column
     no zone is looked up per row). The session time zone never takes part.
     """
     ok = text.rlike(PROCESSING_TIME_PATTERN)
-    has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})$")
+    has_offset = text.rlike(r"(Z|[+-]\d{2}:\d{2})\z")
     body = F.when(F.length(text) == 10, F.concat(text, F.lit(" 00:00:00"))).otherwise(F.translate(text, "T", " "))
     local = F.to_utc_timestamp(F.concat(body, F.lit("Z")).try_cast("timestamp"), zone)
     return F.when(ok, F.when(has_offset, body.try_cast("timestamp")).otherwise(local))

@@ -19,9 +19,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def row_digest(df: DataFrame) -> Column:
     """SHA-256 of a row's JSON text: equal exactly for rows equal in every
-    column (nulls included), 32 bytes whatever the row's width. Doubles compare
-    by their text, so -0.0 and 0.0 count as two values."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256))
+    column (nulls included), 32 bytes whatever the row's width. Times enter as
+    microseconds, which JSON text would cut. Doubles compare by their text, so
+    -0.0 and 0.0 count as two values."""
+    values = [F.unix_micros(c).alias(c) if kind == "timestamp" else F.col(c) for c, kind in df.dtypes]
+    return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
 def duplicate_keys(df: DataFrame, key: str = "id_pedido") -> DataFrame:

@@ -39,6 +39,6 @@ def orders_without_payment(orders: DataFrame, payments: DataFrame, key: str = KE
 
 def orphan_payments(orders: DataFrame, payments: DataFrame, key: str = KEY) -> DataFrame:
     """Payment rows whose id is null or matches no order id."""
-    return payments.join(_distinct_keys(orders, key), on=key, how="left_anti").select(
-        *payments.columns
-    )
+    # The order ids are not made distinct first: an anti-join needs no such step,
+    # and an aggregate there would keep Spark from splitting a hot id's partition.
+    return payments.join(orders.select(key), on=key, how="left_anti").select(*payments.columns)

@@ -38,10 +38,30 @@ def declined_legitimate() -> Column:
     return (_status() == F.lit(False)) & (_verdict() == F.lit(False))
 
 
-def _sum_total(col: str = "valor_total_pedido") -> Column:
+def _sum_total(col: str | Column = "valor_total_pedido") -> Column:
     return F.sum(col).cast("decimal(31,2)")
 
 
+TIMES = "_vezes"
+
+
+def counted_attempts(payments: DataFrame) -> DataFrame:
+    """One row per order id, method, status and verdict, with the number of
+    attempts alike in `_vezes`.
+
+    Counted in each task before the shuffle, so an order with very many attempts
+    brings a few rows to the join instead of all of them.
+    """
+    counts = payments.groupBy("id_pedido", "forma_pagamento", "status", _verdict().alias("fraude")).agg(
+        F.count(F.lit(1)).alias(TIMES)
+    )
+    return counts.withColumn("avaliacao_fraude", F.struct("fraude")).drop("fraude")
+
+
+def _times(pairs: DataFrame) -> Column:
+    return F.col(TIMES) if TIMES in pairs.columns else F.lit(1).cast("long")
+
+
 def lost_value_by_state_method(report_rows: DataFrame) -> DataFrame:
     """Per (uf, forma_pagamento): pairs, distinct orders, the total over all
     pairs (an order counted once per declined attempt) and over distinct
@@ -51,8 +71,8 @@ def lost_value_by_state_method(report_rows: DataFrame) -> DataFrame:
     one order is its contribution to `valor_pedidos`.
     """
     per_order = report_rows.groupBy("uf", "forma_pagamento", "id_pedido").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sum("valor_total_pedido").alias("_s"),
+        F.sum(_times(report_rows)).alias("_n"),
+        F.sum(F.col("valor_total_pedido") * _times(report_rows)).alias("_s"),
         F.sum_distinct("valor_total_pedido").alias("_sd"),
     )
     return per_order.groupBy("uf", "forma_pagamento").agg(
@@ -65,7 +85,7 @@ def lost_value_by_state_method(report_rows: DataFrame) -> DataFrame:
 
 def lost_value_by_state_method_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 2025 report summed per state and method, per pair and per distinct order."""
-    pairs = paired_rows(read_orders(spark, tables_dir), read_payments(spark, tables_dir))
+    pairs = paired_rows(read_orders(spark, tables_dir), counted_attempts(read_payments(spark, tables_dir)))
     return lost_value_by_state_method(pairs)
 
 
@@ -151,9 +171,9 @@ def top_customers(report_rows: DataFrame, n: int = 10) -> DataFrame:
         report_rows.where(F.col("id_cliente").isNotNull())
         .groupBy("id_cliente")
         .agg(
-            F.count(F.lit(1)).alias("pares"),
+            F.sum(_times(report_rows)).alias("pares"),
             F.count_distinct("id_pedido").alias("pedidos"),
-            _sum_total().alias("valor_total"),
+            _sum_total(F.col("valor_total_pedido") * _times(report_rows)).alias("valor_total"),
         )
     )
     order = [F.col("pares").desc(), F.col("id_cliente").asc()]
@@ -164,7 +184,8 @@ def top_customers(report_rows: DataFrame, n: int = 10) -> DataFrame:
 
 def top_customers_declined_legitimate_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten customers with the most declined-but-legitimate 2025 attempts."""
-    return top_customers(paired_rows(read_orders(spark, tables_dir), read_payments(spark, tables_dir)))
+    pairs = paired_rows(read_orders(spark, tables_dir), counted_attempts(read_payments(spark, tables_dir)))
+    return top_customers(pairs)
 
 
 TOP_CUSTOMERS_DECLINED_LEGITIMATE_SQL = REPORT_PAIRS_CTE + """
@@ -227,9 +248,9 @@ def report_outcome_matrix(pairs: DataFrame) -> DataFrame:
         pairs.withColumn("fraude", _verdict())
         .groupBy("status", "fraude")
         .agg(
-            F.count(F.lit(1)).alias("pares"),
+            F.sum(_times(pairs)).alias("pares"),
             F.count_distinct("id_pedido").alias("pedidos"),
-            _sum_total().alias("valor_total"),
+            _sum_total(F.col("valor_total_pedido") * _times(pairs)).alias("valor_total"),
         )
     )
 
@@ -237,7 +258,7 @@ def report_outcome_matrix(pairs: DataFrame) -> DataFrame:
 def report_outcome_matrix_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """2025 order and payment pairs counted under every approval and fraud setting."""
     pairs = paired_rows(
-        read_orders(spark, tables_dir), read_payments(spark, tables_dir), approved=None, fraud=None
+        read_orders(spark, tables_dir), counted_attempts(read_payments(spark, tables_dir)), approved=None, fraud=None
     )
     return report_outcome_matrix(pairs)
 

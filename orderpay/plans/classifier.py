@@ -18,7 +18,7 @@ import math
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,16 +43,14 @@ NUMERIC_FEATURES = [
 HELD_OUT_BUCKETS = 5  # one order in five is held out
 
 
-# Payment methods the shop offers; any other spelling left after cleaning is
-# one 'OUTRO' category, so the indexer's label list stays this small whatever
-# the column holds.
-KNOWN_METHODS = ["PIX", "CARTAO", "BOLETO"]
+# Methods are hashed into this many slots, so a new one needs no list and the
+# model's size does not depend on what the column holds.
+METHOD_SLOTS = 256
 
 
 def _method(col):
     # Accents, case and spaces removed: 'CARTÃO', ' cartao' and 'CARTAO' agree.
-    clean = F.upper(F.trim(F.translate(col, "ÃÁÀÂÉÊÍÓÔÕÚÇãáàâéêíóôõúç", "AAAAEEIOOOUCaaaaeeiooouc")))
-    return F.when(clean.isin(KNOWN_METHODS), clean).when(clean.isNotNull(), F.lit("OUTRO"))
+    return F.upper(F.trim(F.translate(col, "ÃÁÀÂÉÊÍÓÔÕÚÇãáàâéêíóôõúç", "AAAAEEIOOOUCaaaaeeiooouc")))
 
 
 def attempt_features(orders: DataFrame, payments: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
@@ -86,7 +84,8 @@ def attempt_features(orders: DataFrame, payments: DataFrame, zone: str = DEFAULT
             F.log1p(F.greatest(F.coalesce("valor_pagamento", F.lit(0.0)), F.lit(0.0))).alias("log_valor"),
             F.col("valor_pagamento").isNull().cast("double").alias("valor_ausente"),
             F.coalesce(
-                F.least(F.try_divide(F.col("valor_pagamento"), F.col("_total").cast("double")), F.lit(10.0)), F.lit(1.0)
+                F.log1p(F.greatest(F.try_divide(F.col("valor_pagamento"), F.col("_total").cast("double")), F.lit(0.0))),
+                F.log1p(F.lit(1.0)),
             ).alias("razao_total"),
             F.log1p(prior).alias("log_anteriores"),
             F.coalesce(F.sin(hour * (2 * math.pi / 24)), F.lit(0.0)).alias("hora_sin"),
@@ -106,8 +105,7 @@ def attempt_features(orders: DataFrame, payments: DataFrame, zone: str = DEFAULT
 def fraud_pipeline() -> Pipeline:
     return Pipeline(
         stages=[
-            StringIndexer(inputCol="metodo", outputCol="metodo_idx", handleInvalid="keep"),
-            OneHotEncoder(inputCols=["metodo_idx"], outputCols=["metodo_vec"], handleInvalid="keep"),
+            FeatureHasher(inputCols=["metodo"], outputCol="metodo_vec", numFeatures=METHOD_SLOTS),
             VectorAssembler(inputCols=["metodo_vec", *NUMERIC_FEATURES], outputCol="features"),
             LogisticRegression(featuresCol="features", labelCol="rotulo", weightCol="peso", maxIter=50, regParam=0.001),
         ]

@@ -7,9 +7,11 @@ replacing the folder) and returns what reads back.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderpay.operators.columns import flatten_struct
 from orderpay.operators.ordering import sort_rows
@@ -33,8 +35,15 @@ from orderpay.sources.files import (
 from orderpay.sources.sinks import read_back, text_format_options, write_table
 
 
-def _inside(path: str, folder: str) -> bool:
-    a, b = path.rstrip("/") + "/", folder.rstrip("/") + "/"
+def _full_path(spark: SparkSession, path: str) -> str:
+    """A path with its scheme and from the root, up to the first glob."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(re.split(r"[*?\[{]", path)[0] or ".")
+    system = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(hadoop_path).toString().rstrip("/") + "/"
+
+
+def _overlap(spark: SparkSession, path: str, other: str) -> bool:
+    a, b = _full_path(spark, path), _full_path(spark, other)
     return a.startswith(b) or b.startswith(a)
 
 
@@ -59,7 +68,7 @@ def run_report_job(
     files does not keep their order.
     """
     for source in (orders_path, payments_path):
-        if _inside(output_path, source):
+        if _overlap(spark, output_path, source):
             raise ValueError(f"output folder {output_path!r} overlaps input {source!r}")
     orders = read_orders_csv(spark, orders_path, zone=zone)
     payments = read_payments_json(spark, payments_path, zone=zone)
@@ -67,7 +76,7 @@ def run_report_job(
     options = text_format_options(format)
     write_table(report, output_path, format=format, **options)
     written = read_back(spark, output_path, format=format, schema=None if format == "parquet" else REPORT_DDL)
-    return sort_rows(written, sort_by)
+    return sort_rows(written, sort_by, tiebreak=F.xxhash64(*written.columns, F.monotonically_increasing_id()))
 
 
 def explore_order_files(spark: SparkSession, folder: str, pattern: str = ORDER_FILE_PATTERN, n: int = 20) -> DataFrame:

@@ -173,7 +173,7 @@ def classify_order_lines(order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE)
     rule it breaks (null for a clean line).
 
     Rules in order: 'campos' (not exactly 7 fields, double quotes protecting
-    ';'), 'id' (empty id), 'valor' (not digits with an optional '-', '.' and at
+    ';', or a quote that is not closed), 'id' (empty id), 'valor' (not digits with an optional '-', '.' and at
     most two decimals, at most eight integer digits), 'quantidade' (not an
     int), 'data' (not a date or date-time the order reader accepts),
     'cliente' (not an int). Empty fields other than the id are allowed.
@@ -188,7 +188,7 @@ def classify_order_lines(order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE)
         return F.coalesce(F.col(f"_r._f{i}"), F.lit(""))
 
     motivo = (
-        F.when(count_csv_fields(texto) != 7, "campos")
+        F.when((count_csv_fields(texto) != 7) | (F.length(F.regexp_replace(texto, '[^"]', "")) % 2 == 1), "campos")
         .when(field(0) == "", "id")
         .when((field(2) != "") & ~field(2).rlike(PRICE_TEXT), "valor")
         .when(_int_text_bad(field(3)), "quantidade")
@@ -391,44 +391,32 @@ def payments_json_quarantine_query(spark: SparkSession, tables_dir: str) -> Data
     return read_quarantined(spark, out)
 
 
-def merge_order_rows(orders: DataFrame, landing: DataFrame | None) -> DataFrame:
+def merge_order_rows(orders: DataFrame, landing: DataFrame | None, *, origin: bool = False) -> DataFrame:
     """Upsert parsed landing orders (with `arquivo` and `linha`) into order
     rows: one current row per order id.
 
-    A landing row beats any table row; among landing rows the latest file
-    (file-name month, then file name, then line) wins. An id only in the table
-    keeps one row: the largest quantity (null lowest), then the greatest of the
-    remaining columns in table order (nulls lowest). All of this is one max over
-    a priority struct per id, a single aggregation with a partial step, so no
-    id's rows are ever gathered in one place. Null ids are dropped. Merging the
-    same files again changes nothing.
+    A row from a landing file beats any other; among them the latest file
+    (file-name month, then file name, then line) wins. `orders` may carry
+    `arquivo` and `linha`, too, so a stored row is ranked by the file it came
+    from and batches give the same table in any order. An id without landing
+    rows keeps one row: the largest quantity (null lowest), then the greatest of
+    the remaining columns in table order (nulls lowest). All of this is one max
+    over a struct per id with a partial step, so no id's rows are ever gathered
+    in one place. Null ids are dropped. With `origin`, the result keeps the two
+    file columns.
     """
     others = [c for c in ORDER_COLUMNS if c not in ("id_pedido", "quantidade")]
 
-    def priority(is_landing, month, arquivo, linha):
-        return F.struct(
-            F.lit(is_landing).alias("_l"),
-            month.alias("_m"),
-            arquivo.alias("_a"),
-            linha.alias("_ln"),
-            F.col("quantidade").alias("_q"),
-            *[F.col(c).alias(f"_{c}") for c in others],
-            F.struct(*[F.col(c) for c in ORDER_COLUMNS]).alias("row"),
-        )
-
-    candidates = orders.where(F.col("id_pedido").isNotNull()).select(
-        "id_pedido",
-        priority(0, F.lit(None).cast("string"), F.lit(None).cast("string"), F.lit(None).cast("bigint")).alias("_p"),
-    )
-    if landing is not None:
-        candidates = candidates.unionByName(
-            landing.where(F.col("id_pedido").isNotNull()).select(
-                "id_pedido",
-                priority(1, file_month(F.col("arquivo")), F.col("arquivo"), F.col("linha")).alias("_p"),
-            )
-        )
-    best = candidates.groupBy("id_pedido").agg(F.max("_p").alias("_p"))
-    return best.select(*[F.col("_p.row").getField(c).alias(c) for c in ORDER_COLUMNS])
+    def ranked(rows):
+        if "arquivo" not in rows.columns:
+            rows = rows.withColumns({"arquivo": F.lit(None).cast("string"), "linha": F.lit(None).cast("bigint")})
+        fields = ["arquivo", "linha", "quantidade", *others]
+        rank = F.struct(file_month(F.col("arquivo")).alias("mes"), *fields)
+        return rows.where(F.col("id_pedido").isNotNull()).select("id_pedido", rank.alias("_p"))
+
+    candidates = ranked(orders) if landing is None else ranked(orders).unionByName(ranked(landing))
+    best = candidates.groupBy("id_pedido").agg(F.max("_p").alias("_p")).select("id_pedido", "_p.*")
+    return best.select(*ORDER_COLUMNS, *(["arquivo", "linha"] if origin else []))
 
 
 def merge_orders(orders: DataFrame, order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
@@ -445,17 +433,26 @@ def order_bucket(order_id: Column, buckets: int = ORDER_BUCKETS) -> Column:
     return F.pmod(F.xxhash64(order_id), F.lit(buckets)).cast("int")
 
 
+# A stored row carries the landing file and line it came from (null for rows the
+# table was created with); the folder names tell the bucket count and the bucket.
+ORDER_TABLE_DDL = f"{ddl(ORDERS_SCHEMA)}, arquivo string, linha bigint, buckets int, bucket int"
+
+
+def _bucketed(rows: DataFrame, buckets: int) -> DataFrame:
+    return rows.withColumns({"buckets": F.lit(buckets), "bucket": order_bucket(F.col("id_pedido"), buckets)})
+
+
 def create_order_table(orders: DataFrame, path: str, buckets: int = ORDER_BUCKETS) -> None:
     """Write an order table folder: one current row per id, partitioned by
-    id-hash bucket (`bucket=N` sub-folders)."""
-    rows = merge_order_rows(orders, None).withColumn("bucket", order_bucket(F.col("id_pedido"), buckets))
+    id-hash bucket (`buckets=64/bucket=N` sub-folders)."""
+    rows = _bucketed(merge_order_rows(orders, None, origin=True), buckets)
     # Rebalanced by bucket so each task writes few bucket folders; adaptive
     # execution splits a large bucket over several tasks.
-    write_table(rows.hint("rebalance", "bucket"), path, partition_by=["bucket"])
+    write_table(rows.hint("rebalance", "bucket"), path, partition_by=["buckets", "bucket"])
 
 
 def read_order_table(spark: SparkSession, path: str) -> DataFrame:
-    return read_back(spark, path).select(*ORDER_COLUMNS)
+    return read_back(spark, path, schema=ORDER_TABLE_DDL).select(*ORDER_COLUMNS)
 
 
 def upsert_order_table(
@@ -472,17 +469,19 @@ def upsert_order_table(
     column lets Spark prune the others) and only those are replaced (dynamic
     partition overwrite); the rest of the table is untouched. The merged rows
     are written to the shared work folder first, since the write replaces the
-    folders they were read from. Re-running with the same lines changes nothing.
+    folders they were read from. Batches may come in any order and repeatedly.
+    The table's own bucket count holds; `buckets` counts for an empty table.
     """
+    stored = read_back(spark, path, schema=ORDER_TABLE_DDL)
+    first = stored.select("buckets").first()
+    buckets = first["buckets"] if first else buckets
     landing = parse_order_lines(order_lines, zone=zone).where(F.col("id_pedido").isNotNull())
-    landing = landing.withColumn("bucket", order_bucket(F.col("id_pedido"), buckets))
-    touched = landing.select("bucket").distinct()
-    current = read_back(spark, path).join(touched, "bucket", "left_semi").drop("bucket")
-    merged = merge_order_rows(current, landing.drop("bucket"))
-    merged = merged.withColumn("bucket", order_bucket(F.col("id_pedido"), buckets)).hint("rebalance", "bucket")
+    touched = landing.select(order_bucket(F.col("id_pedido"), buckets).alias("bucket")).distinct()
+    current = stored.join(touched, "bucket", "left_semi").drop("buckets", "bucket")
+    merged = _bucketed(merge_order_rows(current, landing, origin=True), buckets).hint("rebalance", "bucket")
     staging = work_dir(spark, "orders-upsert")
     merged.write.parquet(staging)
-    write_table(spark.read.parquet(staging), path, partition_by=["bucket"], partitionOverwriteMode="dynamic")
+    write_table(spark.read.parquet(staging), path, partition_by=["buckets", "bucket"], partitionOverwriteMode="dynamic")
     remove_work_dir(spark, staging)
 
 

@@ -51,7 +51,8 @@ def sink_configurable_format_query(spark: SparkSession, tables_dir: str, format:
 
 def _written_report(spark: SparkSession, tables_dir: str, label: str) -> str:
     out = work_dir(spark, label)
-    write_table(payment_report(read_orders(spark, tables_dir), read_payments(spark, tables_dir)), out)
+    # Reading the folder back does not keep an order, so the rows are not sorted.
+    write_table(payment_report(read_orders(spark, tables_dir), read_payments(spark, tables_dir), sort_by=()), out)
     return out
 
 
@@ -83,7 +84,7 @@ def write_report_format(report: DataFrame, spark: SparkSession, path: str, forma
 
 def report_write_configurable_format_query(spark: SparkSession, tables_dir: str, format: str = "parquet") -> DataFrame:
     """The report written in the format a setting names (Parquet by default) and read back."""
-    report = payment_report(read_orders(spark, tables_dir), read_payments(spark, tables_dir))
+    report = payment_report(read_orders(spark, tables_dir), read_payments(spark, tables_dir), sort_by=())
     return write_report_format(report, spark, work_dir(spark, f"report-{format}"), format)
 
 
@@ -116,7 +117,7 @@ def declined_legitimate_report_by_year_query(spark: SparkSession, tables_dir: st
     """The report for every creation year, written partitioned by year and read back."""
     out = work_dir(spark, "report-by-year")
     write_report_by_year(report_by_year(read_orders(spark, tables_dir), read_payments(spark, tables_dir)), out)
-    return read_back(spark, out).select(*REPORT_COLUMNS, F.col("ano").cast("int").alias("ano"))
+    return read_back(spark, out, schema=f"{REPORT_DDL}, ano int").select(*REPORT_COLUMNS, "ano")
 
 
 DECLINED_LEGITIMATE_REPORT_BY_YEAR_SQL = """

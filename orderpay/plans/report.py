@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpay.operators.columns import report_columns, with_order_total
-from orderpay.operators.filters import filter_order_year, filter_payment_outcome
+from orderpay.operators.filters import filter_order_year
 from orderpay.operators.joins import join_orders_payments
 from orderpay.operators.ordering import sort_rows
 from orderpay.schemas import (
@@ -44,13 +44,15 @@ def paired_rows(
 ) -> DataFrame:
     """Order and payment pairs with the total, before projection and sort.
 
-    `year=None` keeps every year; `approved=None`/`fraud=None` skip the
-    payment filter.
+    `year=None` keeps every year, `approved=None` every approval status and
+    `fraud=None` every fraud verdict, each by itself.
     """
     if year is not None:
         orders = filter_order_year(orders, year, zone)
-    if approved is not None and fraud is not None:
-        payments = filter_payment_outcome(payments, approved, fraud)
+    if approved is not None:
+        payments = payments.where(F.col("status") == F.lit(approved))
+    if fraud is not None:
+        payments = payments.where(F.col("avaliacao_fraude").getField("fraude") == F.lit(fraud))
     return with_order_total(join_orders_payments(orders, payments))
 
 

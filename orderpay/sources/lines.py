@@ -19,9 +19,16 @@ from orderpay.schemas import DEFAULT_TIME_ZONE, ORDERS_SCHEMA, PAYMENTS_SCHEMA,
 BLANK_LINE = r"^[\x00-\x20]*$"
 
 
+# A date, or a date, a space or 'T' and a time with an optional offset. Without
+# it Spark also takes a lone time (as of today) or a lone year.
+ORDER_TIME_FORMAT = (
+    "yyyy-MM-dd[ HH:mm:ss[.SSSSSSSSS][.SSSSSS][.SSS][XXX]]['T'HH:mm:ss[.SSSSSSSSS][.SSSSSS][.SSS][XXX]]"
+)
+
+
 def csv_options(zone: str = DEFAULT_TIME_ZONE) -> dict:
     """Reader options of the order files: ';' separator, zone-less times in `zone`."""
-    return {"sep": ";", "timeZone": zone}
+    return {"sep": ";", "timeZone": zone, "timestampFormat": ORDER_TIME_FORMAT}
 
 
 def json_options(zone: str = DEFAULT_TIME_ZONE) -> dict:

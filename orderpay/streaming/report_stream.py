@@ -46,9 +46,15 @@ def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSe
     return session
 
 
+# By default a file stream ignores files more than a week older than the newest
+# one it has seen, and forgets their names. Exports land monthly and late, so
+# every file must stay eligible and remembered.
+FILE_AGE = "36500d"
+
+
 def order_file_stream(spark: SparkSession, folder: str, *, zone: str = DEFAULT_TIME_ZONE, files_per_batch: int | None = None) -> DataFrame:
     """Order CSV files of `folder` as a stream, oldest first."""
-    reader = spark.readStream.schema(ORDERS_SCHEMA).options(header=True, **csv_options(zone))
+    reader = spark.readStream.schema(ORDERS_SCHEMA).options(header=True, maxFileAge=FILE_AGE, **csv_options(zone))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.csv(folder)
@@ -56,7 +62,7 @@ def order_file_stream(spark: SparkSession, folder: str, *, zone: str = DEFAULT_T
 
 def payment_file_stream(spark: SparkSession, folder: str, *, zone: str = DEFAULT_TIME_ZONE, files_per_batch: int | None = None) -> DataFrame:
     """Payment JSON Lines files of `folder` as a stream, oldest first."""
-    reader = spark.readStream.schema(PAYMENTS_SCHEMA).options(**json_options(zone))
+    reader = spark.readStream.schema(PAYMENTS_SCHEMA).options(maxFileAge=FILE_AGE, **json_options(zone))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.json(folder)

@@ -337,13 +337,14 @@ def test_upsert_rewrites_only_touched_buckets(spark, scratch):
     schema = ", ".join(f"{c} {t}" for c, t in zip(ORDER_COLUMNS, ["string", "string", "decimal(10,2)", "int", "timestamp", "string", "int"]))
     table = os.path.join(scratch, "orders")
     landing.create_order_table(spark.createDataFrame(rows, schema), table, buckets=8)
-    before = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("bucket=")}
+    stored = os.path.join(table, "buckets=8")
+    before = {d: sorted(os.listdir(os.path.join(stored, d))) for d in os.listdir(stored) if d.startswith("bucket=")}
     lines = spark.createDataFrame(
         [("pedidos-2025-01-lote000.csv.gz", 1, "h"), ("pedidos-2025-01-lote000.csv.gz", 2, "ID0007;novo;1.00;9;2025-01-02;RJ;7")],
         "arquivo string, linha bigint, texto string",
     )
-    landing.upsert_order_table(spark, table, lines, buckets=8)
-    after = {d: sorted(os.listdir(os.path.join(table, d))) for d in os.listdir(table) if d.startswith("bucket=")}
+    landing.upsert_order_table(spark, table, lines)  # the table knows its bucket count
+    after = {d: sorted(os.listdir(os.path.join(stored, d))) for d in os.listdir(stored) if d.startswith("bucket=")}
     changed = [d for d in before if before[d] != after[d]]
     assert len(changed) == 1 and set(after) == set(before)
     current = {r.id_pedido: r for r in landing.read_order_table(spark, table).collect()}

@@ -10,6 +10,8 @@ from __future__ import annotations
 import os
 
 from orderpay.operators.joins import join_orders_payments
+from orderpay.plans.analytics import counted_attempts, lost_value_by_state_method, report_outcome_matrix, top_customers
+from orderpay.plans.report import paired_rows
 from orderpay.sources.tables import read_orders, read_payments
 
 SMALL = {
@@ -45,3 +47,21 @@ def test_hot_order_join_is_split(spark, data_root):
     assert rows > 0
     assert "SortMergeJoin" in plan
     assert "skew=true" in final
+
+
+def test_counted_attempts_collapse_a_hot_order(spark):
+    # Made-up orders; order A has very many attempts, one of its two rows another total.
+    orders = spark.createDataFrame(
+        [("A", "2.00", 1, "SP", 1), ("A", "2.00", 3, "SP", 1), ("B", "5.00", 2, "RJ", 1), ("C", None, 1, None, None)],
+        "id_pedido string, v string, quantidade int, uf string, id_cliente int",
+    ).selectExpr("id_pedido", "cast(v as decimal(10,2)) valor_unitario", "quantidade", "timestamp'2025-05-01' data_criacao", "uf", "id_cliente")
+    attempts = [("A", "PIX", False, (False, 0.1))] * 500 + [("A", "PIX", True, (False, 0.1)), ("B", "PIX", False, (False, None)), ("C", None, False, (False, 0.2)), (None, "PIX", False, None)]
+    payments = spark.createDataFrame(attempts, "id_pedido string, forma_pagamento string, status boolean, avaliacao_fraude struct<fraude:boolean,score:double>")
+    counted = counted_attempts(payments.repartition(4))
+    assert counted.where("id_pedido = 'A'").count() == 2
+    pairs = paired_rows(orders, counted)
+    lost = {(r.uf, r.forma_pagamento): (r.pares, r.pedidos, r.valor_total, r.valor_pedidos) for r in lost_value_by_state_method(pairs).collect()}
+    assert lost == {("SP", "PIX"): (1000, 1, 4000, 8), ("RJ", "PIX"): (1, 1, 10, 10), (None, None): (1, 1, None, None)}
+    assert [tuple(r) for r in top_customers(pairs).collect()] == [(1, 1, 1001, 2, 4010)]
+    every = report_outcome_matrix(paired_rows(orders, counted, approved=None, fraud=None)).collect()
+    assert {(r.status, r.fraude): (r.pares, r.pedidos, r.valor_total) for r in every} == {(False, False): (1002, 3, 4010), (True, False): (2, 1, 8)}
