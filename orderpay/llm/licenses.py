@@ -24,6 +24,9 @@ EQUIVALENTS = {
     "https": "http",
 }
 
+# Up to so many known digests (about 10 MB) go to every task; more are joined by a shuffle.
+MOST_SENT = 100_000
+
 _WARRANTY = """THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE
 INCLUDING ALL IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL,
 DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER
@@ -67,20 +70,20 @@ def plain(text: Column) -> Column:
     """Lower-case words with single spaces, line by line, in one spelling."""
     words = F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n\r]+", " ")
     for other, usual in EQUIVALENTS.items():
-        words = F.when(F.contains(words, F.lit(other)), F.regexp_replace(words, rf"\b{other}\b", usual)).otherwise(words)
+        words = F.regexp_replace(words, rf"\b{other}\b", usual)
     return F.regexp_replace(words, r" *[\n\r]+ *", "\n")
 
 
-def canonical(text: Column) -> Column:
-    """The form whose digest names a licence: `plain` without copyright lines, on one line."""
-    body = F.regexp_replace(plain(text), r"(?m)^ ?(?:copyright\b.*\d{4}.*|c \d{4}.*|all rights reserved ?)$", "")
+def canonical(words: Column) -> Column:
+    """The form whose digest names a licence: `plain` words without copyright lines, on one line."""
+    body = F.regexp_replace(words, r"(?m)^ ?(?:copyright\b.*\d{4}.*|c \d{4}.*|all rights reserved ?)$", "")
     return F.trim(F.regexp_replace(body, r"\s+", " "))
 
 
 def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:
     """(license, digest) of known texts."""
     known = spark.createDataFrame(list(texts), "license string, text string")
-    return known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest")).dropDuplicates(["digest"])
+    return known.select("license", F.sha2(canonical(plain(F.col("text"))), 256).alias("digest")).dropDuplicates(["digest"])
 
 
 def license_matches(documents: DataFrame, known: DataFrame) -> DataFrame:
@@ -91,12 +94,19 @@ def license_matches(documents: DataFrame, known: DataFrame) -> DataFrame:
     are one by themselves, such as a notice, counting lines that are not empty.
     Null and empty texts match nothing.
     """
-    lines = F.split(F.trim(F.regexp_replace(plain(F.col("text")), r"^\n+|\n+$", "")), "\n")
-    texts = documents.where("text is not null").select(
-        "doc_id", F.posexplode(F.concat(F.array(canonical(F.col("text"))), F.when(F.size(lines) > 1, lines).otherwise(F.array()))).alias("line", "words")
+    texts = documents.where("text is not null").select("doc_id", plain(F.col("text")).alias("words"))
+    texts = texts.select(
+        "doc_id",
+        canonical(F.col("words")).alias("whole"),
+        F.split(F.trim(F.regexp_replace("words", r"^\n+|\n+$", "")), "\n").alias("lines"),
     )
-    digests = texts.where("words <> ''").select("doc_id", "line", F.sha2(F.trim("words"), 256).alias("digest"))
-    return digests.join(known.select("license", "digest"), "digest").select("doc_id", "line", "license", "digest")
+    single = F.when(F.size("lines") > 1, F.col("lines")).otherwise(F.array())
+    parts = texts.select("doc_id", F.posexplode(F.concat(F.array("whole"), single)).alias("line", "words"))
+    digests = parts.where("words <> ''").select("doc_id", "line", F.sha2(F.trim("words"), 256).alias("digest"))
+    known = known.select("license", "digest")
+    if known.limit(MOST_SENT + 1).count() <= MOST_SENT:
+        known = F.broadcast(known)
+    return digests.join(known, "digest").select("doc_id", "line", "license", "digest")
 
 
 def license_matches_query(spark: SparkSession, tables_dir: str) -> DataFrame:
