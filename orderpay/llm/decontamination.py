@@ -62,6 +62,13 @@ def _pairs(words: np.ndarray) -> np.ndarray:
     return (mix(both) >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)
 
 
+def _coded(words: np.ndarray, padding: int = 0) -> np.ndarray:
+    """Word numbers from 1, as a walk takes them, with `padding` unknown words after them."""
+    coded = np.ones(len(words) + padding, np.uint64)
+    coded[: len(words)] += words.astype(np.uint64)
+    return coded
+
+
 @lru_cache(maxsize=None)
 def _walks(length: int) -> list[tuple[np.ndarray, list[list[int]]]]:
     """For each walk over a window, every step's coin and the samples that take its word.
@@ -100,15 +107,14 @@ class Items:
         for length in np.unique(lengths):
             own = np.flatnonzero(lengths == length)
             flat = np.concatenate([np.append(self.words[i], np.zeros(length, int)) for i in own])
-            hashes = self.hashes(flat, np.arange(len(own)) * 2 * length, int(length))
+            hashes = self.hashes(_coded(flat), np.arange(len(own)) * 2 * length, int(length))
             self.seen[(hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)] = True
             order = np.argsort(hashes.ravel(), kind="stable")
             self.groups.append((int(length), int(self.most[own[0]]), hashes.ravel()[order], np.repeat(own, hashes.shape[1])[order]))
 
     def hashes(self, words: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-        """A hash for each start (row), walk and sample (columns) of the window from there."""
+        """A hash for each start (row), walk and sample (columns) of the window from there, over `_coded` words."""
         out = np.zeros((WALKS * SAMPLES, len(starts)), np.uint64)
-        words = words.astype(np.uint64) + np.uint64(1)
         for walk, (coins, taken) in enumerate(_walks(length)):
             at = starts.copy()
             for coin, samples in zip(coins, taken):
@@ -122,16 +128,19 @@ class Items:
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """(item, start) of windows that share a hash with an item. Texts end with a 0."""
-        known = np.concatenate([[0], np.cumsum(self.neighbours[_pairs(words)] & (words[:-1] > 0) & (words[1:] > 0))])
+        longest = max((length for length, *_ in self.groups), default=0)
+        known = np.zeros(len(words) + longest, np.int32)
+        np.cumsum(self.neighbours[_pairs(words)] & (words[:-1] > 0) & (words[1:] > 0), out=known[1 : len(words)])
+        known[len(words) :] = known[len(words) - 1]
+        coded = _coded(words, 2 * longest)
         for length, most, hashes, owners in self.groups:
             # An edit breaks up to two pairs of neighbours, and each added word
             # moves one more pair beyond the window.
-            ends = np.minimum(np.arange(length - 1, len(known) + length - 1), len(known) - 1)
-            starts = np.flatnonzero(known[ends] - known >= length - 1 - 3 * most)
+            within = known[length - 1 : length - 1 + len(words)] - known[: len(words)]
+            starts = np.flatnonzero(within >= length - 1 - 3 * most)
             if not len(starts):
                 continue
-            padded = np.append(words, np.zeros(2 * length, words.dtype))
-            own = self.hashes(padded, starts, length)
+            own = self.hashes(coded, starts, length)
             row, column = np.nonzero(self.seen[(own >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)])
             low, high = (np.searchsorted(hashes, own[row, column], side) for side in ("left", "right"))
             meet = high - low

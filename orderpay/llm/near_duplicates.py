@@ -5,7 +5,8 @@ similarity of 0.75 or more; the result names each document's component.
 
 1. One permutation places each shingle on a ring, a second one labels the ring;
    coordinate k of a signature is the least label over the set after the labels
-   are shifted by k (Li and Li, "C-MinHash", 2022). Signatures are cut into bands.
+   are shifted by k (Li and Li, "C-MinHash", 2022). The lowest byte of each is
+   stored, and signatures are cut into bands.
 2. Texts with equal sets are one node, so copies never meet as pairs.
 3. In each bucket of equal bands, every node is checked against one pivot.
 4. Buckets that still hold several components compare nodes from different
@@ -20,7 +21,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpay.llm.components import components
@@ -68,11 +69,6 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 own = values[ends[i] - counts[i] : ends[i]]
                 signs[row] = signature(own)
                 nodes[i] = np.add.reduce(mix(own ^ np.uint64(0xA5A5A5A5A5A5A5A5))) + np.uint64(counts[i])
-            bands = np.zeros((len(some), BANDS), np.uint64)
-            for k in range(ROWS):
-                bands = mix(bands + signs[:, k::ROWS].astype(np.uint64) + np.uint64(1))
-            offsets = np.zeros(end - begin + 1, np.int32)
-            offsets[1:] = np.cumsum(np.where(counts > 0, BANDS, 0))
             low = (signs & 0xFF).astype(np.uint8)
             at = iter(range(len(some)))
             yield pa.RecordBatch.from_arrays(
@@ -81,13 +77,18 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     batch["text_key"].slice(begin, end - begin),
                     pa.array(counts, pa.int64()),
                     pa.array(mix(nodes).view(np.int64), mask=counts == 0),
-                    pa.ListArray.from_arrays(offsets, pa.array(bands.ravel().view(np.int64))),
                     pa.array([low[next(at)].tobytes() if n else None for n in counts], pa.binary()),
                 ],
-                names=["doc_id", "text_key", "n_shingles", "node", "bands", "signature"],
+                names=["doc_id", "text_key", "n_shingles", "node", "signature"],
             )
 
 
+def _bands(signature: Column) -> Column:
+    """A bucket for each band: the hash of its bytes in a stored signature."""
+    band = lambda k: F.xxhash64(k, F.substring(signature, k * ROWS + 1, F.lit(ROWS)))
+    return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)
+
+
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = WordNumbers()
     for batch in batches:
@@ -166,7 +167,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     sketches = cut_lineage(
         documents.mapInArrow(
             _sketches,
-            "doc_id long, text_key long, n_shingles long, node long, bands array<long>, signature binary",
+            "doc_id long, text_key long, n_shingles long, node long, signature binary",
         )
     )
     with_words = sketches.where("n_shingles > 0")
@@ -175,11 +176,12 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     nodes = cut_lineage(
         with_words.join(least, "node")
         .where(F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_key") == F.col("least.text_key")))
-        .select("node", "doc_id", "text_key", "n_shingles", "bands", "signature")
+        .select("node", "doc_id", "text_key", "n_shingles", "signature")
         .dropDuplicates(["node"])
     )
-    rows = nodes.select("node", "n_shingles", F.posexplode("bands").alias("band", "bucket"))
+    rows = nodes.select("node", "n_shingles", F.posexplode(_bands(F.col("signature"))).alias("band", "bucket"))
     buckets = rows.groupBy("band", "bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members")).where("members > 1")
+    buckets = buckets.drop("members")
     members = cut_lineage(rows.join(buckets, ["band", "bucket"]))
     # Full sets of the nodes that share a bucket with another one.
     wanted = nodes.join(members.select("node").distinct(), "node", "left_semi")
