@@ -306,13 +306,19 @@ def _json_type(value: Column, path: str) -> Column:
     return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
 
 
+def _has_case_variant(value: Column, path: str, known: list[str]) -> Column:
+    """Whether the object at `path` has a key that equals a known one except for letter case."""
+    keys = F.map_keys(F.try_variant_get(value, path, "map<string,variant>"))
+    return F.coalesce(F.exists(keys, lambda k: F.lower(k).isin(known) & ~k.isin(known)), F.lit(False))
+
+
 def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """Every non-empty payment line with its parsed columns and `motivo`.
 
     Rules in order: 'json' (not one complete JSON object), 'id' (id_pedido
     missing, null or not a string), 'tipo' (a known key holding another JSON
-    type than its own or null), 'chave' (a key equal to a known key except for
-    letter case). Unknown keys, missing keys and nulls are allowed.
+    type than its own or null), 'chave' (a key, also of the fraud object, equal
+    to a known key except for letter case). Unknown keys, missing keys and nulls are allowed.
 
     Each line is parsed once into a variant, in its own projection; the rules
     then read the type of each known key from it.
@@ -324,26 +330,24 @@ def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZO
         "texto",
         F.from_json(texto, PAYMENTS_SCHEMA, {"timeZone": zone}).alias("_p"),
         F.try_parse_json(texto).alias("_v"),
-        F.json_object_keys(texto).alias("_keys"),
     )
     v = F.col("_v")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & texto.rlike(r"^\s*\{.*\}\s*$")
+    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & texto.rlike(r"(?s)^\s*\{.*\}\s*$")
     wrong_type = F.lit(False)
     for path, kind in PAYMENT_KEY_TYPES.items():
         if path == "id_pedido":
             continue
         t = _json_type(v, path)
         wrong_type = wrong_type | (t.isNotNull() & (t != "VOID") & ~t.rlike(_TYPE_PATTERNS[kind]))
-    top_keys = [k for k in PAYMENT_KEY_TYPES if "." not in k]
-    case_variant = F.exists(
-        "_keys", lambda k: F.lower(k).isin([x.lower() for x in top_keys]) & ~k.isin(top_keys)
-    )
+    known = [k for k in PAYMENT_KEY_TYPES if "." not in k]
+    inner = [k.split(".")[1] for k in PAYMENT_KEY_TYPES if "." in k]
+    case_variant = _has_case_variant(v, "$", known) | _has_case_variant(v, "$.avaliacao_fraude", inner)
     id_type = _json_type(v, "id_pedido")
     motivo = (
         F.when(~is_object, "json")
         .when(id_type.isNull() | (id_type != "STRING"), "id")
         .when(wrong_type, "tipo")
-        .when(F.coalesce(case_variant, F.lit(False)), "chave")
+        .when(case_variant, "chave")
     )
     return staged.select("arquivo", "linha", "texto", "_p.*", motivo.alias("motivo"))
 
@@ -368,7 +372,9 @@ WITH l AS (
     WHEN len(list_filter(json_keys(j), lambda k: lower(k) IN ('id_pedido', 'forma_pagamento', 'valor_pagamento',
            'status', 'data_processamento', 'avaliacao_fraude')
            AND k NOT IN ('id_pedido', 'forma_pagamento', 'valor_pagamento', 'status', 'data_processamento',
-           'avaliacao_fraude'))) > 0 THEN 'chave'
+           'avaliacao_fraude'))) > 0
+      OR len(list_filter(json_keys(j, '$.avaliacao_fraude'),
+           lambda k: lower(k) IN ('fraude', 'score') AND k NOT IN ('fraude', 'score'))) > 0 THEN 'chave'
   END AS motivo FROM l
 )
 SELECT arquivo, linha, texto, motivo FROM c WHERE motivo IS NOT NULL

@@ -1,4 +1,4 @@
-"""The report's steps on three hand-made orders and three payment attempts."""
+"""The report's steps on a few made-up orders and attempts, with nulls and local year boundaries."""
 
 from __future__ import annotations
 
@@ -16,15 +16,17 @@ from orderpay.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA, REPORT_COLUMNS
 
 
 def ts(text):
-    return datetime.datetime.fromisoformat(text)
+    return datetime.datetime.fromisoformat(text).replace(tzinfo=datetime.timezone.utc)
 
 
 @pytest.fixture()
 def orders(spark):
+    # In Sao Paulo, A2 was created in the last second of 2024 and A3 in that of 2025.
     rows = [
-        ("p1", "Notebook", Decimal("2500.00"), 1, ts("2025-03-10 12:00:00"), "SP", 1),
-        ("p2", "Mouse", Decimal("150.00"), 2, ts("2024-06-05 12:00:00"), "RJ", 2),
-        ("p3", "Teclado", Decimal("300.00"), 1, ts("2025-01-20 12:00:00"), "MG", 3),
+        ("A1", "Chaleira", Decimal("89.90"), 3, ts("2025-06-14 15:30:00"), "BA", 11),
+        ("A2", "Luminária", Decimal("45.50"), 2, ts("2025-01-01 02:59:59"), "PR", 12),
+        ("A3", None, Decimal("12.00"), None, ts("2026-01-01 02:59:59"), None, 13),
+        ("A4", "Tapete", None, 1, None, "CE", None),
     ]
     return spark.createDataFrame(rows, ORDERS_SCHEMA)
 
@@ -32,9 +34,12 @@ def orders(spark):
 @pytest.fixture()
 def payments(spark):
     rows = [
-        ("p1", "Pix", 100.0, False, "2025-01-01", (False, 0.1)),
-        ("p2", "Cartao", 200.0, True, "2025-01-02", (False, 0.2)),
-        ("p3", "Boleto", 300.0, False, "2025-01-03", (True, 0.9)),
+        ("A1", "PIX", 269.7, False, "2025-06-14T12:31:00", (False, 0.05)),
+        ("A1", "CARTAO", 269.7, False, "2025-06-14T12:35:00", (True, 0.97)),
+        ("A2", "BOLETO", 91.0, False, "2025-01-02", (False, 0.25)),
+        ("A3", "PIX", 12.0, True, "2026-01-01T00:00:10", (False, 0.15)),
+        ("A3", None, None, False, None, (False, None)),
+        ("A4", "PIX", 1.0, None, "", (False, 0.35)),
     ]
     return spark.createDataFrame(rows, PAYMENTS_SCHEMA)
 
@@ -44,21 +49,22 @@ def ids(df):
 
 
 def test_declined_and_legitimate(payments):
-    assert ids(filter_payment_outcome(payments)) == ["p1"]
+    assert ids(filter_payment_outcome(payments)) == ["A1", "A2", "A3"]
 
 
 def test_year_filter(orders):
-    assert ids(filter_order_year(orders, 2025)) == ["p1", "p3"]
+    assert ids(filter_order_year(orders, 2025)) == ["A1", "A3"]
+    assert ids(filter_order_year(orders, 2024)) == ["A2"]
 
 
 def test_join_of_filtered_inputs(orders, payments):
     joined = join_orders_payments(filter_order_year(orders), filter_payment_outcome(payments))
-    assert ids(joined) == ["p1"]
+    assert ids(joined) == ["A1", "A3"]
 
 
 def test_total_uses_quantity(orders):
     totals = {r.id_pedido: r.valor_total_pedido for r in with_order_total(orders).collect()}
-    assert totals == {"p1": Decimal("2500.00"), "p2": Decimal("300.00"), "p3": Decimal("300.00")}
+    assert totals == {"A1": Decimal("269.70"), "A2": Decimal("91.00"), "A3": None, "A4": None}
     assert dict(with_order_total(orders).dtypes)["valor_total_pedido"] == "decimal(21,2)"
 
 
@@ -66,6 +72,7 @@ def test_report_columns_order_and_types(orders, payments):
     report = payment_report(orders, payments)
     assert report.columns == REPORT_COLUMNS
     assert [t for _, t in report.dtypes] == ["string", "string", "string", "decimal(21,2)", "timestamp"]
+    assert [(r.id_pedido, r.uf, r.forma_pagamento) for r in report.collect()] == [("A3", None, None), ("A1", "BA", "PIX")]
     projected = report_columns(with_order_total(join_orders_payments(orders, payments)))
     assert projected.columns == REPORT_COLUMNS
 
@@ -80,12 +87,12 @@ def test_join_columns(orders, payments):
 
 def test_four_outcome_settings_split_known_flags(spark, payments):
     extra = spark.createDataFrame(
-        [("p4", "PIX", 1.0, None, "", (False, 0.0)), ("p5", "PIX", 1.0, True, "", None), ("p6", "PIX", 1.0, True, "", (None, 0.5))],
+        [("A5", "PIX", 1.0, True, "", None), ("A6", "PIX", 1.0, True, "", (None, 0.5))],
         PAYMENTS_SCHEMA,
     )
     allp = payments.unionByName(extra)
     counts = [filter_payment_outcome(allp, a, f).count() for a in (False, True) for f in (False, True)]
-    assert sum(counts) == 3 and counts == [1, 1, 1, 0]
+    assert counts == [3, 1, 1, 0]
 
 
 def test_flatten_keeps_null_struct(spark):
@@ -130,4 +137,4 @@ def test_report_sorted_with_nulls_first_and_bytes(spark):
 
 def test_repeats_multiply(spark, orders, payments):
     doubled = payment_report(orders.unionByName(orders), payments.unionByName(payments))
-    assert doubled.where(F.col("id_pedido") == "p1").count() == 4
+    assert doubled.where(F.col("id_pedido") == "A1").count() == 4
