@@ -137,28 +137,37 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 4 == 2, F.lit(False))
 
 
+def equal_parts(texts: list[str], chars: int) -> list[str]:
+    """Beginnings of all texts with `chars` characters in total: what short texts leave over goes to longer ones."""
+    parts = []
+    for rest, text in zip(range(len(texts), 0, -1), sorted(texts, key=lambda t: (len(t), t))):
+        parts.append(text[: chars // rest])
+        chars -= len(parts[-1])
+    return parts
+
+
 def language_samples(
     documents: DataFrame, documents_per_language: int = SAMPLE_DOCUMENTS, chars: int = SAMPLE_CHARS
 ) -> tuple[tuple[str, str], ...]:
     """A bounded sample of labelled text for each value of `lang`.
 
-    Documents are drawn by a hash of their text, about `documents_per_language`
-    of each language; equal parts of them fill `chars` characters.
+    Texts are drawn by their hash, about `documents_per_language` different ones
+    of each language and one at least, however often each occurs. Equal parts of
+    them fill up to twice `chars` characters.
     """
     labelled = documents.where(F.col("lang").isNotNull() & F.col("text").isNotNull() & ~held_out(F.col("doc_id")))
-    counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        return ()
-    draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1 << 30)) / (1 << 30)
-    share = F.lit(None).cast("double")
-    for lang, count in counts.items():
-        share = F.when(F.col("lang") == lang, F.lit(documents_per_language / count)).otherwise(share)
-    part = max(chars // documents_per_language, 1)
-    rows = labelled.where(draw < share).select("lang", F.substring("text", 1, 4 * part).alias("text")).distinct().collect()
-    samples = {lang: "" for lang in sorted(counts)}
-    for row in sorted(rows):
-        samples[row["lang"]] += " " + row["text"]
-    return tuple((lang, text[: 2 * chars]) for lang, text in samples.items() if normalised(text).size)
+    labelled = labelled.select("lang", "text", F.xxhash64("text", F.lit("sample")).alias("key"))
+    draw = F.pmod("key", F.lit(1 << 30)) / (1 << 30)
+    different = labelled.select("lang", "key").distinct().groupBy("lang").agg(F.count("*").alias("texts"), F.min(draw).alias("least"))
+    drawn = labelled.join(F.broadcast(different), "lang").where(draw <= F.greatest("least", documents_per_language / F.col("texts")))
+    # Twice an equal part, as short texts leave room.
+    most = F.ceil(4 * chars / F.least("texts", F.lit(documents_per_language))).cast("int")
+    rows = drawn.select("lang", F.substring("text", F.lit(1), most).alias("text")).distinct().collect()
+    texts: dict[str, list[str]] = {}
+    for row in rows:
+        texts.setdefault(row["lang"], []).append(row["text"])
+    samples = ((lang, " ".join(equal_parts(texts[lang], 2 * chars))) for lang in sorted(texts))
+    return tuple((lang, text) for lang, text in samples if normalised(text).size)
 
 
 def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...]) -> DataFrame:

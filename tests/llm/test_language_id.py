@@ -2,7 +2,7 @@
 
 import random
 
-from orderpay.llm.language_id import identify_languages, language_samples, phrase_entropies
+from orderpay.llm.language_id import equal_parts, identify_languages, language_samples, phrase_entropies
 from tests.llm.made_up import clashing, frame, odd_rows
 
 # Made-up languages: each builds its words from syllables of its own.
@@ -24,6 +24,23 @@ def test_held_out_documents_are_recognised(spark):
     assert sum(got[r[0]].lang_pred == r[2] for r in held_out) >= 0.98 * len(held_out)
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(4)
+    copy, others = text(rng, "xa", 30), [text(rng, "xa", 30) for _ in range(100)]
+    rows = [(i, t, "xa", None, 1) for i, t in enumerate([copy] * 9900 + others)]
+    ((lang, sample),) = language_samples(frame(spark, rows))
+    assert lang == "xa" and sum(t in sample for t in others) > 30
+
+
+def test_every_drawn_text_has_an_equal_part(spark):
+    rows = [(4 * i, letter * 5000, "xa", None, 1) for i, letter in enumerate("abcdefghijklmnopqrstuvwxyz")]
+    ((_, sample),) = language_samples(frame(spark, rows), 64, 1300)
+    counts = [sample.count(letter) for letter in set(sample) - {" "}]
+    assert len(counts) > 12 and max(counts) - min(counts) <= 1
+    assert 2 * 1300 - len(counts) <= sum(counts) <= 2 * 1300
+    assert sorted(equal_parts(["a" * 9, "b", "c" * 9], 11)) == ["a" * 5, "b", "c" * 5]
+
+
 def test_odd_rows_and_no_samples(spark):
     samples = (("xa", "the tion " * 50), ("xb", "eau oi ment " * 50))
     rows = odd_rows(0)
