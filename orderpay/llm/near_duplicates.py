@@ -171,8 +171,9 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         )
     )
     with_words = sketches.where("n_shingles > 0")
-    # One row for each distinct set: that of its smallest doc_id.
-    least = with_words.groupBy("node").agg(F.min(F.struct("doc_id", "text_key")).alias("least"))
+    # One row for each distinct set: that of its smallest doc_id. Null sorts before any id, so rows without one come last.
+    ranked = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
+    least = with_words.groupBy("node").agg(F.min(ranked).alias("least"))
     nodes = cut_lineage(
         with_words.join(least, "node")
         .where(F.col("doc_id").eqNullSafe(F.col("least.doc_id")) & (F.col("text_key") == F.col("least.text_key")))

@@ -55,6 +55,16 @@ def test_components_equal_all_pairs(spark, rows, monkeypatch, block):
     assert {tuple(r) for r in got} == expected(rows)
 
 
+def test_copies_with_and_without_an_id(spark):
+    rng = random.Random(3)
+    alone, base = sentence(rng, 40), sentence(rng, 60)
+    texts = [(None, alone), (8, alone), (5, alone), (None, base), (9, base), (2, base + " end")]
+    rows = [(doc_id, text, None, None, None) for doc_id, text in texts]
+    got = {tuple(r) for r in near_duplicates(frame(spark, rows)).collect()}
+    assert got == expected(rows)
+    assert {r[0] for r in got if r[3]} == {5, 2}
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, [])).collect() == []
 
