@@ -21,6 +21,9 @@ from orderpay.llm.repeated_spans import remove_repeated_spans
 from orderpay.llm.tokens import default_tokenizer
 from orderpay.session import remove_work_dir, work_dir
 
+# Passages of over 50 words are to go. In prose, 99 of 100 stretches of 51 words take 250 bytes or more.
+PASSAGE_BYTES = 250
+
 
 def keep_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents without a language: texts that are null or have no letters.
@@ -39,8 +42,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def cut_repeated_spans(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Cut passages of 400 bytes that occur elsewhere, too; a document with nothing left goes."""
-    cut = remove_repeated_spans(docs).where("n_removed > 0").select("doc_id", F.col("kept").alias("rest")).dropDuplicates(["doc_id"])
+    """Cut passages of `PASSAGE_BYTES` that occur elsewhere, too; a document with nothing left goes."""
+    cut = remove_repeated_spans(docs, PASSAGE_BYTES).where("n_removed > 0").select("doc_id", F.col("kept").alias("rest")).dropDuplicates(["doc_id"])
     # A cut may fall inside a character, whose remains are no text.
     rest = F.regexp_replace(F.make_valid_utf8(F.col("rest").cast("string")), "�", "")
     text = F.when(F.col("rest").isNull(), F.col("text")).otherwise(rest)

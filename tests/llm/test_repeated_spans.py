@@ -5,6 +5,7 @@ import random
 
 import pytest
 
+from corpus_pipeline import cut_repeated_spans
 from orderpay.llm import repeated_spans
 from orderpay.llm.repeated_spans import remove_repeated_spans
 from tests.llm.made_up import clashing, frame, odd_rows, sentence
@@ -46,3 +47,14 @@ def test_every_repeated_window_goes(spark, rows, monkeypatch, most_units):
 
 def test_empty_table(spark):
     assert remove_repeated_spans(frame(spark, [])).collect() == []
+
+
+def test_pipeline_cuts_passages_of_51_words(spark):
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choices("abcdefgh", k=rng.randint(3, 7)))
+    own = [" ".join(word() for _ in range(80)) for _ in range(4)]
+    passage = " ".join(word() for _ in range(51))
+    assert 250 <= len(passage) < 400
+    rows = [(i, f"{text} {passage}" if i < 2 else text, None, None, None) for i, text in enumerate(own)]
+    got = {r.doc_id: r.text.strip() for r in cut_repeated_spans(spark, frame(spark, rows), "").collect()}
+    assert got == dict(enumerate(own))
