@@ -1,12 +1,14 @@
 """Licence texts found by the digest of their canonical form.
 
-Copies of a licence differ in case, punctuation, line breaks, the copyright line
-and a few spellings. All of these are normalised away, so one SHA-256 digest
+Copies of a licence differ in case, punctuation, line breaks, title, copyright
+line and a few spellings. All of these are normalised away, so one SHA-256 digest
 stands for every copy, and a hash join with the known digests names the licence.
 """
 
 from __future__ import annotations
 
+from importlib.resources import files
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,26 @@ DIRECT, INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING F
 IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE
 OF THIS SOFTWARE."""
 
+# Title lines of licences, as `plain` leaves them at the top of a text.
+_BSD = r"(?:(?:new|modified|revised|simplified|[023] clause|zero clause) )*bsd(?: (?:[023]|zero) clause)?(?: new or revised| simplified)?"
+_NAMES = rf"mit|expat|isc|zlib|{_BSD}|apache|mozilla public|gnu (?:lesser )?general public|boost software"
+TITLES = rf"\A\s*(?:(?:(?:the )?(?:{_NAMES})(?: license)?(?: mit| isc| expat)?(?: version \d.*)?|(?:the )?unlicense|version \d.*|http www apache org licenses) ?\n\s*)+"
+
+# Many copies leave out the advice on how to apply the licence, which follows this line.
+END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+
+
+def published() -> tuple[tuple[str, str], ...]:
+    """The texts in `license_texts`, each named by its SPDX identifier, with and without what follows the terms."""
+    found = []
+    for path in sorted(files("orderpay.llm").joinpath("license_texts").iterdir(), key=lambda p: p.name):
+        text = path.read_text("utf-8")
+        found.append((path.name.removesuffix(".txt"), text))
+        if END_OF_TERMS in text:
+            found.append((found[-1][0], text[: text.index(END_OF_TERMS)] + END_OF_TERMS))
+    return tuple(found)
+
+
 # Licence texts and the usual one-line notices, with their SPDX identifiers.
 KNOWN = (
     (
@@ -63,6 +85,7 @@ granted.\n"""
     ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
     ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
     ("MIT", "Released under the MIT License."),
+    *published(),
 )
 
 
@@ -75,9 +98,11 @@ def plain(text: Column) -> Column:
 
 
 def canonical(words: Column) -> Column:
-    """The form whose digest names a licence: `plain` words without copyright lines, on one line."""
-    body = F.regexp_replace(words, r"(?m)^ ?(?:copyright\b.*\d{4}.*|c \d{4}.*|all rights reserved ?)$", "")
-    return F.trim(F.regexp_replace(body, r"\s+", " "))
+    """The form whose digest names a licence: `plain` words on one line, without title, copyright lines and BSD's list numbers and owner."""
+    body = F.regexp_replace(words, r"(?m)^ ?(?:copyright\b.*(?:\d{4}|\byear\b|\byyyy\b).*|c \d{4}.*|all rights reserved ?)$", "")
+    line = F.trim(F.regexp_replace(F.regexp_replace(body, TITLES, ""), r"\s+", " "))
+    line = F.regexp_replace(line, r"\b[1-4] (redistributions (?:of source|in binary)|neither the name) ", "$1 ")
+    return F.regexp_replace(line, r"\bneither the names? .{1,120}? nor the names of ", "neither the name nor the names of ")
 
 
 def known_licenses(spark: SparkSession, texts: tuple[tuple[str, str], ...] = KNOWN) -> DataFrame:

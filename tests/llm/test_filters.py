@@ -4,7 +4,7 @@ import random
 
 from orderpay.llm.decontamination import benchmark_leaks, edit_distance
 from orderpay.llm.host_reputation import filter_urls, host_reputation
-from orderpay.llm.licenses import KNOWN, known_licenses, license_matches
+from orderpay.llm.licenses import KNOWN, known_licenses, license_matches, published
 from tests.llm.made_up import clashing, frame, odd_rows, sentence
 
 PAGE = "page_id long, url string, bad boolean, host string, n string"
@@ -54,6 +54,27 @@ def test_license_texts(spark):
     assert license_matches(frame(spark, []), known_licenses(spark)).collect() == []
 
 
+def test_whole_licenses_as_published(spark):
+    texts = dict(reversed(published()))
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-3.0-only", "MPL-2.0", "Unlicense"} <= set(texts)
+    # Made-up owners; titles and list marks as the files of real projects have them.
+    owner = "Copyright (c) 2019, Some Owner. All rights reserved.\n\n"
+    bsd = texts["BSD-3-Clause"].split("\n", 2)[2].replace("the copyright holder nor", "Some Owner nor")
+    files = [
+        ("MIT", "MIT License\n\n" + owner + KNOWN[0][1]),
+        ("MIT", "The MIT License (MIT)\n\n" + owner + KNOWN[0][1]),
+        ("ISC", "ISC License\n\n" + owner + KNOWN[1][1]),
+        ("BSD-3-Clause", "BSD 3-Clause License\n\n" + owner + bsd),
+        ("BSD-3-Clause", owner + bsd.replace("1. R", "* R").replace("2. R", "* R").replace("3. N", "* N")),
+        ("Apache-2.0", texts["Apache-2.0"].split("   APPENDIX")[0]),
+        ("Apache-2.0", texts["Apache-2.0"].replace("[yyyy] [name of copyright owner]", "2019 Some Owner")),
+        *texts.items(),
+    ]
+    rows = [(i, text, None, None, None) for i, (_, text) in enumerate(files)]
+    got = license_matches(frame(spark, rows), known_licenses(spark)).where("line = 0").collect()
+    assert {r.doc_id: r.license for r in got} == {i: name for i, (name, _) in enumerate(files)}
+
+
 def test_benchmark_leaks(spark):
     rng = random.Random(6)
     items = [(i, sentence(rng, 10 + 4 * i, "ijklmnop").capitalize() + ".") for i in range(12)]
