@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import pieces, table
+from orderpay.llm.frames import pieces, table, tidy
 from orderpay.llm.shingles import mix, words_of
 
 # An item leaks if a passage is within this share of its words by edit distance.
@@ -173,6 +173,7 @@ def _prepared(items: tuple[tuple[int, str], ...]) -> Items:
 
 
 def _leaks(documents: DataFrame, items: tuple[tuple[int, str], ...]) -> DataFrame:
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = _prepared(items)
         for batch in batches:

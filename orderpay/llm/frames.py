@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+import ctypes
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from orderpay.session import checkpoint_root
 
 PIECE_CHARS = 1_000_000
+Task = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -29,6 +32,26 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def tidy(task: Task) -> Task:
+    """Give a task's freed memory back to the system at its end.
+
+    Idle Python workers live on beside the JVM, and what they hold on to counts
+    against the memory of the executor.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from task(batches)
+        finally:
+            pa.default_memory_pool().release_unused()
+            trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+            if trim:
+                trim(0)
+
+    return run
+
+
 def ranges(sizes: Iterable[int], most: int) -> Iterator[tuple[int, int]]:
     """Ranges of consecutive items whose sizes add up to `most` or less, one item at least."""
     begin, held, i = 0, 0, -1

@@ -2,7 +2,8 @@
 
 Larsson and Moffat (1999) replace the most frequent pair and count again. Here
 each round replaces every pair that occurs often enough, frequent ones first
-where two overlap, so a few rounds over an array do the work.
+where two overlap. Later rounds only count pairs that hold a symbol of the round
+before, until no pair at all is frequent.
 """
 
 from __future__ import annotations
@@ -12,8 +13,6 @@ from typing import NamedTuple
 import numpy as np
 
 LEAST_USES = 32
-ROUNDS = 5
-_SLOTS = 20
 
 
 class Grammar(NamedTuple):
@@ -24,48 +23,75 @@ class Grammar(NamedTuple):
     symbols: np.ndarray
 
 
-def compress(ids: np.ndarray, rounds: int = ROUNDS, least_uses: int = LEAST_USES) -> Grammar:
-    """The grammar of a sequence of unsigned 32-bit ids."""
+def _frequent(pairs: np.ndarray, least_uses: int, exactly: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places of pairs that occur often, each one's number in the list of such pairs, and that list, frequent ones first.
+
+    Pairs are counted in the slots of a table. Of several pairs in one slot only
+    one is found, so `exactly` sorts the pairs of full slots instead.
+    """
+    bits = min(max(len(pairs).bit_length() + 1, 8), 20)
+    slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - bits)).astype(np.int32)
+    at = np.flatnonzero((np.bincount(slots, minlength=1 << bits) >= least_uses)[slots])
+    if exactly:
+        distinct, slots = np.unique(pairs[at], return_inverse=True)
+    else:
+        distinct, slots = np.zeros(1 << bits, np.uint64), slots[at]
+        distinct[slots] = pairs[at]
+        own = distinct[slots] == pairs[at]
+        at, slots = at[own], slots[own]
+    uses = np.bincount(slots, minlength=len(distinct))
+    often = np.flatnonzero(uses >= least_uses)
+    often = often[np.argsort(-uses[often], kind="stable")]
+    rank = np.full(len(distinct), -1, np.int32)
+    rank[often] = np.arange(len(often))
+    which = rank[slots]
+    return at[which >= 0], which[which >= 0], distinct[often]
+
+
+def compress(ids: np.ndarray, least_uses: int = LEAST_USES) -> Grammar:
+    """The grammar of a sequence of unsigned 32-bit ids, in which no pair is left that could be replaced `least_uses` times."""
     base = int(ids.max()) + 1 if len(ids) else 0
     symbols, rules, made = ids.astype(np.uint32), [], 0
-    for _ in range(rounds):
-        if len(symbols) < 2:
-            break
-        pairs = (symbols[:-1].astype(np.uint64) << np.uint64(32)) | symbols[1:]
-        # Pairs that share a slot are counted together first; only those in
-        # full slots are then counted one by one.
-        slots = ((pairs * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - _SLOTS)).astype(np.int32)
-        full = np.bincount(slots, minlength=1 << _SLOTS) >= least_uses
-        at = np.flatnonzero(full[slots])
-        distinct, which, uses = np.unique(pairs[at], return_inverse=True, return_counts=True)
-        order = np.argsort(-uses, kind="stable")
-        rank = np.empty(len(order), np.int32)
-        rank[order] = np.arange(len(order))
-        often = uses[which] >= least_uses
-        at, which = at[often], which[often]
+    fresh, exactly = None, False
+    while len(symbols) > 1:
+        if fresh is None:
+            asked, left, right = None, symbols[:-1], symbols[1:]
+        else:
+            beside = np.zeros(len(symbols) + 1, bool)
+            beside[fresh] = beside[fresh + 1] = True  # one place on, so that the pair before the first symbol has none
+            asked = np.flatnonzero(beside[1:-1])
+            left, right = symbols[asked], symbols[asked + 1]
+        at, which, pairs = _frequent((left.astype(np.uint64) << np.uint64(32)) | right, least_uses, exactly)
+        at = at if asked is None else asked[at]
         # In a run of one id every other pair is left out, as it overlaps the one before.
         run = np.arange(len(at))
         begins = np.ones(len(at), bool)
         begins[1:] = (np.diff(at) > 1) | (np.diff(which) != 0)
         apart = (run - np.maximum.accumulate(np.where(begins, run, 0))) % 2 == 0
         at, which = at[apart], which[apart]
-        place = np.full(len(symbols) + 1, len(order), np.int32)
-        place[at + 1] = rank[which]
-        # Of two pairs that overlap the more frequent one is replaced, of equal ones the first.
-        after = np.append(place[2:], len(order))
-        kept = (place[at + 1] < place[at]) & (place[at + 1] <= after[at])
+        # Of two pairs that overlap the more frequent one is replaced.
+        close = np.diff(at) == 1
+        lower = np.diff(which) < 0
+        kept = np.ones(len(at), bool)
+        kept[:-1] &= ~(close & lower)
+        kept[1:] &= ~(close & ~lower)
         at, which = at[kept], which[kept]
-        pays = np.bincount(which, minlength=len(distinct)) >= least_uses
+        pays = np.bincount(which, minlength=len(pairs)) >= least_uses
         at, which = at[pays[which]], which[pays[which]]
         if not len(at):
-            break
+            if exactly:
+                break
+            fresh, exactly = None, True  # nothing left beside new symbols, so look at all pairs
+            continue
+        exactly = False
         number = np.cumsum(pays) - 1 + base + made
-        rules.append(np.stack([distinct[pays] >> np.uint64(32), distinct[pays] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
+        rules.append(np.stack([pairs[pays] >> np.uint64(32), pairs[pays] & np.uint64(0xFFFFFFFF)], axis=1).astype(np.uint32))
         made += int(pays.sum())
         symbols[at] = number[which]
         keep = np.ones(len(symbols), bool)
         keep[at + 1] = False
         symbols = symbols[keep]
+        fresh = at - np.arange(len(at))
     return Grammar(base, np.concatenate(rules) if rules else np.empty((0, 2), np.uint32), symbols)
 
 

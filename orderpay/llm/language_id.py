@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import pieces, table
+from orderpay.llm.frames import pieces, table, tidy
 
 # Bounds of the training sample: documents drawn and characters kept per language.
 SAMPLE_DOCUMENTS = 64
@@ -103,7 +103,7 @@ class Parser:
         return count
 
 
-@lru_cache(maxsize=2)
+@lru_cache(maxsize=1)
 def _parsers(samples: tuple[tuple[str, str], ...]) -> tuple[np.ndarray, list[Parser]]:
     texts = [normalised(text) for _, text in samples]
     known = np.unique(np.concatenate(texts)) if texts else np.empty(0, np.uint16)
@@ -179,6 +179,7 @@ def identify_languages(documents: DataFrame, samples: tuple[tuple[str, str], ...
     letters, and any text if there are no samples, gives `und` with score 0.
     """
 
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = [lang for lang, _ in samples]
         for batch in batches:

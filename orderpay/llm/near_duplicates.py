@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderpay.llm.components import components
-from orderpay.llm.frames import cut_lineage, pieces, runs, table
+from orderpay.llm.frames import cut_lineage, pieces, runs, table, tidy
 from orderpay.llm.shingles import WordNumbers, mix, shingle_sets
 
 # At a similarity of exactly 0.75, 40 bands of 6 miss a pair with probability
@@ -55,6 +55,7 @@ def signature(shingles: np.ndarray, coordinates: int = BANDS * ROWS) -> np.ndarr
     return least
 
 
+@tidy
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = WordNumbers()
     for batch in batches:
@@ -89,6 +90,7 @@ def _bands(signature: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), F.lit(BANDS - 1)), band)
 
 
+@tidy
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     numbers = WordNumbers()
     for batch in batches:
@@ -109,6 +111,7 @@ def _similar(x: np.ndarray, y: np.ndarray) -> bool:
     return 100 * common >= PERCENT * (len(both) - common)
 
 
+@tidy
 def _links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Links between nodes of different components in one cell of a bucket.
 

@@ -16,8 +16,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import binaries, cut_lineage, pieces, ranges, table, with_offsets
-from orderpay.llm.tokens import Encoder, default_tokenizer
+from orderpay.llm.frames import binaries, cut_lineage, pieces, ranges, table, tidy, with_offsets
+from orderpay.llm.tokens import default_tokenizer, encoder_of
 
 LENGTH = 2048
 END = 1
@@ -34,8 +34,9 @@ def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
     often as they occur.
     """
 
+    @tidy
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, before = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, before = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         # Most vocabularies fit two bytes, which halves what is stored.
         stored = "<u2" if max(encoder.tokenizer.get_vocab_size() - 1, end) < 1 << 16 else "<u4"
         for batch in batches:
@@ -55,6 +56,7 @@ def pack(documents: DataFrame, tokenizer: str, length: int = LENGTH, end: int =
                 )
                 before += int(ends[-1])
 
+    @tidy
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for begin, stop in ranges(batch["n_tokens"].to_pylist(), MOST_TOKENS):

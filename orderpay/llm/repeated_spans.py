@@ -19,14 +19,16 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import cut_lineage, pieces, ranges, runs, table
+from orderpay.llm.frames import cut_lineage, pieces, ranges, runs, table, tidy
 from orderpay.llm.shingles import mix
 from orderpay.llm.suffixes import repeated_starts
 
 LENGTH = 400
 ANCHOR = 128
 # Windows of one slice of a long text, so that memory stays bounded.
-SLICE = 500_000
+SLICE = 100_000
+# Text that one step cuts.
+CUT_BYTES = 4_000_000
 # Units lined up in one text, and the most of one anchor that a task compares so.
 UNITS = 1000
 MOST_UNITS = 3000
@@ -94,6 +96,7 @@ def units(text: np.ndarray, starts: np.ndarray, hasher: Hasher, length: int, anc
 def _units_task(length: int, anchor: int) -> "callable":
     names = ["doc_id", "key", "first", "count", "anchor", "unit"]
 
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
@@ -132,6 +135,7 @@ def _stretches(flags: np.ndarray) -> list[dict[str, int]]:
 def _cut_units(length: int) -> "callable":
     """Take the bytes of the units asked for from each text."""
 
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for text, asked in zip(batch["text"], batch["asked"]):
@@ -153,6 +157,7 @@ _REPEATS = "anchor long, unit long, count int, repeats array<struct<from:long,to
 def _compare(length: int) -> "callable":
     """Which windows of each unit repeat among the units of its anchor."""
 
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in runs(batches, "anchor", UNITS):
             parts, first, at = [], [], 0
@@ -173,6 +178,7 @@ def _compare(length: int) -> "callable":
 def _windows(length: int) -> "callable":
     """A hash for each window of a unit."""
 
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hasher = Hasher()
         for batch in batches:
@@ -207,8 +213,9 @@ def _repeats_of_large_groups(parts: DataFrame, length: int) -> DataFrame:
 def _keep_rest(length: int) -> "callable":
     """Cut the repeated windows out of each text."""
 
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, (begin, stop) in ((b, r) for b in batches for r in ranges(pc.binary_length(b["text"]).fill_null(0).to_pylist(), 8 * SLICE)):
+        for part, (begin, stop) in ((b, r) for b in batches for r in ranges(pc.binary_length(b["text"]).fill_null(0).to_pylist(), CUT_BYTES)):
             batch, out = part.slice(begin, stop - begin), []
             for text, spans in zip(batch["text"], batch["spans"]):
                 raw = (text.as_py() or "").encode("utf-8", "replace")
@@ -230,7 +237,6 @@ def _keep_rest(length: int) -> "callable":
     return task
 
 
-
 def remove_repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
     """One row per document: doc_id, n_bytes, n_removed, n_spans, kept.
 
@@ -286,6 +292,10 @@ def remove_repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFra
 
 
 def remove_repeated_spans_query(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The documents table without passages of 400 bytes that repeat, with a digest of what is left."""
+    """The documents table without passages of 400 bytes that repeat: what is left as text, and a digest of its bytes.
+
+    Where a cut falls inside a character, the text shows a replacement character for its remains.
+    """
     result = remove_repeated_spans(table(spark, tables_dir, "documents"))
-    return result.withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept")
+    text = F.make_valid_utf8(F.col("kept").cast("string"))
+    return result.withColumns({"kept_sha256": F.sha2("kept", 256), "text": text}).drop("kept")

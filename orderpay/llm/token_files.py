@@ -15,9 +15,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import binaries, cut_lineage, pieces, table, with_offsets
-from orderpay.llm.grammar import Grammar, compress, expand, expansion_lengths
-from orderpay.llm.tokens import Encoder, default_tokenizer
+from orderpay.llm.frames import binaries, cut_lineage, pieces, table, tidy, with_offsets
+from orderpay.llm.grammar import Grammar, compress, expand, expand_part, expansion_lengths
+from orderpay.llm.tokens import default_tokenizer, encoder_of
 from orderpay.session import remove_work_dir, work_dir
 
 END = 2
@@ -36,8 +36,9 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
     written as often as they occur.
     """
 
+    @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, position = Encoder(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, position = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch["text"].to_pylist()
             for begin, stop in pieces(texts, BLOCK_CHARS):
@@ -93,6 +94,33 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     return needed.mapInArrow(decode, "doc_id long, start long, n_tokens long, ids binary")
 
 
+def read_documents(spark: SparkSession, path: str, doc_ids: DataFrame) -> DataFrame:
+    """The ids of chosen documents: doc_id, n_tokens, ids.
+
+    `doc_ids` has a column doc_id; repeated and null values count for nothing. Only
+    blocks that hold one of the documents are read, and of these only the symbols
+    that stand for it are expanded.
+    """
+
+    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grammar = grammar_of(row["base"], row["rules"], row["symbols"])
+                lengths = np.frombuffer(row["lengths"], "<u4").astype(np.int64)
+                ends = np.cumsum(row["doc_tokens"])
+                for at in row["asked"]:
+                    begin, end = int(ends[at]) - row["doc_tokens"][at], int(ends[at])
+                    ids = expand_part(grammar, lengths, begin, end).astype("<u4") if end > begin else np.empty(0, "<u4")
+                    found = {"doc_id": [row["doc_ids"][at]], "n_tokens": [end - begin], "ids": [ids.tobytes()]}
+                    yield pa.RecordBatch.from_pydict(found)
+
+    blocks = spark.read.schema(BLOCK_SCHEMA).parquet(path)
+    places = blocks.select("part", "position", F.posexplode("doc_ids").alias("at", "doc_id"))
+    places = places.join(doc_ids.select("doc_id").distinct(), "doc_id").groupBy("part", "position").agg(F.array_agg("at").alias("asked"))
+    asked = blocks.drop("n_tokens").join(places, ["part", "position"]).drop("part", "position")
+    return asked.mapInArrow(decode, "doc_id long, n_tokens long, ids binary")
+
+
 def token_files_query(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the documents' token files, read them back and return a checksum of each document."""
     path = work_dir(spark, "token-files")

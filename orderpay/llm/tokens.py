@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -50,7 +51,7 @@ class Encoder:
     are the same as for the whole text. Other tokenizers get whole texts.
     """
 
-    def __init__(self, path: str, limit: int = 800_000):
+    def __init__(self, path: str, limit: int = 400_000):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
@@ -88,6 +89,7 @@ class Encoder:
         cores = [t.rstrip(MARKS) if self.plain else "" for t in texts]
         simple = [c.isalpha() and max(c) < LATIN_END and "\u0130" not in c for c in cores]
         rest = iter(self._full([t for t, s in zip(texts, simple) if not s]))
+        known: dict[str, list[int]] = {}
         for text, core, is_simple in zip(texts, cores, simple):
             if not is_simple:
                 yield next(rest)
@@ -95,7 +97,10 @@ class Encoder:
             marks = text[len(core) :]
             if marks and marks not in self.marks:
                 self.marks[marks] = self._full([marks])[0]
-            yield self._plain(core.lower()) + self.marks[marks]
+            core = core.lower()
+            if core not in known:
+                known[core] = self._plain(core)
+            yield known[core] + self.marks[marks]
 
     def _learn(self, words: list[bytes]) -> None:
         made = list(self._ids_of(words))
@@ -139,3 +144,9 @@ class Encoder:
             ids = np.insert(ids, np.cumsum(counts), np.uint32(end))
             counts = counts + 1
         return ids, counts
+
+
+@lru_cache(maxsize=1)
+def encoder_of(path: str) -> Encoder:
+    """The encoder of a tokenizer file. A worker process keeps it, with the words it has learned, for its next tasks."""
+    return Encoder(path)

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 from orderpay.llm import grammar, token_files
 from orderpay.llm.packing import pack
-from orderpay.llm.token_files import read_token_files, write_token_files
+from orderpay.llm.token_files import read_documents, read_token_files, write_token_files
 from orderpay.llm.tokens import Encoder, default_tokenizer
 from tests.llm.made_up import clashing, frame, odd_rows, sentence
 
@@ -69,6 +69,12 @@ def test_token_files_round_trip(spark, rows, scratch, monkeypatch):
     assert checksums((r.doc_id, bytes(r.ids)) for r in got) == checksums(
         (r[0], np.array(plain_ids(r[1], 2), "<u4").tobytes()) for r in rows
     )
+    asked = {3, 17, 100, 101, 108, None, 5000}
+    chosen = spark.createDataFrame([(i, "x") for i in asked] * 2, "doc_id long, ids string")
+    some = read_documents(spark, f"{scratch}/files", chosen).collect()
+    want = [(r[0], plain_ids(r[1], 2)) for r in rows if r[0] is not None and r[0] in asked]
+    assert sorted((r.doc_id, np.frombuffer(r.ids, "<u4").tolist()) for r in some) == sorted(want)
+    assert all(len(r.ids) == 4 * r.n_tokens for r in some)
 
 
 def test_empty_tables(spark, scratch):
@@ -82,7 +88,7 @@ def test_grammar_gives_back_the_ids_and_any_part(alphabet):
     rng = np.random.default_rng(alphabet)
     ids = rng.integers(0, alphabet, 3000).astype(np.uint32)
     ids[1000:2000] = ids[:1000]
-    made = grammar.compress(ids, rounds=12, least_uses=2)
+    made = grammar.compress(ids, least_uses=2)
     assert np.array_equal(grammar.expand(made), ids)
     assert len(made.symbols) < len(ids)
     lengths = grammar.expansion_lengths(made)
