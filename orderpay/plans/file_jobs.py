@@ -71,7 +71,7 @@ def run_report_job(
         if _overlap(spark, output_path, source):
             raise ValueError(f"output folder {output_path!r} overlaps input {source!r}")
     orders = read_orders_csv(spark, orders_path, zone=zone)
-    payments = read_payments_json(spark, payments_path, zone=zone)
+    payments = read_payments_json(spark, payments_path)
     report = payment_report(orders, payments, year=year, approved=approved, fraud=fraud, zone=zone, sort_by=sort_by)
     options = text_format_options(format)
     write_table(report, output_path, format=format, **options)

@@ -22,10 +22,14 @@ from orderpay.schemas import (
 )
 from orderpay.session import remove_work_dir, work_dir
 from orderpay.sources.lines import (
+    NUMBER_TYPES,
     ORDER_LINES_DUCKDB,
     csv_options,
     file_month,
+    json_type,
     parse_order_lines,
+    payment_fields,
+    payment_object,
 )
 from orderpay.sources.sinks import read_back, write_table
 from orderpay.sources.tables import read_order_lines, read_orders, read_payment_lines
@@ -293,17 +297,7 @@ PAYMENT_KEY_TYPES = {
     "avaliacao_fraude.score": "number",
 }
 # Variant type names (as schema_of_variant prints them) of each JSON type.
-_TYPE_PATTERNS = {
-    "string": r"^STRING$",
-    "number": r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$",
-    "boolean": r"^BOOLEAN$",
-    "object": r"^OBJECT.*$",
-}
-
-
-def _json_type(value: Column, path: str) -> Column:
-    """Variant type name of the value at `path`, 'VOID' for JSON null, null when absent."""
-    return F.schema_of_variant(F.try_variant_get(value, f"$.{path}", "variant"))
+_TYPE_PATTERNS = {"string": r"^STRING$", "number": NUMBER_TYPES, "boolean": r"^BOOLEAN$", "object": r"^OBJECT.*$"}
 
 
 def _has_case_variant(value: Column, path: str, known: list[str]) -> Column:
@@ -312,7 +306,7 @@ def _has_case_variant(value: Column, path: str, known: list[str]) -> Column:
     return F.coalesce(F.exists(keys, lambda k: F.lower(k).isin(known) & ~k.isin(known)), F.lit(False))
 
 
-def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+def classify_payment_lines(payment_lines: DataFrame) -> DataFrame:
     """Every non-empty payment line with its parsed columns and `motivo`.
 
     Rules in order: 'json' (not one complete JSON object), 'id' (id_pedido
@@ -320,36 +314,29 @@ def classify_payment_lines(payment_lines: DataFrame, zone: str = DEFAULT_TIME_ZO
     type than its own or null), 'chave' (a key, also of the fraud object, equal
     to a known key except for letter case). Unknown keys, missing keys and nulls are allowed.
 
-    Each line is parsed once into a variant, in its own projection; the rules
-    then read the type of each known key from it.
+    Each line is parsed once into a variant, in its own projection; the rules and
+    the columns are then read from it.
     """
     texto = F.col("texto")
-    staged = payment_lines.where(texto != "").select(
-        "arquivo",
-        "linha",
-        "texto",
-        F.from_json(texto, PAYMENTS_SCHEMA, {"timeZone": zone}).alias("_p"),
-        F.try_parse_json(texto).alias("_v"),
-    )
+    staged = payment_lines.where(texto != "").select("arquivo", "linha", "texto", payment_object(texto).alias("_v"))
     v = F.col("_v")
-    is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT") & texto.rlike(r"(?s)^\s*\{.*\}\s*$")
     wrong_type = F.lit(False)
     for path, kind in PAYMENT_KEY_TYPES.items():
         if path == "id_pedido":
             continue
-        t = _json_type(v, path)
+        t = json_type(v, f"$.{path}")
         wrong_type = wrong_type | (t.isNotNull() & (t != "VOID") & ~t.rlike(_TYPE_PATTERNS[kind]))
     known = [k for k in PAYMENT_KEY_TYPES if "." not in k]
     inner = [k.split(".")[1] for k in PAYMENT_KEY_TYPES if "." in k]
     case_variant = _has_case_variant(v, "$", known) | _has_case_variant(v, "$.avaliacao_fraude", inner)
-    id_type = _json_type(v, "id_pedido")
+    id_type = json_type(v, "$.id_pedido")
     motivo = (
-        F.when(~is_object, "json")
+        F.when(v.isNull(), "json")
         .when(id_type.isNull() | (id_type != "STRING"), "id")
         .when(wrong_type, "tipo")
         .when(case_variant, "chave")
     )
-    return staged.select("arquivo", "linha", "texto", "_p.*", motivo.alias("motivo"))
+    return staged.select("arquivo", "linha", "texto", *payment_fields(v), motivo.alias("motivo"))
 
 
 # Equivalent DuckDB statement of the quarantined payment lines.
@@ -384,10 +371,10 @@ SELECT arquivo, linha, texto, motivo FROM c WHERE motivo IS NOT NULL
 PAYMENT_COLUMNS = [f.name for f in PAYMENTS_SCHEMA.fields]
 
 
-def quarantine_payments(payment_lines: DataFrame, path: str, zone: str = DEFAULT_TIME_ZONE) -> None:
+def quarantine_payments(payment_lines: DataFrame, path: str) -> None:
     """Write every non-empty payment line, in one pass, either parsed as a
     clean payment or set aside with its reason."""
-    _split_write(classify_payment_lines(payment_lines, zone), PAYMENT_COLUMNS, path)
+    _split_write(classify_payment_lines(payment_lines), PAYMENT_COLUMNS, path)
 
 
 def payments_json_quarantine_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -18,7 +18,7 @@ from orderpay.schemas import (
     PAYMENTS_DECIMAL_SCHEMA,
     PAYMENTS_SCHEMA,
 )
-from orderpay.sources.lines import csv_options, json_options
+from orderpay.sources.lines import csv_options, parse_payment_texts
 
 ORDER_FILE_PATTERN = "pedidos-*.csv.gz"
 PAYMENT_FILE_PATTERN = "pagamentos-*.json.gz"
@@ -60,30 +60,21 @@ def read_orders_csv_glob(
     return read_orders_csv(spark, f"{folder.rstrip('/')}/{pattern}", schema=ORDERS_DDL_UPPER, zone=zone, **options)
 
 
-def read_payments_json(
-    spark: SparkSession,
-    path: str,
-    *,
-    schema: StructType | str = PAYMENTS_SCHEMA,
-    zone: str = DEFAULT_TIME_ZONE,
-    **options,
-) -> DataFrame:
-    """Payment files: JSON Lines with the fixed nested schema, amount as double."""
-    return spark.read.schema(schema).options(**json_options(zone)).options(**options).json(path)
+def read_payments_json(spark: SparkSession, path: str, *, schema: StructType = PAYMENTS_SCHEMA, **options) -> DataFrame:
+    """Payment files: JSON Lines with the fixed nested schema, amount as double.
+
+    Read as text and parsed by `parse_payment_texts`, as Spark's JSON reader takes
+    numbers and objects for strings and overlooks text after an object. Extra
+    options (lineSep, pathGlobFilter, ...) are those of the text reader.
+    """
+    return parse_payment_texts(spark.read.options(**options).text(path).toDF("texto"), schema=schema)
 
 
 def read_payments_json_glob(
-    spark: SparkSession,
-    folder: str,
-    pattern: str = PAYMENT_FILE_PATTERN,
-    *,
-    zone: str = DEFAULT_TIME_ZONE,
-    **options,
+    spark: SparkSession, folder: str, pattern: str = PAYMENT_FILE_PATTERN, **options
 ) -> DataFrame:
     """Payment files matching `pattern`, with the amount as decimal(10,2)."""
-    return read_payments_json(
-        spark, f"{folder.rstrip('/')}/{pattern}", schema=PAYMENTS_DECIMAL_SCHEMA, zone=zone, **options
-    )
+    return read_payments_json(spark, f"{folder.rstrip('/')}/{pattern}", schema=PAYMENTS_DECIMAL_SCHEMA, **options)
 
 
 def read_report(spark: SparkSession, path: str) -> DataFrame:

@@ -55,7 +55,7 @@ def start_outcomes_stream(
     """Start counting; the output folder always holds the latest full counts.
     `state_partitions` sets how many partitions hold the counts' state."""
     spark = stream_session(spark, state_partitions)
-    counts = daily_outcomes(payment_file_stream(spark, payments_folder, zone=zone, files_per_batch=files_per_batch), zone)
+    counts = daily_outcomes(payment_file_stream(spark, payments_folder, files_per_batch=files_per_batch), zone)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         write_table(batch.select(*OUTCOME_COLUMNS), output_folder)

@@ -29,9 +29,8 @@ from orderpay.schemas import (
     DEFAULT_TIME_ZONE,
     DEFAULT_YEAR,
     ORDERS_SCHEMA,
-    PAYMENTS_SCHEMA,
 )
-from orderpay.sources.lines import csv_options, json_options
+from orderpay.sources.lines import csv_options, parse_payment_texts
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSession:
@@ -60,12 +59,12 @@ def order_file_stream(spark: SparkSession, folder: str, *, zone: str = DEFAULT_T
     return reader.csv(folder)
 
 
-def payment_file_stream(spark: SparkSession, folder: str, *, zone: str = DEFAULT_TIME_ZONE, files_per_batch: int | None = None) -> DataFrame:
+def payment_file_stream(spark: SparkSession, folder: str, *, files_per_batch: int | None = None) -> DataFrame:
     """Payment JSON Lines files of `folder` as a stream, oldest first."""
-    reader = spark.readStream.schema(PAYMENTS_SCHEMA).options(maxFileAge=FILE_AGE, **json_options(zone))
+    reader = spark.readStream.options(maxFileAge=FILE_AGE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.json(folder)
+    return parse_payment_texts(reader.text(folder).toDF("texto"))
 
 
 def report_stream(
@@ -107,7 +106,7 @@ def start_report_stream(
     spark = stream_session(spark, state_partitions)
     rows = report_stream(
         order_file_stream(spark, orders_folder, zone=zone, files_per_batch=files_per_batch),
-        payment_file_stream(spark, payments_folder, zone=zone, files_per_batch=files_per_batch),
+        payment_file_stream(spark, payments_folder, files_per_batch=files_per_batch),
         zone=zone,
         **report_options,
     )
