@@ -82,3 +82,34 @@ def number_within_groups(
     joined = ranged.join(pieces, on=cond, how="inner")
     number = (F.col(_POS) - F.col("_first") + F.col("_offset") + 1).cast("int")
     return joined.select(*columns, number.alias(number_col), F.col(size_col))
+
+
+def in_pieces(df: DataFrame, keys: Sequence[str], piece_col: str = "_piece") -> DataFrame:
+    """`df` dealt by ranges of `keys` (nulls first) and written once, with the number of each row's range.
+
+    Rows with equal keys share a piece, and pieces follow each other in key order,
+    so a hot group becomes several pieces that can be worked on apart.
+    """
+    ranged = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys])
+    return materialize(ranged.withColumn(piece_col, F.spark_partition_id()), "pieces")
+
+
+def with_sums_before(df: DataFrame, group_cols: Sequence[str], order_col: str, sums: dict[str, str]) -> DataFrame:
+    """Append, for each `new name: column` of `sums`, the column's sum over all earlier rows of the group.
+
+    `order_col` must not repeat within a group (aggregate first). Sums run within
+    pieces of a group; what earlier pieces add comes from one row for each of them.
+    """
+    pieces = in_pieces(df, [*group_cols, order_col])
+    earlier = Window.partitionBy(*group_cols, "_piece").orderBy(order_col).rowsBetween(Window.unboundedPreceding, -1)
+    within = pieces.withColumns({new: F.coalesce(F.sum(old).over(earlier), F.lit(0)) for new, old in sums.items()})
+    totals = pieces.groupBy(*group_cols, "_piece").agg(*[F.sum(old).alias(f"_{new}") for new, old in sums.items()])
+    before = Window.partitionBy(*group_cols).orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        *[F.col(g).alias(f"_of_{g}") for g in group_cols],
+        F.col("_piece").alias("_of_piece"),
+        *[F.coalesce(F.sum(f"_{new}").over(before), F.lit(0)).alias(f"_{new}") for new in sums],
+    )
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols] + [F.col("_piece") == F.col("_of_piece")]
+    joined = within.join(totals, same)
+    return joined.select(*df.columns, *[(F.col(new) + F.col(f"_{new}")).alias(new) for new in sums])

@@ -185,7 +185,7 @@ def classify_order_lines(order_lines: DataFrame, zone: str = DEFAULT_TIME_ZONE)
     texto = F.col("texto")
     # Field texts as the order reader splits them (quotes removed, empty
     # fields null), and the typed parse the clean output keeps.
-    raw = F.from_csv(texto, ", ".join(f"`_f{i}` string" for i in range(7)), {"sep": ";"})
+    raw = F.from_csv(texto, ", ".join(f"`_f{i}` string" for i in range(7)), csv_options(zone))
     parsed = F.from_csv(texto, ddl(ORDERS_SCHEMA), csv_options(zone))
 
     def field(i):

@@ -26,8 +26,11 @@ ORDER_TIME_FORMAT = (
 
 
 def csv_options(zone: str = DEFAULT_TIME_ZONE) -> dict:
-    """Reader options of the order files: ';' separator, zone-less times in `zone`."""
-    return {"sep": ";", "timeZone": zone, "timestampFormat": ORDER_TIME_FORMAT}
+    """Reader options of the order files: ';' separator, zone-less times in `zone`.
+
+    Two double quotes within a quoted field are one, and a backslash is text.
+    """
+    return {"sep": ";", "escape": '"', "timeZone": zone, "timestampFormat": ORDER_TIME_FORMAT}
 
 
 def file_month(arquivo: Column) -> Column:
