@@ -113,3 +113,23 @@ def with_sums_before(df: DataFrame, group_cols: Sequence[str], order_col: str, s
     same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols] + [F.col("_piece") == F.col("_of_piece")]
     joined = within.join(totals, same)
     return joined.select(*df.columns, *[(F.col(new) + F.col(f"_{new}")).alias(new) for new in sums])
+
+
+def with_next(df: DataFrame, group_cols: Sequence[str], order_col: str, value_col: str, next_col: str) -> DataFrame:
+    """Append the least `value_col` among the group's rows with a greater `order_col` (a bigint).
+
+    With values that start with `order_col` this is the next event. Each piece of a
+    group knows its own values and the least one of the pieces after it, so no pairs
+    are made.
+    """
+    pieces = in_pieces(df, [*group_cols, order_col])
+    # Greatest first, so that what follows is what the window has already seen.
+    seen = Window.partitionBy(*group_cols, "_piece").orderBy(F.desc(order_col)).rangeBetween(Window.unboundedPreceding, -1)
+    within = pieces.withColumn("_within", F.min(value_col).over(seen))
+    least = pieces.groupBy(*group_cols, "_piece").agg(F.min(value_col).alias("_least"))
+    after = Window.partitionBy(*group_cols).orderBy(F.desc("_piece")).rowsBetween(Window.unboundedPreceding, -1)
+    least = least.select(
+        *[F.col(g).alias(f"_of_{g}") for g in group_cols], F.col("_piece").alias("_of_piece"), F.min("_least").over(after).alias("_after")
+    )
+    same = [F.col(g).eqNullSafe(F.col(f"_of_{g}")) for g in group_cols] + [F.col("_piece") == F.col("_of_piece")]
+    return within.join(least, same).select(*df.columns, F.coalesce("_within", "_after").alias(next_col))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from orderpay.functions.time import local_date
 from orderpay.operators.dedup import distinct_rows
-from orderpay.operators.ranking import in_pieces, with_sums_before
+from orderpay.operators.ranking import with_next, with_sums_before
 from orderpay.plans.analytics import declined_legitimate
 from orderpay.plans.steps import PROCESSING_TIME_DUCKDB, with_processing_time
 from orderpay.schemas import DEFAULT_TIME_ZONE
@@ -109,8 +109,7 @@ def retry_funnel_by_method(payments: DataFrame, zone: str = DEFAULT_TIME_ZONE) -
     same order, and by which method the customer then paid.
 
     A decline's recovery is the earliest later approval; of several at one time the
-    method smallest by bytes counts, null last. Each piece of an order knows its own
-    approvals and the first one of the pieces after it, so no pairs are made.
+    method smallest by bytes counts, null last.
     """
     timed = timed_attempts(payments, zone).where(F.col("id_pedido").isNotNull())
     at = F.unix_micros("processado_em").alias("_at")
@@ -121,18 +120,9 @@ def retry_funnel_by_method(payments: DataFrame, zone: str = DEFAULT_TIME_ZONE) -
     )
     approvals = timed.where("status").select("id_pedido", at, "forma_pagamento").groupBy("id_pedido", "_at").agg(F.min(approval).alias("_approval"))
     events = declines.withColumn("_approval", F.lit(None).cast(empty)).unionByName(approvals, allowMissingColumns=True)
-    pieces = in_pieces(events, ["id_pedido", "_at"])
-
-    # Latest first, so that what follows is what the window has already seen.
-    later = Window.partitionBy("id_pedido", "_piece").orderBy(F.desc("_at")).rangeBetween(Window.unboundedPreceding, -1)
-    within = pieces.withColumn("_next", F.min("_approval").over(later)).where("recusas > 0")
-    after = Window.partitionBy("_id").orderBy(F.desc("_of")).rowsBetween(Window.unboundedPreceding, -1)
-    firsts = pieces.groupBy(F.col("id_pedido").alias("_id"), F.col("_piece").alias("_of")).agg(F.min("_approval").alias("_first"))
-    firsts = firsts.withColumn("_first", F.min("_first").over(after))
-    joined = within.join(firsts, (F.col("id_pedido") == F.col("_id")) & (F.col("_piece") == F.col("_of")))
-    found = F.coalesce("_next", "_first")
-    funnel = joined.groupBy(
-        "forma_recusada", found.isNotNull().alias("recuperada"), found.getField("forma").alias("forma_aprovada")
+    followed = with_next(events, ["id_pedido"], "_at", "_approval", "_next").where("recusas > 0")
+    funnel = followed.groupBy(
+        "forma_recusada", F.col("_next").isNotNull().alias("recuperada"), F.col("_next.forma").alias("forma_aprovada")
     ).agg(F.sum("recusas").alias("recusas"))
     return funnel.withColumn("parcela", F.col("recusas") / F.sum("recusas").over(Window.partitionBy("forma_recusada")))
 

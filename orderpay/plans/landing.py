@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from orderpay.functions.text import count_csv_fields
 from orderpay.functions.time import local_date, month_index
@@ -258,10 +259,11 @@ def _split_write(classified: DataFrame, data_cols, path: str) -> None:
     write_table(rows, path, partition_by=["destino"])
 
 
-def read_clean(spark: SparkSession, path: str, data_cols) -> DataFrame:
+def read_clean(spark: SparkSession, path: str, data_schema: StructType) -> DataFrame:
     """The clean, parsed lines of a quarantine folder (partition pruning reads
-    only the clean sub-folder)."""
-    return read_back(spark, path).where(F.col("destino") == CLEAN).select("arquivo", "linha", *data_cols)
+    only the clean sub-folder); no rows when there was no clean line."""
+    schema = f"arquivo STRING, linha BIGINT, {ddl(data_schema)}, destino STRING"
+    return spark.read.schema(schema).parquet(path).where(F.col("destino") == CLEAN).drop("destino")
 
 
 def read_quarantined(spark: SparkSession, path: str) -> DataFrame:

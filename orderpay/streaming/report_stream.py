@@ -18,11 +18,11 @@ executor heap.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderpay.operators.columns import report_columns, with_order_total
 from orderpay.operators.filters import filter_order_year, filter_payment_outcome
-from orderpay.operators.joins import join_orders_payments
 from orderpay.schemas import (
     DEFAULT_APPROVED,
     DEFAULT_FRAUD,
@@ -45,6 +45,9 @@ def stream_session(spark: SparkSession, state_partitions: int | None) -> SparkSe
     return session
 
 
+# How many ways the attempts of one order are dealt in the join's state.
+JOIN_SHARES = 4
+
 # By default a file stream ignores files more than a week older than the newest
 # one it has seen, and forgets their names. Exports land monthly and late, so
 # every file must stay eligible and remembered.
@@ -75,9 +78,17 @@ def report_stream(
     approved: bool = DEFAULT_APPROVED,
     fraud: bool = DEFAULT_FRAUD,
     zone: str = DEFAULT_TIME_ZONE,
+    shares: int = JOIN_SHARES,
 ) -> DataFrame:
-    """Report rows of two streams (or a stream and a table), unsorted."""
-    pairs = join_orders_payments(filter_order_year(orders, year, zone), filter_payment_outcome(payments, approved, fraud))
+    """Report rows of two streams (or a stream and a table), unsorted.
+
+    One order can hold a tenth of all attempts. Attempts are dealt over `shares` and
+    each order is repeated once for each, so that its state spans several partitions.
+    """
+    orders, payments = filter_order_year(orders, year, zone), filter_payment_outcome(payments, approved, fraud)
+    share = F.pmod(F.xxhash64("valor_pagamento", "data_processamento"), F.lit(shares)).cast("int")
+    orders = orders.withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1))))
+    pairs = payments.withColumn("_share", share).join(orders, ["id_pedido", "_share"])
     return report_columns(with_order_total(pairs))
 
 

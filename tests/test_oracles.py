@@ -6,7 +6,7 @@ import collections
 
 import pytest
 
-from orderpay.plans import analytics, landing, outputs, reconciliation, report, steps
+from orderpay.plans import analytics, attempts, customers, landing, monthly_close, outputs, reconciliation, report, steps
 from tests.conftest import byte_key, duckdb_views, norm, rows_of
 
 CASES = [
@@ -49,6 +49,17 @@ CASES = [
     ("payment_amount_mismatch", reconciliation.payment_amount_mismatch_query, reconciliation.PAYMENT_AMOUNT_MISMATCH_SQL),
     ("customer_decline_share", reconciliation.customer_decline_share_query, reconciliation.CUSTOMER_DECLINE_SHARE_SQL),
     ("recovery_after_decline", reconciliation.recovery_after_decline_query, reconciliation.RECOVERY_AFTER_DECLINE_SQL),
+    ("card_testing_bursts", attempts.card_testing_bursts_query, attempts.CARD_TESTING_BURSTS_SQL),
+    ("retry_funnel_by_method", attempts.retry_funnel_by_method_query, attempts.RETRY_FUNNEL_BY_METHOD_SQL),
+    ("decline_streaks_by_customer", attempts.decline_streaks_by_customer_query, attempts.DECLINE_STREAKS_BY_CUSTOMER_SQL),
+    ("legitimate_decline_rate_baseline", attempts.legitimate_decline_rate_baseline_query, attempts.LEGITIMATE_DECLINE_RATE_BASELINE_SQL),
+    ("fraud_score_auc_by_method", attempts.fraud_score_auc_by_method_query, attempts.FRAUD_SCORE_AUC_BY_METHOD_SQL),
+    ("monthly_revenue_reconciliation", reconciliation.monthly_revenue_reconciliation_query, reconciliation.MONTHLY_REVENUE_RECONCILIATION_SQL),
+    ("orphan_payment_matches", reconciliation.orphan_payment_matches_query, reconciliation.ORPHAN_PAYMENT_MATCHES_SQL),
+    ("landing_month_close", monthly_close.landing_month_close_query, monthly_close.LANDING_MONTH_CLOSE_SQL),
+    ("customer_rfm_scores", customers.customer_rfm_scores_query, customers.CUSTOMER_RFM_SCORES_SQL),
+    ("customer_return_after_decline", customers.customer_return_after_decline_query, customers.CUSTOMER_RETURN_AFTER_DECLINE_SQL),
+    ("declined_orders_bought_again", customers.declined_orders_bought_again_query, customers.DECLINED_ORDERS_BOUGHT_AGAIN_SQL),
 ]
 
 SORTED = {
@@ -56,6 +67,7 @@ SORTED = {
     "approved_fraud_report": ["uf", "forma_pagamento", "data_criacao"],
     "declined_legitimate_report_dedup": ["uf", "forma_pagamento", "data_criacao"],
     "sort_report": ["uf", "forma_pagamento", "data_criacao"],
+    "landing_month_close": ["uf", "forma_pagamento", "data_criacao"],
 }
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderpay.functions.time import parse_processing_time, utc_text
 from orderpay.operators.ranking import number_within_groups
 from orderpay.plans import analytics, landing
-from orderpay.schemas import ORDER_COLUMNS
+from orderpay.schemas import ORDER_COLUMNS, ORDERS_SCHEMA
 from orderpay.sources.lines import parse_order_lines
 from orderpay.sources.tables import read_order_lines, read_orders, read_payment_lines, read_payments
 from tests.conftest import byte_key
@@ -310,7 +310,7 @@ def test_quarantine_folders_split_every_line(spark, sf, scratch):
     lines = read_order_lines(spark, sf)
     out = os.path.join(scratch, "q")
     landing.quarantine_orders(lines, out)
-    clean = landing.read_clean(spark, out, ORDER_COLUMNS)
+    clean = landing.read_clean(spark, out, ORDERS_SCHEMA)
     bad = landing.read_quarantined(spark, out)
     data = lines.where((F.col("linha") != 1) & (F.col("texto") != ""))
     keys = lambda df: {(r.arquivo, r.linha) for r in df.select("arquivo", "linha").collect()}
