@@ -107,9 +107,8 @@ def expansion_lengths(grammar: Grammar) -> np.ndarray:
         lengths = new
 
 
-def expand(grammar: Grammar) -> np.ndarray:
-    """The ids that the symbols stand for."""
-    symbols = grammar.symbols
+def _unfold(grammar: Grammar, symbols: np.ndarray) -> np.ndarray:
+    """The ids that a few symbols stand for, one level of the grammar after another."""
     while len(at := np.flatnonzero(symbols >= grammar.base)):
         pair = grammar.rules[symbols[at] - grammar.base]
         twice = np.ones(len(symbols), np.int64)
@@ -120,10 +119,25 @@ def expand(grammar: Grammar) -> np.ndarray:
     return symbols
 
 
+def expand(grammar: Grammar) -> np.ndarray:
+    """The ids that all symbols stand for."""
+    if not len(grammar.rules):
+        return grammar.symbols
+    # The ids of each rule lie one after another, then the symbols, for those that are ids themselves.
+    lengths = expansion_lengths(grammar)
+    known = np.concatenate([_unfold(grammar, grammar.rules.ravel()), grammar.symbols])
+    rule = grammar.symbols.astype(np.int64) - grammar.base
+    is_rule, rule = rule >= 0, np.maximum(rule, 0)
+    size = np.where(is_rule, lengths[rule], 1)
+    begin = np.where(is_rule, (np.cumsum(lengths) - lengths)[rule], len(known) - len(rule) + np.arange(len(rule)))
+    ends = np.cumsum(size)
+    return known[np.repeat(begin - (ends - size), size) + np.arange(size.sum())]
+
+
 def expand_part(grammar: Grammar, lengths: np.ndarray, begin: int, end: int) -> np.ndarray:
     """The ids from position `begin` up to `end`, expanding only the symbols that cover them."""
     rule = grammar.symbols.astype(np.int64) - grammar.base
     ends = np.cumsum(np.where(rule < 0, 1, lengths[np.maximum(rule, 0)] if len(lengths) else 1))
     first, last = np.searchsorted(ends, [begin, end - 1], "right")
     before = int(ends[first - 1]) if first else 0
-    return expand(grammar._replace(symbols=grammar.symbols[first : last + 1]))[begin - before : end - before]
+    return _unfold(grammar, grammar.symbols[first : last + 1])[begin - before : end - before]

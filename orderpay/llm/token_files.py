@@ -22,6 +22,8 @@ from orderpay.session import remove_work_dir, work_dir
 
 END = 2
 BLOCK_CHARS = 3_000_000
+# Words that a worker remembers, about 150 bytes each.
+KNOWN_WORDS = 1_000_000
 BLOCK_SCHEMA = (
     "part long, position long, n_tokens long, doc_ids array<long>, doc_tokens array<long>, "
     "base long, rules binary, lengths binary, symbols binary"
@@ -38,7 +40,7 @@ def write_token_files(documents: DataFrame, tokenizer: str, path: str, end: int
 
     @tidy
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, position = encoder_of(tokenizer), TaskContext.get().partitionId(), 0
+        encoder, part, position = encoder_of(tokenizer, KNOWN_WORDS), TaskContext.get().partitionId(), 0
         for batch in batches:
             texts = batch["text"].to_pylist()
             for begin, stop in pieces(texts, BLOCK_CHARS):

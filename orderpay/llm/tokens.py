@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gc
 import os
+import re
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import chain
@@ -12,6 +14,8 @@ import numpy as np
 VOCABULARY = "word_bpe_49k.json"
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 LATIN_END = "\u0250"
+# Latin letters with punctuation after them; the dotted capital I has two characters in lower case.
+_SIMPLE = re.compile(f"([A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u024f]+)([{re.escape(MARKS)}]*)")
 
 
 def _spelled() -> list[str]:
@@ -86,25 +90,35 @@ class Encoder:
         """The ids of each word. Most are Latin letters, perhaps with punctuation
         after them, which takes a quarter of the time of a full encoding."""
         texts = [w.decode("utf-8", "replace") for w in words]
-        cores = [t.rstrip(MARKS) if self.plain else "" for t in texts]
-        simple = [c.isalpha() and max(c) < LATIN_END and "\u0130" not in c for c in cores]
+        simple = [_SIMPLE.fullmatch(t) for t in texts] if self.plain else [None] * len(texts)
         rest = iter(self._full([t for t, s in zip(texts, simple) if not s]))
         known: dict[str, list[int]] = {}
-        for text, core, is_simple in zip(texts, cores, simple):
-            if not is_simple:
+        for found in simple:
+            if not found:
                 yield next(rest)
                 continue
-            marks = text[len(core) :]
-            if marks and marks not in self.marks:
-                self.marks[marks] = self._full([marks])[0]
+            core, marks = found.groups()
             core = core.lower()
-            if core not in known:
-                known[core] = self._plain(core)
-            yield known[core] + self.marks[marks]
+            ids = known.get(core)
+            if ids is None:
+                ids = known[core] = self._plain(core)
+            if marks:
+                if marks not in self.marks:
+                    self.marks[marks] = self._full([marks])[0]
+                ids = ids + self.marks[marks]
+            yield ids
 
     def _learn(self, words: list[bytes]) -> None:
-        made = list(self._ids_of(words))
         known = len(self.numbers) - len(words)
+        # So many new lists, none of them in a cycle, would set off garbage
+        # collection again and again, for a sixth of the time.
+        collects = gc.isenabled()
+        gc.disable()
+        try:
+            made = list(self._ids_of(words))
+        finally:
+            if collects:
+                gc.enable()
         starts = self.used + np.concatenate([[0], np.cumsum(np.fromiter(map(len, made), np.int64, len(made)))])
         while starts[-1] > len(self.ids):
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
@@ -147,6 +161,6 @@ class Encoder:
 
 
 @lru_cache(maxsize=1)
-def encoder_of(path: str) -> Encoder:
+def encoder_of(path: str, limit: int = 400_000) -> Encoder:
     """The encoder of a tokenizer file. A worker process keeps it, with the words it has learned, for its next tasks."""
-    return Encoder(path)
+    return Encoder(path, limit)
