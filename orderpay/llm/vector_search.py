@@ -4,24 +4,32 @@ Each unit vector is rotated at random and kept as the signs of its components
 plus one correction scalar, its inner product with the direction of those signs.
 That gives an unbiased estimate of any inner product and a bound on its error
 (Gao and Long, "RaBitQ", 2024). Only vectors whose upper bound reaches the k-th
-best lower bound are compared exactly.
+best neighbour known so far are compared exactly.
+
+The vectors stay where they are read. Queries come to them in rounds of bounded
+size, and a task hands on k rows for each query, however many vectors it has seen.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderpay.llm.frames import cut_lineage, table
+from orderpay.llm.frames import cut_lineage, table, tidy
 
-BLOCK = 8192
-# Deviations that the error bound allows for; beyond 4 lies one estimate in 16,000.
-DEVIATIONS = 4.0
+# Vectors and queries that are compared at once.
+BLOCK, ASKED = 8192, 64
+# Queries that go to every task in one round.
+ROUND_BYTES = 64_000_000
+# Deviations that the error bound allows for, a little more than the paper's 1.9.
+DEVIATIONS = 2.0
 
 
 def rotation(size: int) -> np.ndarray:
@@ -36,86 +44,127 @@ def codes_of(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def bounds(codes: np.ndarray, scalars: np.ndarray, queries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Estimated inner products of each code (row) with each rotated unit query, and their error."""
+    """Estimated inner products of each rotated unit query (row) with each code, and their error."""
     size = queries.shape[1]
     signs = np.unpackbits(codes, axis=1, count=size).astype(np.float32) * 2 - 1
-    estimate = signs @ queries.T / (np.sqrt(size) * scalars[:, None])
-    error = DEVIATIONS * np.sqrt(np.maximum(1 - scalars**2, 0)) / scalars / np.sqrt(max(size - 1, 1))
-    return estimate, error[:, None]
-
-
-def _nearest(k: int) -> "callable":
-    def unpacked(ids: bytes, vectors: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        ids = np.frombuffer(ids, np.int64)
-        own = np.frombuffer(vectors, np.float64).reshape(len(ids), -1)
-        return ids, own, np.sqrt((own * own).sum(axis=1))
-
+    estimate = queries @ signs.T / (np.sqrt(size) * scalars)
+    # The last term covers the rounding of single precision.
+    error = DEVIATIONS * np.sqrt(np.maximum(1 - scalars**2, 0)) / scalars / np.sqrt(max(size - 1, 1)) + 1e-5
+    return estimate, error
+
+
+class Vectors:
+    """Vectors of one length with their ids, norms and rotated directions."""
+
+    def __init__(self, ids: np.ndarray, values: np.ndarray):
+        self.ids, self.values = ids, values
+        self.norms = np.sqrt((values * values).sum(axis=1))
+        self.rotated = (values / self.norms[:, None]).astype(np.float32) @ rotation(values.shape[1])
+
+
+def by_length(rows: pa.RecordBatch | pa.Table, most: int | None = None) -> Iterator[Vectors]:
+    """The vectors of each length, `most` at a time."""
+    sizes = pc.list_value_length(rows["vector"]).to_numpy()
+    for size in np.unique(sizes):
+        own = rows.filter(pa.array(sizes == size))
+        for begin in range(0, own.num_rows, most or own.num_rows):
+            part = own.slice(begin, most)
+            yield Vectors(part["vec_id"].to_numpy(), pc.list_flatten(part["vector"]).to_numpy().reshape(-1, size))
+
+
+class Best:
+    """The k best neighbours of each query so far; equal rows count once."""
+
+    def __init__(self, queries: Vectors, k: int):
+        self.queries, self.k = queries, k
+        self.scores = np.full((len(queries.ids), k), -np.inf)
+        self.ids = np.zeros((len(queries.ids), k), np.int64)
+
+    def offer(self, begin: int, query: np.ndarray, vectors: Vectors, row: np.ndarray) -> None:
+        """Compare pairs of a query, counted from `begin`, and a vector exactly."""
+        asked, own = self.queries, slice(begin, begin + ASKED)
+        other = vectors.ids[row] != asked.ids[begin + query]
+        query, row = query[other], row[other]
+        product = np.einsum("ij,ij->i", vectors.values[row], asked.values[begin + query])
+        score = product / (vectors.norms[row] * asked.norms[begin + query])
+        good = score >= self.scores[begin + query, -1]
+        held = self.scores[own]
+        query = np.concatenate([np.repeat(np.arange(len(held)), self.k), query[good]])
+        score = np.concatenate([held.ravel(), score[good]])
+        ids = np.concatenate([self.ids[own].ravel(), vectors.ids[row[good]]])
+        order = np.lexsort((ids, -score, query))
+        query, score, ids = query[order], score[order], ids[order]
+        fresh = np.append(True, (query[1:] != query[:-1]) | (score[1:] != score[:-1]) | (ids[1:] != ids[:-1]))
+        query, score, ids = query[fresh], score[fresh], ids[fresh]
+        rank = np.arange(len(query)) - np.searchsorted(query, query)
+        top = rank < self.k
+        held[:] = -np.inf
+        held[query[top], rank[top]] = score[top]
+        self.ids[own][query[top], rank[top]] = ids[top]
+
+    def search(self, vectors: Vectors) -> None:
+        codes, scalars = codes_of(vectors.rotated)
+        for begin in range(0, len(self.queries.ids), ASKED):
+            estimate, error = bounds(codes, scalars, self.queries.rotated[begin : begin + ASKED])
+            if np.isinf(self.scores[begin : begin + ASKED, -1]).any():
+                # The most promising vectors give a first bar for the others.
+                few = min(4 * self.k, len(codes))
+                first = np.argpartition(-estimate, few - 1, axis=1)[:, :few]
+                self.offer(begin, np.repeat(np.arange(len(first)), few), vectors, first.ravel())
+            bar = self.scores[begin : begin + ASKED, -1:]
+            query, row = np.nonzero(estimate + error >= bar)
+            self.offer(begin, query, vectors, row)
+
+
+def _search(sent: Broadcast, k: int) -> "callable":
+    @tidy
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        best = {q.values.shape[1]: Best(q, k) for q in by_length(sent.value)}
         for batch in batches:
-            for row in range(batch.num_rows):
-                value = lambda name: batch[name][row].as_py()
-                ids, own, norms = unpacked(value("ids"), value("vectors"))
-                query_ids, asked, query_norms = unpacked(value("query_ids"), value("query_vectors"))
-                turn = rotation(own.shape[1])
-                codes, scalars = codes_of((own / norms[:, None]).astype(np.float32) @ turn)
-                rotated = (asked / query_norms[:, None]).astype(np.float32) @ turn
-                found = []
-                for q in range(0, len(rotated), 256):
-                    estimate, error = bounds(codes, scalars, rotated[q : q + 256])
-                    # A query may lie in this block itself, hence one more than k.
-                    enough = max(len(ids) - k - 1, 0)
-                    least = np.partition(estimate - error, enough, axis=0)[enough]
-                    for i in range(estimate.shape[1]):
-                        near = np.flatnonzero((estimate[:, i] + error[:, 0] >= least[i]) & (ids != query_ids[q + i]))
-                        exact = (own[near] * asked[q + i]).sum(axis=1) / (norms[near] * query_norms[q + i])
-                        best = np.lexsort((ids[near], -exact))[:k]
-                        found.append((np.full(len(best), query_ids[q + i]), ids[near][best], exact[best]))
-                columns = [pa.array(np.concatenate(c)) for c in zip(*found)]
-                yield pa.RecordBatch.from_arrays(columns, names=["query_id", "vec_id", "score"])
+            for vectors in by_length(batch, BLOCK):
+                if vectors.values.shape[1] in best:
+                    best[vectors.values.shape[1]].search(vectors)
+        for found in best.values():
+            query, rank = np.nonzero(found.scores > -np.inf)
+            columns = [found.queries.ids[query], found.ids[query, rank], found.scores[query, rank]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["query_id", "vec_id", "score"])
 
     return task
 
 
-def _packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One row for each block of vectors that arrives together."""
-    for batch in batches:
-        sizes = pc.list_value_length(batch["vector"]).to_numpy()
-        for size in np.unique(sizes):
-            rows = batch.filter(pa.array(sizes == size))
-            for begin in range(0, rows.num_rows, BLOCK):
-                part = rows.slice(begin, BLOCK)
-                vectors = part["vector"].flatten().to_numpy()
-                yield pa.RecordBatch.from_pylist(
-                    [{"size": int(size), "ids": part["vec_id"].to_numpy().tobytes(), "vectors": vectors.tobytes()}]
-                )
+def usable(vectors: DataFrame) -> DataFrame:
+    """vec_id and the vector in double precision of the rows that can be compared."""
+    value = F.transform("embedding", lambda x: x.cast("double"))
+    return vectors.select(F.col("vec_id").cast("long"), value.alias("vector")).where(
+        F.col("vec_id").isNotNull()
+        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+        & F.exists("vector", lambda x: x != 0)
+    )
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The k nearest vectors of each query: query_id, rank, vec_id, score.
 
     Both tables need vec_id and embedding. `score` is the cosine of the original
-    vectors in double precision; ties go to the smaller vec_id, and a query
-    never finds its own id. Vectors that are null, zero or hold a null or
-    non-finite component take no part, nor do rows without vec_id. Vectors are
-    compared with queries of the same length. Every block of queries meets every
-    block of vectors once, and a task hands on k rows for each query.
+    vectors in double precision; ties go to the smaller vec_id, a query never
+    finds its own id, and rows that repeat count once. Vectors that are null,
+    zero or hold a null or non-finite component take no part, nor do rows without
+    vec_id. Vectors are compared with queries of the same length. Each round of
+    queries reads the vectors once and leaves its k rows a query in the
+    checkpoint folder.
     """
-    value = F.transform("embedding", lambda x: x.cast("double"))
-    usable = (
-        F.col("vec_id").isNotNull()
-        & F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-        & F.exists("vector", lambda x: x != 0)
-    )
-    blocks = lambda df: df.select(F.col("vec_id").cast("long"), value.alias("vector")).where(usable).mapInArrow(
-        _packed, "size long, ids binary, vectors binary"
-    )
-    asked = cut_lineage(blocks(queries).select("size", F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")))
-    # The pairs of blocks: few rows, each a fixed amount of work for one task.
-    pairs = blocks(vectors).join(asked, "size")
-    found = pairs.repartition(F.xxhash64("ids", "query_ids")).mapInArrow(_nearest(k), "query_id long, vec_id long, score double")
+    spark, vectors, queries = vectors.sparkSession, usable(vectors), usable(queries)
+    total = queries.agg(F.sum(8 * F.size("vector") + 8)).first()[0] or 0
+    rounds = max(-(-total // ROUND_BYTES), 1)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    results = []
+    for number in range(rounds):
+        sent = spark.sparkContext.broadcast(queries.where(F.pmod(F.xxhash64("vec_id"), F.lit(rounds)) == number).toArrow())
+        found = vectors.mapInArrow(_search(sent, k), "query_id long, vec_id long, score double").distinct()
+        ranked = found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+        results.append(cut_lineage(ranked.select("query_id", "rank", "vec_id", "score")))
+        sent.destroy()
+    return reduce(DataFrame.union, results)
 
 
 def nearest_query(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,6 +20,7 @@ def brute(rows, queries, k):
 
 def test_exact_neighbours_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(vector_search, "BLOCK", 70)
+    monkeypatch.setattr(vector_search, "ROUND_BYTES", 3000)  # several rounds of queries
     rng = np.random.default_rng(1)
     centres = rng.normal(size=(6, 24))
     made = (centres[rng.integers(0, 6, 400)] + rng.normal(size=(400, 24)) * 0.7).astype(np.float32)
@@ -27,7 +28,7 @@ def test_exact_neighbours_and_odd_vectors(spark, monkeypatch):
     rows = [(i, v.tolist(), "s", "i") for i, v in enumerate(made)]
     odd = [None, [], [0.0] * 24, [float("nan")] * 24, [None] + [1.0] * 23, [float("inf")] * 24, [1.0, 2.0]]
     rows += [(1000 + i, v, None, None) for i, v in enumerate(odd)] + [(None, [1.0] * 24, None, None)]
-    vectors = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    vectors = spark.createDataFrame(rows + rows[:60], SCHEMA).repartition(3)  # repeated rows count once
     got = nearest(vectors, vectors.where("vec_id % 10 = 0"), 5).collect()
     want = list(brute(rows, {i for i in range(0, 2000, 10)}, 5))
     found = {(r.query_id, r.vec_id) for r in got}
