@@ -8,6 +8,7 @@ stands for every copy, and a hash join with the known digests names the licence.
 from __future__ import annotations
 
 from importlib.resources import files
+from itertools import product
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,7 +56,47 @@ def published() -> tuple[tuple[str, str], ...]:
     return tuple(found)
 
 
-# Licence texts and the usual one-line notices, with their SPDX identifiers.
+# The names that one-line notices give a licence, besides its SPDX identifier.
+NAMES = {
+    "0BSD": ("Zero-Clause BSD", "BSD Zero Clause"),
+    "AGPL-3.0-only": ("GNU Affero General Public License, version 3", "GNU AGPLv3", "AGPLv3", "AGPL-3.0"),
+    "Apache-2.0": ("Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0", "Apache-2.0"),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD", "Modified BSD"),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "Boost Software License 1.0"),
+    "CC-BY-4.0": ("CC BY 4.0", "Creative Commons Attribution 4.0 International"),
+    "CC-BY-NC-4.0": ("CC BY-NC 4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
+    "CC-BY-SA-4.0": ("CC BY-SA 4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
+    "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
+    "GPL-2.0-only": ("GNU General Public License, version 2", "GNU GPLv2", "GPLv2", "GPL-2.0"),
+    "GPL-3.0-only": ("GNU General Public License, version 3", "GNU GPLv3", "GPLv3", "GPL-3.0"),
+    "ISC": (),
+    "LGPL-2.1-only": ("GNU Lesser General Public License, version 2.1", "GNU LGPLv2.1", "LGPLv2.1", "LGPL-2.1"),
+    "LGPL-3.0-only": ("GNU Lesser General Public License, version 3", "GNU LGPLv3", "LGPLv3", "LGPL-3.0"),
+    "MIT": ("Expat",),
+    "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0"),
+    "Unlicense": (),
+    "Zlib": (),
+}
+SUBJECTS = ("", "This work is ", "This project is ", "This software is ", "This program is ", "This library is ", "This code is ", "This file is ")
+GRANTS = ("licensed under", "released under", "distributed under", "published under", "available under")
+
+
+def notices() -> tuple[tuple[str, str], ...]:
+    """One-line notices for every licence in `NAMES`: the SPDX tag and the usual sentences."""
+    found = []
+    for license_id, names in NAMES.items():
+        found.append((license_id, f"SPDX-License-Identifier: {license_id}"))
+        for name in dict.fromkeys((license_id, *names)):
+            endings = (name,) if "License" in name else (name, f"{name} License")
+            found += [
+                (license_id, f"{subject}{grant} {terms}{the}{ending}")
+                for subject, grant, terms, the, ending in product(SUBJECTS, GRANTS, ("", "the terms of "), ("", "the "), endings)
+            ]
+    return tuple(found)
+
+
+# Licence texts and one-line notices, with their SPDX identifiers.
 KNOWN = (
     (
         "MIT",
@@ -81,10 +122,7 @@ granted, provided that the above copyright notice and this permission notice app
 granted.\n"""
         + _WARRANTY,
     ),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("MIT", "Released under the MIT License."),
+    *notices(),
     *published(),
 )
 
