@@ -21,8 +21,8 @@ MOST_BAD = 0.5
 DEVIATIONS = 1.64
 # Bounds of a prior's weight, in labelled pages.
 WEIGHTS = (2.0, 1000.0)
-# Suffixes of two labels under which domains are registered.
-DOUBLE_SUFFIXES = ("ac.uk", "co.jp", "co.uk", "com.au", "com.br", "gov.uk", "org.br", "org.uk")
+# Under country suffixes, labels like these mark a suffix of two labels, such as co.uk or com.br.
+SECOND_LEVELS = ("ac", "co", "com", "edu", "gob", "gov", "go", "mil", "ne", "net", "or", "org")
 
 
 class Rule(NamedTuple):
@@ -52,14 +52,22 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
-def suffix_of(host: Column) -> Column:
+def suffix_of(host: Column, suffixes: Sequence[str] = ()) -> Column:
+    """The longest ending under which domains are registered: one of `suffixes`, a country's such as co.uk, or the last label."""
     two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*DOUBLE_SUFFIXES), two).otherwise(F.substring_index(host, ".", -1))
+    found = F.when(two.rlike(rf"^(?:{'|'.join(SECOND_LEVELS)})\.[a-z]{{2}}$"), two).otherwise(F.substring_index(host, ".", -1))
+    labels = lambda suffix: suffix.count(".") + 1
+    for count in sorted({labels(s) for s in suffixes}):
+        ending = F.substring_index(host, ".", -count)
+        known = ending.isin(*(s for s in suffixes if labels(s) == count))
+        found = F.when(known & (F.length(ending) > F.length(found)), ending).otherwise(found)
+    return found
 
 
-def domain_of(host: Column) -> Column:
-    two = F.substring_index(host, ".", -2)
-    return F.when(two.isin(*DOUBLE_SUFFIXES), F.substring_index(host, ".", -3)).otherwise(two)
+def domain_of(host: Column, suffix: Column) -> Column:
+    """The suffix with the label before it, or the host if that is all there is."""
+    label = F.substring_index(F.substring(host, F.lit(1), F.length(host) - F.length(suffix) - 1), ".", -1)
+    return F.when(F.length(host) > F.length(suffix), F.concat_ws(".", label, suffix)).otherwise(host)
 
 
 def rule_of(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
@@ -98,17 +106,20 @@ def _shrunk(children: DataFrame, parents: DataFrame, on: str) -> DataFrame:
     return joined.withColumn("share", (F.col("bad") + F.col("prior") * F.col("weight")) / (F.col("n") + F.col("weight")))
 
 
-def host_reputation(outcomes: DataFrame) -> DataFrame:
+def host_reputation(outcomes: DataFrame, suffixes: Sequence[str] = ()) -> DataFrame:
     """One row per host: host, n, bad, share, bound.
 
     `outcomes` has a row for each page: host and `bad`, null if the page has no
     label. `share` is the posterior mean of the bad share and `bound` its lower
     bound. Hosts without labelled pages get what their domain lets expect.
+    `suffixes` names further endings under which domains are registered, such as
+    `github.io`.
     """
     hosts = outcomes.groupBy("host").agg(
         F.count("bad").alias("n"), F.coalesce(F.sum(F.col("bad").cast("long")), F.lit(0)).alias("bad")
     )
-    hosts = cut_lineage(hosts.withColumns({"domain": domain_of(F.col("host")), "suffix": suffix_of(F.col("host"))}))
+    hosts = hosts.withColumn("suffix", suffix_of(F.col("host"), suffixes))
+    hosts = cut_lineage(hosts.withColumn("domain", domain_of(F.col("host"), F.col("suffix"))))
     sums = [F.sum("n").alias("n"), F.sum("bad").alias("bad")]
     domains = hosts.groupBy("suffix", "domain").agg(*sums)
     suffixes = domains.groupBy("suffix").agg(*sums)
@@ -121,16 +132,18 @@ def host_reputation(outcomes: DataFrame) -> DataFrame:
     return hosts.select("host", "n", "bad", "share", F.greatest(F.col("share") - DEVIATIONS * deviation, F.lit(0.0)).alias("bound"))
 
 
-def filter_urls(pages: DataFrame, rules: Sequence[Rule] = RULES, most_bad: float = MOST_BAD) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: Sequence[Rule] = RULES, most_bad: float = MOST_BAD, suffixes: Sequence[str] = ()
+) -> DataFrame:
     """One row per page: page_id, host, path, rule, verdict, bad_share.
 
     `pages` has page_id, url and `bad` (true, false or null if not labelled). The
     longest fitting rule decides; where none fits, the host's reputation does. A
     URL that is null or has no :// has an empty host and path, which form a host
-    of their own.
+    of their own. `suffixes` is as in `host_reputation`.
     """
     pages = pages.select("page_id", host_of(F.col("url")).alias("host"), path_of(F.col("url")).alias("path"), "bad")
-    reputation = host_reputation(pages.select("host", "bad")).select("host", F.col("share").alias("bad_share"), "bound")
+    reputation = host_reputation(pages.select("host", "bad"), suffixes).select("host", F.col("share").alias("bad_share"), "bound")
     judged = pages.join(reputation, "host").withColumn("found", rule_of(F.col("host"), F.col("path"), rules))
     own = F.when(F.col("bound") > most_bad, "block").otherwise("allow")
     return judged.select(
