@@ -254,7 +254,8 @@ def remove_repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFra
             _units_task(length, anchor), "doc_id long, key long, first long, count int, anchor long, unit long"
         )
     )
-    twice = found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    # Written first, so that the join below can split the rows of a very common anchor.
+    twice = cut_lineage(found.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor"))
     shared = cut_lineage(found.join(twice, "anchor"))
     distinct = cut_lineage(
         shared.groupBy("anchor", "unit", "count").agg(
@@ -280,7 +281,7 @@ def remove_repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFra
     partly = lined_up.mapInArrow(_compare(length), _REPEATS).union(
         _repeats_of_large_groups(parts.where(F.col("units") > MOST_UNITS), length).select("anchor", "unit", "count", "repeats")
     )
-    repeats = copied.union(partly.join(copied, ["anchor", "unit", "count"], "left_anti"))
+    repeats = cut_lineage(copied.union(partly.join(copied, ["anchor", "unit", "count"], "left_anti")))
     spans = shared.join(repeats, ["anchor", "unit", "count"]).select(
         "key", "doc_id", F.transform("repeats", lambda r: span(r["from"] + F.col("first"), r["to"] + F.col("first"))).alias("spans")
     )
