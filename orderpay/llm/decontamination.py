@@ -10,6 +10,7 @@ edit distance decides.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -23,8 +24,10 @@ from orderpay.llm.shingles import mix, words_of
 
 # An item leaks if a passage is within this share of its words by edit distance.
 MOST_EDITS = 0.1
-# Items with fewer words occur in clean text by chance.
+# Items with fewer words must occur exactly, as a passage a word apart is often chance.
 LEAST_WORDS = 8
+# Scripts written without spaces: Thai, Lao, Burmese, Khmer, kana and Han. Each character counts as a word.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3001-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 WALKS, SAMPLES, PLACES = 6, 6, 4
 TEXT_CHARS = 6_000_000
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -44,6 +47,22 @@ class Vocabulary(dict):
         return number
 
 
+def item_words(text: str) -> list[bytes]:
+    """The words of a text, and each character of scripts without spaces."""
+    if not text.isascii() and UNSPACED.search(text):
+        text = UNSPACED.sub(r" \g<0> ", text)
+    return words_of(text)
+
+
+def _sequences(words: np.ndarray, length: int) -> np.ndarray:
+    """A hash of the `length` words from each place."""
+    count = max(len(words) - length + 1, 0)
+    hashes = np.zeros(count, np.uint64)
+    for k in range(length):
+        hashes = mix(hashes * _ODD + words[k : k + count].astype(np.uint64))
+    return hashes
+
+
 def edit_distance(item: np.ndarray, text: np.ndarray, most: int) -> tuple[int, int]:
     """The least number of word edits from `item` to a beginning of `text`, and its length."""
     row = np.arange(len(text) + 1)
@@ -84,6 +103,14 @@ def _walks(length: int) -> list[tuple[np.ndarray, list[list[int]]]]:
     return walks
 
 
+def _meetings(hashes: np.ndarray, owners: np.ndarray, asked: np.ndarray) -> Iterator[tuple[int, int]]:
+    """(owner, place in `asked`) of every equal pair; `hashes` ascend."""
+    low, high = (np.searchsorted(hashes, asked, side) for side in ("left", "right"))
+    meet = high - low
+    at = np.repeat(low - (np.cumsum(meet) - meet), meet) + np.arange(meet.sum())
+    return zip(owners[at].tolist(), np.repeat(np.arange(len(asked)), meet).tolist())
+
+
 class Items:
     """Benchmark items with their walks' hashes, by length."""
 
@@ -91,8 +118,8 @@ class Items:
         self.vocabulary = Vocabulary()
         self.ids, self.words = [], []
         for item_id, text in items:
-            words = [w.strip(MARKS) for w in words_of(text)]
-            if len(words) >= LEAST_WORDS:
+            words = [w.strip(MARKS) for w in item_words(text)]
+            if any(words):
                 for w in words:
                     if not self.vocabulary.get(w):
                         self.vocabulary[w] = len(self.vocabulary) + 1
@@ -102,10 +129,15 @@ class Items:
         for words in self.words:
             self.neighbours[_pairs(words)] = True
         lengths = np.array([len(w) for w in self.words], np.int64)
-        self.most = np.maximum((lengths * MOST_EDITS).astype(int), 1)
-        self.groups, self.seen = [], np.zeros(1 << _PAIR_BITS, bool)
+        self.most = np.where(lengths < LEAST_WORDS, 0, np.maximum((lengths * MOST_EDITS).astype(int), 1))
+        self.short, self.groups, self.seen = [], [], np.zeros(1 << _PAIR_BITS, bool)
         for length in np.unique(lengths):
             own = np.flatnonzero(lengths == length)
+            if length < LEAST_WORDS:
+                hashes = np.concatenate([_sequences(self.words[i], length) for i in own])
+                order = np.argsort(hashes)
+                self.short.append((int(length), hashes[order], own[order]))
+                continue
             flat = np.concatenate([np.append(self.words[i], np.zeros(length, int)) for i in own])
             hashes = self.hashes(_coded(flat), np.arange(len(own)) * 2 * length, int(length))
             self.seen[(hashes >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)] = True
@@ -128,6 +160,8 @@ class Items:
 
     def candidates(self, words: np.ndarray) -> Iterator[tuple[int, int]]:
         """(item, start) of windows that share a hash with an item. Texts end with a 0."""
+        for length, hashes, owners in self.short:
+            yield from _meetings(hashes, owners, _sequences(words, length))
         longest = max((length for length, *_ in self.groups), default=0)
         known = np.zeros(len(words) + longest, np.int32)
         np.cumsum(self.neighbours[_pairs(words)] & (words[:-1] > 0) & (words[1:] > 0), out=known[1 : len(words)])
@@ -142,10 +176,7 @@ class Items:
                 continue
             own = self.hashes(coded, starts, length)
             row, column = np.nonzero(self.seen[(own >> np.uint64(64 - _PAIR_BITS)).astype(np.int64)])
-            low, high = (np.searchsorted(hashes, own[row, column], side) for side in ("left", "right"))
-            meet = high - low
-            at = np.repeat(low - (np.cumsum(meet) - meet), meet) + np.arange(meet.sum())
-            yield from {(int(owners[k]), int(starts[r])) for k, r in zip(at, np.repeat(row, meet))}
+            yield from {(item, int(starts[row[k]])) for item, k in _meetings(hashes, owners, own[row, column])}
 
     def find(self, words: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
         """(start, words, item, edits) of every passage close enough to an item."""
@@ -180,7 +211,7 @@ def _leaks(documents: DataFrame, items: tuple[tuple[int, str], ...]) -> DataFram
             texts, ids = batch["text"].to_pylist(), batch["doc_id"].to_pylist()
             rows = []
             for begin, end in pieces(texts, TEXT_CHARS):
-                words = [words_of(t) for t in texts[begin:end]]
+                words = [item_words(t or "") for t in texts[begin:end]]
                 # A 0 after each text keeps passages from running on into the next.
                 numbers = np.array([n for ws in words for n in (*map(known.vocabulary.__getitem__, ws), 0)], np.int64)
                 first = np.cumsum([0, *(len(ws) + 1 for ws in words)])
@@ -205,8 +236,9 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     `documents` needs doc_id and text, `benchmark` item_id and text. Words are
     compared without case of A-Z and without punctuation around them. The row
     tells the closest passage, which is within a tenth of the item's words
-    (one word at least). Null texts, and items of fewer than eight words, take
-    no part. Items travel to the tasks in blocks of bounded size; a benchmark of
+    (one word at least); items of fewer than eight words must occur exactly. In
+    scripts without spaces each character counts as a word. Null texts and items
+    without words take no part. Items travel to the tasks in blocks of bounded size; a benchmark of
     several blocks costs as many passes over the documents.
     """
     items = benchmark.where("text is not null").select("item_id", "text").distinct()

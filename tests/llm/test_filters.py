@@ -2,8 +2,10 @@
 
 import random
 
-from orderpay.llm.decontamination import benchmark_leaks, edit_distance
-from orderpay.llm.host_reputation import filter_urls, host_reputation
+from pyspark.sql import functions as F
+
+from orderpay.llm.decontamination import benchmark_leaks, edit_distance, item_words
+from orderpay.llm.host_reputation import domain_of, filter_urls, host_reputation, suffix_of
 from orderpay.llm.licenses import KNOWN, known_licenses, license_matches, published
 from tests.llm.made_up import clashing, frame, odd_rows, sentence
 
@@ -42,6 +44,38 @@ def test_reputation_shrinks_with_few_labels(spark):
     assert all(0 <= r.bound <= r.share <= 1 for r in got.values())
 
 
+def test_registered_domains(spark):
+    cases = {
+        "a.b.example.com": ("com", "example.com"),
+        "www.shop.co.uk": ("co.uk", "shop.co.uk"),
+        "x.loja.com.br": ("com.br", "loja.com.br"),
+        "me.github.io": ("github.io", "me.github.io"),
+        "a.b.city.kobe.jp": ("city.kobe.jp", "b.city.kobe.jp"),
+        "co.uk": ("co.uk", "co.uk"),
+        "localhost": ("localhost", "localhost"),
+        "": ("", ""),
+    }
+    host = F.col("host")
+    suffix = suffix_of(host, ("github.io", "city.kobe.jp"))
+    rows = spark.createDataFrame([(h,) for h in cases], "host string").select(host, suffix.alias("suffix"), domain_of(host, suffix).alias("domain"))
+    assert {r.host: (r.suffix, r.domain) for r in rows.collect()} == cases
+
+
+def test_license_notices(spark):
+    lines = [
+        ("MIT", "// SPDX-License-Identifier: MIT"),
+        ("MIT", "Licensed under the MIT license"),
+        ("Apache-2.0", "This project is licensed under the terms of the Apache License, Version 2.0."),
+        ("BSD-3-Clause", "Distributed under the 3-clause BSD licence."),
+        ("GPL-3.0-only", "This program is released under GPLv3"),
+        (None, "Licensed under the terms agreed with MIT"),
+        (None, "MIT"),
+    ]
+    text = "Some prose.\n" + "\n".join(line for _, line in lines)
+    got = license_matches(frame(spark, [(1, text, None, None, None)]), known_licenses(spark)).collect()
+    assert {r.line: r.license for r in got} == {i: name for i, (name, _) in enumerate(lines, 2) if name}
+
+
 def test_license_texts(spark):
     mit = KNOWN[0][1]
     rows = [
@@ -97,6 +131,40 @@ def test_benchmark_leaks(spark):
     assert benchmark_leaks(frame(spark, rows), none).collect() == []
 
 
+def least_edits(item, text):
+    """The least number of word edits from an item to any passage of a text."""
+    row = [0] * (len(text) + 1)
+    for i, word in enumerate(item, 1):
+        new = [i]
+        for j, other in enumerate(text, 1):
+            new.append(min(row[j - 1] + (word != other), row[j] + 1, new[-1] + 1))
+        row = new
+    return min(row)
+
+
+def test_leaks_equal_brute_force_with_short_items_and_scripts_without_spaces(spark):
+    rng = random.Random(9)
+    han = lambda n: "".join(chr(rng.randrange(0x4E00, 0x4E40)) for _ in range(n))
+    items = [(i, sentence(rng, n, "abc")) for i, n in enumerate((1, 2, 3, 5, 7, 8, 9, 20, 31))]
+    items += [(20 + i, han(n)) for i, n in enumerate((2, 6, 12, 40))]
+    rows = []
+    for i, (_, text) in enumerate(items * 3):
+        if i >= len(items):  # an edit or two
+            at = rng.randrange(len(text))
+            text = text[:at] + rng.choice(["", " ", "d", "\u4e8c"]) + text[at + 1 :]
+        rows.append((i, f"{sentence(rng, 12, 'abc')} {text}{han(3)} {sentence(rng, 5, 'abc')}", None, None, None))
+    want = set()
+    for doc_id, text, *_ in rows:
+        for item_id, item in items:
+            words = item_words(item)
+            most = max(len(words) // 10, 1) if len(words) >= 8 else 0
+            if least_edits(words, item_words(text)) <= most:
+                want.add((doc_id, item_id))
+    got = benchmark_leaks(frame(spark, rows), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert {(r.doc_id, r.item_id) for r in got} == want
+    assert {i for _, i in want} == {i for i, _ in items}
+
+
 def test_edit_distance():
     import numpy as np
 
