@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderpay.llm.decontamination import benchmark_leaks
+from orderpay.llm.decontamination import LEAST_WORDS, benchmark_leaks
 from orderpay.llm.frames import table
 from orderpay.llm.language_id import UNKNOWN, identify_languages, language_samples
 from orderpay.llm.near_duplicates import near_duplicates
@@ -52,8 +52,8 @@ def cut_repeated_spans(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    leaks = benchmark_leaks(docs, table(spark, tables_dir, "benchmark"))
+    """Drop documents that contain a benchmark item of eight words or more; shorter ones occur in clean text, too."""
+    leaks = benchmark_leaks(docs, table(spark, tables_dir, "benchmark")).where(F.col("n_words") + F.col("edits") >= LEAST_WORDS)
     return docs.join(leaks.select("doc_id").distinct(), "doc_id", "left_anti")
 
 
