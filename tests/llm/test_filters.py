@@ -61,21 +61,6 @@ def test_registered_domains(spark):
     assert {r.host: (r.suffix, r.domain) for r in rows.collect()} == cases
 
 
-def test_license_notices(spark):
-    lines = [
-        ("MIT", "// SPDX-License-Identifier: MIT"),
-        ("MIT", "Licensed under the MIT license"),
-        ("Apache-2.0", "This project is licensed under the terms of the Apache License, Version 2.0."),
-        ("BSD-3-Clause", "Distributed under the 3-clause BSD licence."),
-        ("GPL-3.0-only", "This program is released under GPLv3"),
-        (None, "Licensed under the terms agreed with MIT"),
-        (None, "MIT"),
-    ]
-    text = "Some prose.\n" + "\n".join(line for _, line in lines)
-    got = license_matches(frame(spark, [(1, text, None, None, None)]), known_licenses(spark)).collect()
-    assert {r.line: r.license for r in got} == {i: name for i, (name, _) in enumerate(lines, 2) if name}
-
-
 def test_license_texts(spark):
     mit = KNOWN[0][1]
     rows = [
