@@ -3,10 +3,12 @@
 import collections
 import random
 
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import cut_repeated_spans
 from orderpay.llm import repeated_spans
+from orderpay.llm.frames import runs
 from orderpay.llm.repeated_spans import remove_repeated_spans
 from tests.llm.made_up import clashing, frame, odd_rows, sentence
 
@@ -45,6 +47,15 @@ def test_every_repeated_window_goes(spark, rows, monkeypatch, most_units):
     assert collections.Counter((*r[:4], bytes(r[4])) for r in got) == collections.Counter(want)
 
 
+def test_large_batches_are_compared_in_small_tables():
+    keys = [k for k in range(300) for _ in range(k % 7 + 1)] + [300] * 250 + [301] * 3
+    batches = [pa.RecordBatch.from_pydict({"key": part}) for part in (keys[:1000], [], keys[1000:])]
+    tables = [t["key"].to_pylist() for t in runs(batches, "key", 100)]
+    assert sum(tables, []) == keys
+    assert all(a[-1] < b[0] for a, b in zip(tables, tables[1:]))
+    assert all(len(t) <= 125 for t in tables if 300 not in t) and max(map(len, tables)) <= 375
+
+
 def test_empty_table(spark):
     assert remove_repeated_spans(frame(spark, [])).collect() == []
 
