@@ -10,7 +10,13 @@ from pyspark.sql import functions as F
 from orderpay.operators.ranking import with_next, with_sums_before
 from orderpay.plans import attempts
 from orderpay.schemas import PAYMENTS_SCHEMA
-from orderpay.streaming.burst_alerts import burst_approvals, usable_attempts
+from orderpay.streaming.burst_alerts import (
+    burst_approvals,
+    possible_bursts,
+    read_alerts,
+    start_burst_alerts,
+    usable_attempts,
+)
 
 ORDERS = "id_pedido string, id_cliente int"
 
@@ -101,6 +107,30 @@ def test_burst_approvals_need_three_earlier_declines_within_the_hour(spark):
     assert sorted(r.data_processamento[11:-1] for r in got.collect()) == [t for t, n in at if n]
 
 
+def hour(order, minutes):
+    """Made-up attempts on an order; minutes below zero stand for declines."""
+    return [(order, "PIX", m >= 0, f"2025-01-01T05:{abs(m):02d}:00Z", None, 1.0) for m in minutes]
+
+
+def test_only_touched_hours_with_approval_and_enough_declines_are_compared(spark):
+    old = hour("full", [-1, -2, 9]) + hour("few", [-1, -2]) + hour("open", [-1, -2]) + hour("old", [-1, -2, -3, 9])
+    new = hour("full", [-3]) + hour("few", [9]) + hour("open", [-3])
+    stored = [usable_attempts(payments(spark, rows)).withColumn("lote", F.lit(n)) for n, rows in enumerate((old, new))]
+    got = possible_bursts(stored[0].union(stored[1]), 1, minutes=60, least_declines=3).collect()
+    assert [r.id_pedido for r in got] == ["full"]
+
+
+def test_late_declines_raise_each_alert_once(spark, scratch):
+    # The second batch completes a burst, the third delivers everything again.
+    batches = [hour("A", [-1, -2, 9, 8]) + hour("B", [-1, -2, -3, 4]), hour("A", [-3]) + hour("B", [-1, 2]), hour("A", [-1, -2, -3, 8, 9])]
+    raised = []
+    for batch in batches:
+        payments(spark, batch).write.mode("append").parquet(f"{scratch}/in")
+        start_burst_alerts(spark, f"{scratch}/in", f"{scratch}/seen", f"{scratch}/alerts", f"{scratch}/cp").awaitTermination()
+        raised.append(sorted((r.id_pedido, r.data_processamento[14:16]) for r in read_alerts(spark, f"{scratch}/alerts").collect()))
+    assert raised == [[("B", "04")], [("A", "08"), ("A", "09"), ("B", "04")], [("A", "08"), ("A", "09"), ("B", "04")]]
+
+
 @pytest.fixture()
 def many_pieces(spark):
     name = "spark.sql.adaptive.coalescePartitions.enabled"
