@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, StructType
 
 
 def distinct_rows(df: DataFrame) -> DataFrame:
@@ -26,6 +27,28 @@ def row_digest(df: DataFrame) -> Column:
     return F.unhex(F.sha2(F.to_json(F.struct(*values)), 256))
 
 
+def _plain_zeros(value: Column, kind: DataType) -> Column:
+    """Doubles with 0.0 for the -0.0 that equals it, also within structs."""
+    if isinstance(kind, StructType):
+        return F.when(value.isNotNull(), F.struct(*[_plain_zeros(value[f.name], f.dataType).alias(f.name) for f in kind.fields]))
+    return value + F.lit(0.0) if isinstance(kind, DoubleType) else value
+
+
+def add_new_rows(stored: DataFrame, landed: DataFrame) -> DataFrame:
+    """`stored`, whose rows are distinct, and one copy of each row of `landed` that it lacks.
+
+    These are the rows of a distinct over both, but stored rows stay where they are:
+    only half a digest of each is shuffled (16 bytes, collisions infeasible).
+    """
+
+    def keyed(df: DataFrame) -> DataFrame:
+        plain = df.select(*[_plain_zeros(F.col(f.name), f.dataType).alias(f.name) for f in df.schema.fields])
+        return plain.withColumn("_row", F.substring(row_digest(plain), 1, 16))
+
+    new = keyed(landed).dropDuplicates(["_row"]).join(keyed(stored).select("_row"), "_row", "left_anti")
+    return stored.unionByName(new.drop("_row"))
+
+
 def duplicate_keys(df: DataFrame, key: str = "id_pedido") -> DataFrame:
     """Keys on two or more rows: `linhas` rows, `versoes` distinct rows.
 

@@ -32,7 +32,7 @@ from orderpay.sources.lines import (
     payment_fields,
     payment_object,
 )
-from orderpay.sources.sinks import read_back, write_table
+from orderpay.sources.sinks import COMPACT, read_back, write_table
 from orderpay.sources.tables import read_order_lines, read_orders, read_payment_lines
 
 MANIFEST_COLUMNS = [
@@ -256,7 +256,7 @@ def _split_write(classified: DataFrame, data_cols, path: str) -> None:
         "motivo",
         F.when(bad, F.lit(QUARANTINED)).otherwise(F.lit(CLEAN)).alias("destino"),
     )
-    write_table(rows, path, partition_by=["destino"])
+    write_table(rows, path, partition_by=["destino"], compression=COMPACT)
 
 
 def read_clean(spark: SparkSession, path: str, data_schema: StructType) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from orderpay.operators.dedup import distinct_rows
+from orderpay.operators.dedup import add_new_rows, distinct_rows
 from orderpay.plans.landing import (
     ORDERS_CSV_QUARANTINE_SQL,
     PAYMENTS_JSON_QUARANTINE_SQL,
@@ -25,7 +25,7 @@ from orderpay.plans.report import payment_report
 from orderpay.schemas import DEFAULT_TIME_ZONE, ORDER_COLUMNS, ORDERS_SCHEMA, PAYMENTS_SCHEMA, REPORT_DDL, ddl
 from orderpay.session import work_dir
 from orderpay.sources.lines import ORDER_LINES_DUCKDB
-from orderpay.sources.sinks import read_back, write_table
+from orderpay.sources.sinks import COMPACT, read_back, write_table
 from orderpay.sources.tables import read_order_lines, read_orders, read_payment_lines, read_payments
 
 SLOTS = ("a", "b")
@@ -51,8 +51,8 @@ def _current(spark: SparkSession, history: str) -> tuple[str, str, int]:
 
 
 def _store(spark: SparkSession, folder: str, orders: DataFrame, payments: DataFrame, number: int) -> None:
-    write_table(orders, f"{folder}/pedidos")
-    write_table(payments, f"{folder}/pagamentos")
+    write_table(orders, f"{folder}/pedidos", compression=COMPACT)
+    write_table(payments, f"{folder}/pagamentos", compression=COMPACT)
     write_table(spark.range(number, number + 1).toDF("numero"), f"{folder}/fechamento")
 
 
@@ -101,11 +101,11 @@ def close_month(
         spark,
         target,
         merge_order_rows(orders, landed_orders, origin=True),
-        distinct_rows(payments.unionByName(landed_payments)),
+        add_new_rows(payments, landed_payments),
         number + 1,
     )
     report = payment_report(stored_orders(spark, history), stored_payments(spark, history), zone=zone, **report_options)
-    write_table(report, f"{history}/relatorio")
+    write_table(report, f"{history}/relatorio", compression=COMPACT)
     return payment_report_of(spark, history)
 
 

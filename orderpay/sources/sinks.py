@@ -9,6 +9,9 @@ from pyspark.sql.types import StructType
 
 # Formats a report can be written in and read back with its schema.
 REPORT_FORMATS = ("parquet", "orc", "json", "csv")
+# Parquet compression of tables that are written whole again and again: ids made of
+# random letters and digits take about half the room that they take by default.
+COMPACT = "zstd"
 
 
 def text_format_options(format: str) -> dict:

@@ -7,6 +7,7 @@ import decimal
 
 import pytest
 
+from orderpay.operators.dedup import add_new_rows
 from orderpay.plans import customers, monthly_close, reconciliation
 from orderpay.plans.table_changes import table_changes
 from orderpay.schemas import ORDERS_SCHEMA, PAYMENTS_SCHEMA
@@ -101,6 +102,24 @@ def test_a_close_repeats_and_survives_a_crash(spark, scratch, monkeypatch):
     assert [r.motivo for r in bad_orders.collect()] == ["id"] and [r.motivo for r in bad_payments.collect()] == ["json"]
 
 
+def test_new_rows_join_the_stored_ones_like_a_distinct(spark):
+    kind = "id string, v double, s struct<a:boolean,b:double>"
+    some = [("A", 0.0, (True, -0.0)), ("A", None, None), ("A", None, (None, None)), (None, None, None), ("B", float("nan"), (None, 1.0))]
+    stored = spark.createDataFrame(some, kind).distinct()
+    landed = spark.createDataFrame(some[:3] * 2 + [("A", -0.0, (True, 0.0)), some[4]] + [("C", -0.0, None), ("", None, None)] * 3, kind)
+    rows = lambda df: sorted(map(str, df.collect()))
+    added = add_new_rows(stored, landed)
+    assert rows(added) == rows(stored.union(landed).distinct()) and added.count() == 7
+    assert rows(add_new_rows(added, landed)) == rows(added)
+
+
+def test_a_close_does_not_shuffle_stored_payments(spark):
+    stored, landed = spark.range(9).selectExpr("id AS a", "'x' AS b"), spark.range(5, 12).selectExpr("id AS a", "'x' AS b")
+    plan = add_new_rows(stored.hint("merge"), landed)._jdf.queryExecution().executedPlan().toString()
+    shuffled = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffled and all("hashpartitioning(_row" in line for line in shuffled)
+
+
 def test_changed_columns_are_named(spark):
     kind = "id_pedido string, uf string, n int"
     one = spark.createDataFrame([("A", "SP", 1), ("B", None, None), ("C", "", 1), ("D", "RJ", 1), (None, "x", 1)], kind)
